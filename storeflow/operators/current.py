@@ -22,14 +22,14 @@ VERSION = ["updated_at", "v_landed", "v_batch", "v_item"]
 
 def _latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """One row per ``key``: the payload of the greatest ``order`` tuple."""
-    packed = F.max(F.struct(*[F.col(c) for c in order + [p for p in payload if p not in order]])).alias("v")
-    fields = order + [p for p in payload if p not in order]
+    fields = order + [p for p in payload if p not in order and p != key]
+    packed = F.max(F.struct(*[F.col(c) for c in fields])).alias("v")
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"v.{c}").alias(c) for c in fields])
 
 
 def order_candidates(spark: SparkSession, landed: str, columns: list[str] | None = None) -> DataFrame:
     """Every version of every order from both feeds, with its landing key and source."""
-    cols = columns or tables.columns(tables.ORDERS)
+    cols = columns if columns is not None else tables.columns(tables.ORDERS)
     cols = [c for c in cols if c not in ("order_id", "updated_at")]
     bulk = orders.bulk_orders(orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))).select(
         "order_id", "updated_at", *cols,
@@ -143,13 +143,17 @@ def version_discounts(spark: SparkSession, landed: str) -> DataFrame:
 
 
 def _match_version(children: DataFrame, current: DataFrame) -> DataFrame:
-    """Children of exactly the chosen version of each order, each landed line once."""
+    """Children of exactly the chosen version of each order, each landed line once; they also carry
+    the order's columns from ``current``."""
+    version_cols = {"order_id", "source", "v_landed", "v_batch", "v_item"}
+    carried = [c for c in current.columns if c not in version_cols and c not in children.columns]
     keys = current.select(
         "order_id",
         F.col("source").alias("c_source"),
         F.col("v_landed").alias("c_landed"),
         F.col("v_batch").alias("c_batch"),
         F.col("v_item").alias("c_item"),
+        *carried,
     )
     joined = children.join(keys, "order_id", "inner")
     same = (

@@ -302,8 +302,7 @@ def rest_orders(docs: DataFrame) -> DataFrame:
         amount(o.shipping_address.latitude).alias("shipping_latitude"),
         amount(o.shipping_address.longitude).alias("shipping_longitude"),
     ]
-    extra = [c for c in ("run_at", "fetched_at", "page_no", "item_no") if c in docs.columns]
-    return docs.select(*extra, *cols)
+    return docs.select(*_extra(docs), *cols)
 
 
 def _order_header(o: Column) -> list[Column]:
@@ -315,7 +314,8 @@ def _order_header(o: Column) -> list[Column]:
 
 
 def _extra(docs: DataFrame) -> list[str]:
-    return [c for c in ("run_at", "fetched_at", "page_no", "item_no") if c in docs.columns]
+    """Columns riding along with the parsed document (landing keys, run time)."""
+    return [c for c in docs.columns if c != "o"]
 
 
 def rest_line_items(docs: DataFrame) -> DataFrame:

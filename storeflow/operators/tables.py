@@ -115,9 +115,9 @@ def columns(ddl: str) -> list[str]:
     return struct_type(ddl).fieldNames()
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
+def conform(df: DataFrame, ddl: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fit a batch to a table schema: table column order, declared types, missing columns null,
-    extra columns dropped."""
+    extra columns dropped (except those named in ``keep``, placed last)."""
     present = set(df.columns)
     cols = []
     for field in struct_type(ddl).fields:
@@ -125,4 +125,4 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
