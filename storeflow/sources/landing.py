@@ -24,9 +24,18 @@ def landed_path(landing: str, table: str) -> str:
 
 
 def read(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """All rows of one landed table."""
+    """All rows of one landed table.
+
+    JSON parsing dominates every job, so a table that arrives as fewer splits than the session has
+    task slots (one large file, one row group) is spread round-robin before parsing; filters and
+    column pruning still reach the scan. A landing made of many files keeps its own splits.
+    """
     prepare(spark)
-    return spark.read.parquet(landed_path(landing, table))
+    df = spark.read.parquet(landed_path(landing, table))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def landed_time_column(table: str) -> str:
