@@ -20,9 +20,15 @@ def bulk_records(lines: DataFrame, ddl: str, *, keep: tuple[str, ...] | None = N
     """
     if keep is None:
         keep = tuple(c for c in lines.columns if c != "line")
+    keys = F.json_object_keys("line")
+    # Conditional on the line being non-empty, because filters may be evaluated in any order.
+    checked = F.when(
+        F.col("line") != "",
+        F.coalesce(keys, F.raise_error(F.concat(F.lit("malformed JSON line: "), F.col("line"))).cast("array<string>")),
+    )
     return lines.filter(F.col("line") != "").select(
         *keep,
-        F.json_object_keys("line").alias("keys"),
+        checked.alias("keys"),
         F.from_json("line", ddl, FAILFAST).alias("rec"),
     )
 
