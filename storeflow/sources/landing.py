@@ -69,13 +69,17 @@ def latest_batch(spark: SparkSession, landing: str, table: str, at_or_before: dt
 
 
 def as_instant(value) -> dt.datetime | None:
-    """Accept a datetime or ISO text; naive values are read as UTC."""
+    """A datetime or ISO-8601 text -> aware UTC datetime.
+
+    Text without an offset is UTC; a naive datetime is local time, as PySpark returns and reads
+    timestamps.
+    """
     if value is None:
         return None
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
+        value = dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
