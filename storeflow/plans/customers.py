@@ -143,7 +143,8 @@ def customer_identity_clusters(spark: SparkSession, landed: str, max_rounds: int
     """Link customer accounts and orders sharing an email, a phone or an account into clusters.
 
     Nodes are ``c:<customer id>`` and ``o:<order id>``; each node holds link keys (normalised
-    email, digits-only phone of 7+ digits for customers, and the customer account). Connected
+    email, digits-only phone of 7+ digits for customers, and the customer account, which an order
+    holds when its customer is a node). Connected
     components come from min-label propagation over the node-key graph: every round takes the
     smallest label per key, then per node, until no label changes. Lineage is cut with a reliable
     checkpoint each round.
@@ -160,7 +161,10 @@ def customer_identity_clusters(spark: SparkSession, landed: str, max_rounds: int
         .unionByName(cust.select(c_node.alias("node"), F.when(F.length(phone_digits) >= 7, F.concat(F.lit("p:"), phone_digits)).alias("key")))
         .unionByName(cust.select(c_node.alias("node"), F.concat(F.lit("a:"), "customer_id").alias("key")))
         .unionByName(orders.select(o_node.alias("node"), F.concat(F.lit("e:"), _email_key("contact_email")).alias("key")))
-        .unionByName(orders.select(o_node.alias("node"), F.concat(F.lit("a:"), "customer_id").alias("key")))
+        .unionByName(
+            orders.join(cust.select("customer_id"), "customer_id", "left_semi")
+            .select(o_node.alias("node"), F.concat(F.lit("a:"), "customer_id").alias("key"))
+        )
     )
     nodes = cust.select(c_node.alias("node")).unionByName(orders.select(o_node.alias("node"))).distinct()
     edges = keys.filter(F.col("key").isNotNull()).distinct().checkpoint(eager=True)

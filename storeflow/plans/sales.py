@@ -126,7 +126,11 @@ def discount_usage_reconciliation(spark: SparkSession, landed: str) -> DataFrame
     """Each catalog code's reported usage count against the current orders observed using it."""
     apps = _code_applications(spark, landed, [])
     observed = apps.groupBy("code_key").agg(F.countDistinct("order_id").alias("observed_orders"))
-    cat = catalog.discount_catalog(landing.latest_batch(spark, landed, "discount_export_lines")).filter(F.col("code").isNotNull())
+    rows = catalog.discount_catalog(landing.latest_batch(spark, landed, "discount_export_lines")).filter(F.col("code").isNotNull())
+    # Landed copies of a catalog line describe one discount.
+    cat = rows.groupBy("discount_id").agg(F.max(F.struct("code", "times_used")).alias("d")).select(
+        "discount_id", "d.code", "d.times_used"
+    )
     joined = cat.withColumn("code_key", code_key("code")).join(observed, "code_key", "left")
     obs = F.coalesce("observed_orders", F.lit(0)).cast("bigint")
     return joined.select(
