@@ -203,3 +203,219 @@ billing_last_name billing_address1 billing_city billing_province billing_provinc
 billing_country_code billing_zip billing_phone shipping_first_name shipping_last_name shipping_address1 shipping_city
 shipping_province shipping_province_code shipping_country shipping_country_code shipping_zip shipping_latitude
 shipping_longitude""".split()
+
+
+def rfm_scores(folder):
+    rows = [r for r, _, _, _ in current(folder).values()]
+    reference = max(r["created_at"] for r in rows if r["created_at"] is not None)
+    summary = customer_order_summary(folder)
+    base = [(cid, (reference - last).total_seconds() / 86400.0, n, spent) for cid, n, spent, _, last, _ in summary]
+    count = len(base)
+
+    def ranks(values):
+        ordered = sorted(values, key=lambda v: (v is not None, v))
+        out = {}
+        for i, v in enumerate(ordered):
+            out.setdefault(v, i + 1)
+        return [out[v] for v in values]
+
+    def score(rank):
+        p = 0.0 if count <= 1 else (rank - 1) / (count - 1)
+        return min(5, 1 + int(5 * p // 1))
+
+    r_rank = ranks([-b[1] for b in base])
+    f_rank = ranks([b[2] for b in base])
+    m_rank = ranks([b[3] for b in base])
+    return [(b[0], b[1], b[2], b[3], score(r), score(f), score(m)) for b, r, f, m in zip(base, r_rank, f_rank, m_rank)]
+
+
+def monthly_cohort_retention(folder):
+    months = defaultdict(set)
+    for row in buying(folder):
+        months[row["customer_id"]].add(month(row["created_at"]))
+    cohort = {c: min(ms) for c, ms in months.items()}
+    size = defaultdict(int)
+    for c in cohort.values():
+        size[c] += 1
+    active = defaultdict(set)
+    for cid, ms in months.items():
+        for m in ms:
+            since = (m.year - cohort[cid].year) * 12 + m.month - cohort[cid].month
+            active[(cohort[cid], since)].add(cid)
+    return [(c, s, size[c], len(ids), len(ids) / size[c]) for (c, s), ids in active.items()]
+
+
+def fetch_run_summary(folder):
+    per = defaultdict(dict)
+    docs_per_run = defaultdict(int)
+    for r, o in brute.docs(folder):
+        run = r["fetched_at"].replace(tzinfo=None)
+        docs_per_run[run] += 1
+        oid, up = brute.gid(o.get("id")), brute.ts(o.get("updated_at"))
+        if oid is None:
+            continue
+        cur = per[oid].get(run)
+        per[oid][run] = up if cur is None else max(cur, up)
+    out = {run: [0, 0, 0, 0] for run in docs_per_run}
+    for oid, runs in per.items():
+        seen_max = None
+        for i, run in enumerate(sorted(runs)):
+            u = runs[run]
+            stats = out[run]
+            stats[0] += 1
+            if i == 0:
+                stats[1] += 1
+            elif seen_max is not None and u is not None and u > seen_max:
+                stats[2] += 1
+            else:
+                stats[3] += 1
+            seen_max = u if seen_max is None else max(seen_max, u) if u is not None else seen_max
+    return [(run, docs_per_run[run], *stats) for run, stats in out.items()]
+
+
+def coverage_gaps(folder):
+    runs = sorted({r["fetched_at"].replace(tzinfo=None) for r in brute.rows(folder, "order_pages")})
+    touched = [(brute.gid(o.get("id")), brute.ts(o.get("updated_at"))) for _, o in brute.docs(folder)]
+    out = []
+    for a, b in zip(runs, runs[1:]):
+        end = b - dt.timedelta(days=2)
+        if end > a:
+            ids = {oid for oid, u in touched if u is not None and a < u < end}
+            out.append((a, end, (end - a).total_seconds() / 3600.0, len(ids)))
+    return out
+
+
+def _txn_rows(folder):
+    out = []
+    for t in distinct_transactions(folder).values():
+        out.append({"id": brute.gid(t.get("id")), "order_id": brute.gid(t.get("order_id")), "kind": t.get("kind"),
+                    "gateway": t.get("gateway"), "status": t.get("status"), "amount": brute.num(t.get("amount")),
+                    "created_at": brute.ts(t.get("created_at")), "error_code": t.get("error_code"),
+                    "parent_id": brute.gid(t.get("parent_id"))})
+    return out
+
+
+def gateway_failure_rates(folder):
+    acc = defaultdict(lambda: [0, 0, defaultdict(int)])
+    for t in _txn_rows(folder):
+        if t["kind"] not in ("sale", "authorization"):
+            continue
+        a = acc[(t["gateway"], month(t["created_at"]))]
+        a[0] += 1
+        if t["status"] in ("failure", "error"):
+            a[1] += 1
+            if t["error_code"] is not None:
+                a[2][t["error_code"]] += 1
+    out = []
+    for (g, m), (n, f, errs) in acc.items():
+        top = min(errs.items(), key=lambda kv: (-kv[1], kv[0]))[0] if errs else None
+        out.append((g, m, n, f, f / n, top))
+    return out
+
+
+def stale_authorizations(folder):
+    as_of = max(r["fetched_at"] for r in brute.rows(folder, "transaction_pages")).replace(tzinfo=None)
+    txns = _txn_rows(folder)
+    week = dt.timedelta(days=7)
+    settled = defaultdict(list)
+    for t in txns:
+        if t["kind"] in ("capture", "void") and t["status"] == "success":
+            settled[t["parent_id"]].append(t["created_at"])
+    out = []
+    for t in txns:
+        if t["kind"] == "authorization" and t["status"] == "success" and t["created_at"] < as_of - week:
+            if not any(t["created_at"] <= s <= t["created_at"] + week for s in settled[t["id"]]):
+                out.append((t["id"], t["order_id"], t["amount"], t["created_at"]))
+    return out
+
+
+def refund_rate_by_variant(folder):
+    refunded = defaultdict(int)
+    for r in refund_lines(folder):
+        refunded[r[6]] += r[10] or 0
+    acc = defaultdict(lambda: [0, 0])
+    for _, (_, _, _, lines) in current(folder).items():
+        for li in lines:
+            if li["variant_id"] is None:
+                continue
+            q = li["quantity"] or 0
+            acc[li["variant_id"]][0] += q
+            acc[li["variant_id"]][1] += min(refunded.get(li["line_item_id"], 0), q)
+    return [(v, s, r, r / s if s else None) for v, (s, r) in acc.items()]
+
+
+def hourly_sales_stream(folder):
+    docs = []
+    for r, o in brute.docs(folder):
+        docs.append((r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"], brute.gid(o.get("id")),
+                     brute.ts(o.get("created_at")), brute.num(o.get("total_price"))))
+    top = {}
+    for f, _, _, _, c, _ in docs:
+        if c is not None:
+            top[f] = max(top.get(f, c), c)
+    seen, acc = set(), defaultdict(lambda: [0, Decimal(0)])
+    running = None
+    limits = {}
+    for f in sorted({d[0] for d in docs}):
+        limits[f] = running - dt.timedelta(days=2) if running is not None else None
+        if f in top:
+            running = top[f] if running is None else max(running, top[f])
+    for f, p, i, oid, c, price in sorted(docs, key=lambda d: (d[0], d[1], d[2])):
+        if oid is None or oid in seen:
+            continue
+        if limits[f] is not None and c is not None and c < limits[f]:
+            continue
+        seen.add(oid)
+        a = acc[c.replace(minute=0, second=0, microsecond=0)]
+        a[0] += 1
+        if price is not None:
+            a[1] += _dec(price)
+    return [(w, n, float(s)) for w, (n, s) in acc.items()]
+
+
+def customer_identity_clusters(folder):
+    latest = {}
+    for r, c in brute.docs(folder, "customer_pages"):
+        key = (brute.ts(c.get("updated_at")), r["fetched_at"], r["page_no"], r["item_no"])
+        cid = brute.gid(c.get("id"))
+        if cid not in latest or key > latest[cid][0]:
+            latest[cid] = (key, c)
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    keys = defaultdict(list)
+    for cid, (_, c) in latest.items():
+        node = "c:" + cid
+        parent[node] = node
+        email = (c.get("email") or "").strip().lower()
+        if email:
+            keys["e:" + email].append(node)
+        digits = "".join(ch for ch in (c.get("phone") or "") if ch.isdigit())
+        if len(digits) >= 7:
+            keys["p:" + digits].append(node)
+    for oid, (row, _, _, _) in current(folder).items():
+        node = "o:" + oid
+        parent[node] = node
+        email = (row["contact_email"] or "").strip().lower()
+        if email:
+            keys["e:" + email].append(node)
+        if row["customer_id"] is not None and row["customer_id"] in latest:
+            keys["a:" + row["customer_id"]].append(node)
+            keys["a:" + row["customer_id"]].append("c:" + row["customer_id"])
+    for members in keys.values():
+        for m in members[1:]:
+            union(members[0], m)
+    sizes = defaultdict(int)
+    for n in parent:
+        sizes[find(n)] += 1
+    return [(n, find(n), sizes[find(n)]) for n in parent]
