@@ -405,7 +405,11 @@ def rest_refunds(docs: DataFrame) -> DataFrame:
 
 def order_tables_from_pages(pages: DataFrame) -> dict[str, DataFrame]:
     """The four order tables from order page rows, conformed to their schemas."""
-    docs = parse_order_pages(pages)
+    return order_tables_from_docs(parse_order_pages(pages))
+
+
+def order_tables_from_docs(docs: DataFrame) -> dict[str, DataFrame]:
+    """The four order tables from parsed order documents, conformed to their schemas."""
     return {
         "orders": tables.conform(rest_orders(docs), tables.ORDERS),
         "line_items": tables.conform(rest_line_items(docs), tables.LINE_ITEMS),

@@ -139,15 +139,16 @@ def _email_key(c: str):
     return F.nullif(F.lower(F.trim(c)), F.lit(""))
 
 
-def customer_identity_clusters(spark: SparkSession, landed: str, max_rounds: int = 50) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, landed: str) -> DataFrame:
     """Link customer accounts and orders sharing an email, a phone or an account into clusters.
 
     Nodes are ``c:<customer id>`` and ``o:<order id>``; each node holds link keys (normalised
     email, digits-only phone of 7+ digits for customers, and the customer account, which an order
     holds when its customer is a node). Connected
     components come from min-label propagation over the node-key graph: every round takes the
-    smallest label per key, then per node, until no label changes. Lineage is cut with a reliable
-    checkpoint each round.
+    smallest label per key, then per node, until no label changes (labels only decrease, so this
+    ends after at most the graph's diameter). Lineage is cut with a reliable checkpoint each round;
+    a key shared by very many nodes is a skewed join key, which adaptive execution splits.
     """
     prepare(spark)
     shared_dir(spark)
@@ -169,7 +170,7 @@ def customer_identity_clusters(spark: SparkSession, landed: str, max_rounds: int
     nodes = cust.select(c_node.alias("node")).unionByName(orders.select(o_node.alias("node"))).distinct()
     edges = keys.filter(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
         updated = labels.join(via_keys, "node", "left").select(

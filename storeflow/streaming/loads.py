@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import amount, entity_id, lenient_instant
+from storeflow.functions.hints import broadcast_if_small
 from storeflow.operators import attribution, orders, tables
 from storeflow.plans import loads
 from storeflow.session import new_folder, prepare
@@ -58,8 +59,13 @@ def order_pages_stream_load(spark: SparkSession, landed: str, warehouse: str | N
     ck = checkpoint or new_folder(spark, "stream-orders")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        for table, rows in orders.order_tables_from_pages(batch).items():
-            rows.write.mode("overwrite").parquet(_batch_folder(loads.table_path(wh, table), batch_id))
+        # The micro-batch is parsed once for its four tables.
+        docs = orders.parse_order_pages(batch).persist()
+        try:
+            for table, rows in orders.order_tables_from_docs(docs).items():
+                rows.write.mode("overwrite").parquet(_batch_folder(loads.table_path(wh, table), batch_id))
+        finally:
+            docs.unpersist()
 
     _run(stream_source(spark, landed, "order_pages").writeStream.foreachBatch(write_batch), ck)
     return read_stream_table(spark, loads.table_path(wh, "orders"), tables.ORDERS)
@@ -117,7 +123,7 @@ def hourly_sales_stream(spark: SparkSession, landed: str, checkpoint: str | None
             if top is not None:
                 running = top if running is None else max(running, top)
         limits = spark.createDataFrame(thresholds, "fetched_at timestamp, threshold timestamp")
-        judged = docs.join(F.broadcast(limits), "fetched_at", "left").withColumn(
+        judged = docs.join(broadcast_if_small(limits, len(thresholds)), "fetched_at", "left").withColumn(
             "late", F.coalesce(F.col("created_at") < F.col("threshold"), F.lit(False))
         )
         first = (
