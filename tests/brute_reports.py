@@ -419,3 +419,97 @@ def customer_identity_clusters(folder):
     for n in parent:
         sizes[find(n)] += 1
     return [(n, find(n), sizes[find(n)]) for n in parent]
+
+
+def latest_attributes(folder):
+    best = {}
+    for r, o in brute.bulk_objects(folder, "attribute_export_lines"):
+        if "__parentId" in o or "name" not in o:
+            continue
+        key = (r["exported_at"], r["export_id"], r["line_no"])
+        oid = brute.gid(o.get("id"))
+        if oid not in best or key > best[oid][0]:
+            best[oid] = (key, o)
+    rows = {}
+    for key, o in best.values():
+        tmp_rows = brute.order_attributes_table_rows([o])
+        rows[tmp_rows[0][0]] = dict(zip(ATTR_COLS, tmp_rows[0]))
+    return rows
+
+
+ATTR_COLS = ["order_id", "order_name", "created_at", "trk_ctx"] + [c for c, _, _ in brute.ATTR] + ["raw_attributes"]
+
+
+def _live_orders(folder):
+    return {oid: row for oid, (row, _, _, _) in current(folder).items()
+            if row["test"] is not True and row["cancelled_at"] is None}
+
+
+def touch_revenue(folder, prefix):
+    attrs = latest_attributes(folder)
+    acc = defaultdict(list)
+    for oid, row in _live_orders(folder).items():
+        a = attrs.get(oid, {})
+        acc[(a.get(f"{prefix}_source"), a.get(f"{prefix}_medium"), a.get(f"{prefix}_campaign"))].append(row["total_price"])
+    return [(*k, len(v), _sql_sum(_dec(x) for x in v)) for k, v in acc.items()]
+
+
+def first_touch_revenue(folder):
+    return touch_revenue(folder, "trk_ft")
+
+
+def last_touch_revenue(folder):
+    return touch_revenue(folder, "trk_lt")
+
+
+def discount_code_performance(folder):
+    apps = []
+    objs = brute.bulk_objects(folder, "order_export_lines")
+    disc_by_parent = defaultdict(dict)
+    for r, c in objs:
+        if "__parentId" in c and not ("quantity" in c and "title" in c) and "allocationMethod" in c:
+            val = c.get("value") if isinstance(c.get("value"), dict) else {}
+            disc_by_parent[(r["export_id"], c["__parentId"])][r["line_no"]] = (c.get("code"), "percentage" if "percentage" in val else "fixed_amount")
+    root_gid = {}
+    for r, o in objs:
+        if "__parentId" not in o and "number" in o:
+            root_gid[(r["export_id"], brute.gid(o.get("id")))] = o.get("id")
+    page_docs = {(r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"]): o for r, o in brute.docs(folder)}
+    for oid, (row, key, source, _) in current(folder).items():
+        if source == "bulk":
+            found = disc_by_parent[(key[2], root_gid[(key[2], oid)])].values()
+        else:
+            doc = page_docs[(key[1], key[2], key[3])]
+            found = [(d.get("code"), d.get("value_type")) for d in doc.get("discount_applications") or []]
+        for code, vtype in found:
+            if code is not None:
+                apps.append((code.strip().upper(), oid, vtype, row["total_price"]))
+    acc = defaultdict(lambda: [set(), {}, 0, 0])
+    for code, oid, vtype, price in apps:
+        a = acc[code]
+        a[0].add(oid)
+        a[1][oid] = price
+        a[2] += vtype == "percentage"
+        a[3] += vtype == "fixed_amount"
+    return [(c, len(a[0]), _sql_sum(_dec(p) for p in a[1].values()), a[2], a[3]) for c, a in acc.items()]
+
+
+def top_products_by_month(folder):
+    acc = defaultdict(lambda: [0, None])
+    for oid, (row, _, _, lines) in current(folder).items():
+        for li in lines:
+            if li["product_id"] is None:
+                continue
+            a = acc[(month(row["created_at"]), li["product_id"])]
+            a[0] += li["quantity"] or 0
+            cand = (row["created_at"], oid, li["title"] or "")
+            if a[1] is None or cand > a[1]:
+                a[1] = cand
+    by_month = defaultdict(list)
+    for (m, p), (units, latest) in acc.items():
+        by_month[m].append((-units, p, latest))
+    out = []
+    for m, items in by_month.items():
+        for rank, (neg, p, latest) in enumerate(sorted(items)[:10], start=1):
+            out.append((m, rank, p, latest[2] or None, -neg))
+    return out
