@@ -31,12 +31,15 @@ def order_candidates(spark: SparkSession, landed: str, columns: list[str] | None
     """Every version of every order from both feeds, with its landing key and source."""
     cols = columns if columns is not None else tables.columns(tables.ORDERS)
     cols = [c for c in cols if c not in ("order_id", "updated_at")]
-    bulk = orders.bulk_orders(orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))).select(
+    wanted = ["order_id", "updated_at", *cols]
+    bulk_recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"), orders.bulk_fields_for(wanted))
+    bulk = orders.bulk_orders(bulk_recs, wanted).select(
         "order_id", "updated_at", *cols,
         F.col("exported_at").alias("v_landed"), F.col("export_id").alias("v_batch"),
         F.col("line_no").alias("v_item"), F.lit("bulk").alias("source"),
     )
-    rest = orders.rest_orders(orders.parse_order_pages(landing.read(spark, landed, "order_pages"))).select(
+    rest_docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"), orders.rest_fields_for(wanted))
+    rest = orders.rest_orders(rest_docs, wanted).select(
         "order_id", "updated_at", *cols,
         F.col("fetched_at").alias("v_landed"), F.col("page_no").alias("v_batch"),
         F.col("item_no").cast("bigint").alias("v_item"), F.lit("rest").alias("source"),
@@ -59,7 +62,10 @@ def version_lines(spark: SparkSession, landed: str) -> DataFrame:
     by their key, so matching them against one chosen version and dropping duplicates of
     ``(order_id, line_key)`` leaves each line once.
     """
-    recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))
+    recs = orders.parse_order_export(
+        landing.read(spark, landed, "order_export_lines"),
+        {"id", "__parentId", "product", "variant", "title", "vendor", "quantity", "originalUnitPriceSet", "totalDiscountSet"},
+    )
     r = F.col("rec")
     bulk = recs.filter(F.col("kind") == "line_item").select(
         entity_id(r["__parentId"]).alias("order_id"),
@@ -78,7 +84,7 @@ def version_lines(spark: SparkSession, landed: str) -> DataFrame:
         amount(r.originalUnitPriceSet.shopMoney.amount).alias("price"),
         amount(r.totalDiscountSet.shopMoney.amount).alias("total_discount"),
     )
-    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"))
+    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"), {"id", "line_items"})
     o = F.col("o")
     exploded = docs.select(
         entity_id(o.id).alias("order_id"), "fetched_at", "page_no", "item_no",
@@ -107,7 +113,7 @@ def version_lines(spark: SparkSession, landed: str) -> DataFrame:
 
 def version_discounts(spark: SparkSession, landed: str) -> DataFrame:
     """Applied discounts of every order version, tagged like :func:`version_lines`."""
-    recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))
+    recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"), {"__parentId", "code", "value"})
     r = F.col("rec")
     value, value_type = orders.applied_value(r.value)
     bulk = recs.filter(F.col("kind") == "discount").select(
@@ -121,7 +127,7 @@ def version_discounts(spark: SparkSession, landed: str) -> DataFrame:
         value.alias("value"),
         value_type.alias("value_type"),
     )
-    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"))
+    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"), {"id", "discount_applications"})
     o = F.col("o")
     exploded = docs.select(
         entity_id(o.id).alias("order_id"), "fetched_at", "page_no", "item_no",
@@ -183,7 +189,7 @@ def refund_lines(spark: SparkSession, landed: str) -> DataFrame:
     """Distinct refund lines (by ``refund_line_item_id``) from the bulk refunds export and every
     fetched order document."""
     bulk = orders.bulk_refunds(landing.read(spark, landed, "refund_export_lines"))
-    rest = orders.rest_refunds(orders.parse_order_pages(landing.read(spark, landed, "order_pages")))
+    rest = orders.rest_refunds(orders.parse_order_pages(landing.read(spark, landed, "order_pages"), {"id", "name", "refunds"}))
     cols = tables.columns(tables.REFUNDS)
     both = bulk.select(*cols).unionByName(rest.select(*cols))
     return _latest_per_key(both.filter(F.col("refund_line_item_id").isNotNull()), "refund_line_item_id", ["created_at"], cols)

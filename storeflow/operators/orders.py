@@ -37,9 +37,10 @@ ORDER_MONEY = {
 
 # ---------------------------------------------------------------- bulk export
 
-def parse_order_export(lines: DataFrame) -> DataFrame:
-    """Order export lines -> records with the ``kind`` of every line (order, line_item, discount)."""
-    recs = bulk_records(lines, schemas.BULK_ORDERS)
+def parse_order_export(lines: DataFrame, fields: set[str] | None = None) -> DataFrame:
+    """Order export lines -> records with the ``kind`` of every line (order, line_item, discount).
+    ``fields`` limits the parsed top-level fields (the line kind is decided from the keys)."""
+    recs = bulk_records(lines, schemas.pruned(schemas.BULK_ORDERS, fields))
     kind = (
         F.when(is_root() & has_key("number"), F.lit("order"))
         .when(is_root(), F.lit(None))
@@ -49,52 +50,57 @@ def parse_order_export(lines: DataFrame) -> DataFrame:
     return recs.withColumn("kind", kind).drop("keys")
 
 
-def bulk_orders(records: DataFrame) -> DataFrame:
-    """Root order records -> orders rows (one per root line; a repeated line repeats its row)."""
+def bulk_orders(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Root order records -> orders rows (one per root line; a repeated line repeats its row).
+    ``columns`` limits the output to those orders columns."""
     r = F.col("rec")
     cols = [
-        entity_id(r.id).alias("order_id"),
-        r["name"].alias("order_name"),
-        whole(r.number).alias("order_number"),
-        r.confirmationNumber.alias("confirmation_number"),
-        instant(r.createdAt).alias("created_at"),
-        instant(r.updatedAt).alias("updated_at"),
-        instant(r.processedAt).alias("processed_at"),
-        instant(r.cancelledAt).alias("cancelled_at"),
-        instant(r.closedAt).alias("closed_at"),
-        r.displayFinancialStatus.alias("financial_status"),
-        r.displayFulfillmentStatus.alias("fulfillment_status"),
-        r.cancelReason.alias("cancel_reason"),
-        r.currencyCode.alias("currency"),
-        r.presentmentCurrencyCode.alias("presentment_currency"),
+        ("order_id", entity_id(r.id)),
+        ("order_name", r["name"]),
+        ("order_number", whole(r.number)),
+        ("confirmation_number", r.confirmationNumber),
+        ("created_at", instant(r.createdAt)),
+        ("updated_at", instant(r.updatedAt)),
+        ("processed_at", instant(r.processedAt)),
+        ("cancelled_at", instant(r.cancelledAt)),
+        ("closed_at", instant(r.closedAt)),
+        ("financial_status", r.displayFinancialStatus),
+        ("fulfillment_status", r.displayFulfillmentStatus),
+        ("cancel_reason", r.cancelReason),
+        ("currency", r.currencyCode),
+        ("presentment_currency", r.presentmentCurrencyCode),
     ]
-    cols += [amount(r[bulk].shopMoney.amount).alias(name) for name, (bulk, _) in ORDER_MONEY.items()]
+    cols += [(name, amount(r[bulk].shopMoney.amount)) for name, (bulk, _) in ORDER_MONEY.items()]
     cols += [
-        amount(r.totalShippingPriceSet.shopMoney.amount).alias("total_shipping_price"),
-        whole(r.totalWeight).alias("total_weight"),
-        entity_id(r.customer.id).alias("customer_id"),
-        r.customer.email.alias("customer_email"),
-        r.email.alias("contact_email"),
-        r.customerLocale.alias("customer_locale"),
-        flag(r.customerAcceptsMarketing).alias("customer_accepts_marketing"),
-        r.sourceName.alias("source_name"),
-        json_list(r.tags).alias("tags"),
-        r.note.alias("note"),
-        flag(r.test).alias("test"),
-        r.registeredSourceUrl.alias("landing_site"),
-        r.clientIp.alias("client_ip"),
-        json_list(r.paymentGatewayNames).alias("payment_gateway_names"),
+        ("total_shipping_price", amount(r.totalShippingPriceSet.shopMoney.amount)),
+        ("total_weight", whole(r.totalWeight)),
+        ("customer_id", entity_id(r.customer.id)),
+        ("customer_email", r.customer.email),
+        ("contact_email", r.email),
+        ("customer_locale", r.customerLocale),
+        ("customer_accepts_marketing", flag(r.customerAcceptsMarketing)),
+        ("source_name", r.sourceName),
+        ("tags", json_list(r.tags)),
+        ("note", r.note),
+        ("test", flag(r.test)),
+        ("landing_site", r.registeredSourceUrl),
+        ("client_ip", r.clientIp),
+        ("payment_gateway_names", json_list(r.paymentGatewayNames)),
     ]
-    cols += [r.billingAddress[src].alias(f"billing_{dst}") for dst, src in BULK_ADDRESS_FIELDS.items()]
-    cols += [r.billingAddress.phone.alias("billing_phone")]
-    cols += [r.shippingAddress[src].alias(f"shipping_{dst}") for dst, src in BULK_ADDRESS_FIELDS.items()]
+    cols += [(f"billing_{dst}", r.billingAddress[src]) for dst, src in BULK_ADDRESS_FIELDS.items()]
+    cols += [("billing_phone", r.billingAddress.phone)]
+    cols += [(f"shipping_{dst}", r.shippingAddress[src]) for dst, src in BULK_ADDRESS_FIELDS.items()]
     cols += [
-        amount(r.shippingAddress.latitude).alias("shipping_latitude"),
-        amount(r.shippingAddress.longitude).alias("shipping_longitude"),
+        ("shipping_latitude", amount(r.shippingAddress.latitude)),
+        ("shipping_longitude", amount(r.shippingAddress.longitude)),
     ]
     extra = [c for c in ("export_id", "exported_at", "line_no") if c in records.columns]
-    out = records.filter(F.col("kind") == "order").select(*extra, F.col("rec.id").alias("order_gid"), *cols)
-    return out
+    return records.filter(F.col("kind") == "order").select(*extra, F.col("rec.id").alias("order_gid"), *_pick(cols, columns))
+
+
+def _pick(cols: list[tuple[str, Column]], columns: list[str] | None) -> list[Column]:
+    """The named expressions, limited to ``columns`` when given."""
+    return [expr.alias(name) for name, expr in cols if columns is None or name in columns]
 
 
 def _order_keys(records: DataFrame) -> DataFrame:
@@ -251,58 +257,107 @@ def refunds_from_records(recs: DataFrame) -> DataFrame:
 REST_ADDRESS_FIELDS = ("first_name", "last_name", "address1", "city", "province", "province_code", "country", "country_code", "zip")
 
 
-def parse_order_pages(pages: DataFrame) -> DataFrame:
-    """Order page rows -> ``(fetched_at, page_no, item_no, o)`` with ``o`` the parsed document."""
+def parse_order_pages(pages: DataFrame, fields: set[str] | None = None) -> DataFrame:
+    """Order page rows -> ``(fetched_at, page_no, item_no, o)`` with ``o`` the parsed document;
+    ``fields`` limits the parsed top-level fields."""
     keep = [c for c in ("fetched_at", "page_no", "item_no", "run_at") if c in pages.columns]
-    return pages.select(*keep, parse_doc(pages, schemas.REST_ORDER).alias("o"))
+    return pages.select(*keep, parse_doc(pages, schemas.pruned(schemas.REST_ORDER, fields)).alias("o"))
+
+
+# Input field each orders column reads, per feed (address columns read the address object).
+REST_ORDER_FIELDS = {
+    "order_id": "id", "order_name": "name", "customer_id": "customer", "customer_email": "customer",
+    "customer_accepts_marketing": "buyer_accepts_marketing", "client_ip": "browser_ip",
+    "total_shipping_price": "total_shipping_price_set",
+}
+BULK_ORDER_FIELDS = {
+    "order_id": "id", "order_name": "name", "order_number": "number", "confirmation_number": "confirmationNumber",
+    "created_at": "createdAt", "updated_at": "updatedAt", "processed_at": "processedAt",
+    "cancelled_at": "cancelledAt", "closed_at": "closedAt", "financial_status": "displayFinancialStatus",
+    "fulfillment_status": "displayFulfillmentStatus", "cancel_reason": "cancelReason", "currency": "currencyCode",
+    "presentment_currency": "presentmentCurrencyCode", "total_shipping_price": "totalShippingPriceSet",
+    "total_weight": "totalWeight", "customer_id": "customer", "customer_email": "customer", "contact_email": "email",
+    "customer_locale": "customerLocale", "customer_accepts_marketing": "customerAcceptsMarketing",
+    "source_name": "sourceName", "tags": "tags", "note": "note", "test": "test",
+    "landing_site": "registeredSourceUrl", "client_ip": "clientIp", "payment_gateway_names": "paymentGatewayNames",
+    "referring_site": None, "cart_token": None,
+}
 
 
-def rest_orders(docs: DataFrame) -> DataFrame:
-    """Parsed order documents -> orders rows (one per document)."""
+def rest_fields_for(columns: list[str]) -> set[str]:
+    """Top-level document fields that the given orders columns read."""
+    out = set()
+    for c in columns:
+        if c.startswith("billing_"):
+            out.add("billing_address")
+        elif c.startswith("shipping_"):
+            out.add("shipping_address")
+        else:
+            out.add(REST_ORDER_FIELDS.get(c, c))
+    return out
+
+
+def bulk_fields_for(columns: list[str]) -> set[str]:
+    """Top-level export-line fields that the given orders columns read."""
+    out = set()
+    for c in columns:
+        if c.startswith("billing_"):
+            out.add("billingAddress")
+        elif c.startswith("shipping_"):
+            out.add("shippingAddress")
+        elif c in ORDER_MONEY:
+            out.add(ORDER_MONEY[c][0])
+        elif BULK_ORDER_FIELDS.get(c) is not None:
+            out.add(BULK_ORDER_FIELDS[c])
+    return out
+
+
+def rest_orders(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Parsed order documents -> orders rows (one per document); ``columns`` limits the output."""
     o = F.col("o")
     cols = [
-        entity_id(o.id).alias("order_id"),
-        o["name"].alias("order_name"),
-        whole(o.order_number).alias("order_number"),
-        o.confirmation_number.alias("confirmation_number"),
-        instant(o.created_at).alias("created_at"),
-        instant(o.updated_at).alias("updated_at"),
-        instant(o.processed_at).alias("processed_at"),
-        instant(o.cancelled_at).alias("cancelled_at"),
-        instant(o.closed_at).alias("closed_at"),
-        o.financial_status.alias("financial_status"),
-        o.fulfillment_status.alias("fulfillment_status"),
-        o.cancel_reason.alias("cancel_reason"),
-        o.currency.alias("currency"),
-        o.presentment_currency.alias("presentment_currency"),
+        ("order_id", entity_id(o.id)),
+        ("order_name", o["name"]),
+        ("order_number", whole(o.order_number)),
+        ("confirmation_number", o.confirmation_number),
+        ("created_at", instant(o.created_at)),
+        ("updated_at", instant(o.updated_at)),
+        ("processed_at", instant(o.processed_at)),
+        ("cancelled_at", instant(o.cancelled_at)),
+        ("closed_at", instant(o.closed_at)),
+        ("financial_status", o.financial_status),
+        ("fulfillment_status", o.fulfillment_status),
+        ("cancel_reason", o.cancel_reason),
+        ("currency", o.currency),
+        ("presentment_currency", o.presentment_currency),
     ]
-    cols += [amount(o[rest]).alias(name) for name, (_, rest) in ORDER_MONEY.items()]
+    cols += [(name, amount(o[rest])) for name, (_, rest) in ORDER_MONEY.items()]
     cols += [
-        amount(o.total_shipping_price_set.shop_money.amount).alias("total_shipping_price"),
-        whole(o.total_weight).alias("total_weight"),
-        entity_id(o.customer.id).alias("customer_id"),
-        o.customer.email.alias("customer_email"),
-        o.contact_email.alias("contact_email"),
-        o.customer_locale.alias("customer_locale"),
-        flag(o.buyer_accepts_marketing).alias("customer_accepts_marketing"),
-        o.source_name.alias("source_name"),
-        o.tags.alias("tags"),
-        o.note.alias("note"),
-        flag(o.test).alias("test"),
-        o.landing_site.alias("landing_site"),
-        o.browser_ip.alias("client_ip"),
-        json_list(o.payment_gateway_names).alias("payment_gateway_names"),
-        o.referring_site.alias("referring_site"),
-        o.cart_token.alias("cart_token"),
+        ("total_shipping_price", amount(o.total_shipping_price_set.shop_money.amount)),
+        ("total_weight", whole(o.total_weight)),
+        ("customer_id", entity_id(o.customer.id)),
+        ("customer_email", o.customer.email),
+        ("contact_email", o.contact_email),
+        ("customer_locale", o.customer_locale),
+        ("customer_accepts_marketing", flag(o.buyer_accepts_marketing)),
+        ("source_name", o.source_name),
+        ("tags", o.tags),
+        ("note", o.note),
+        ("test", flag(o.test)),
+        ("landing_site", o.landing_site),
+        ("client_ip", o.browser_ip),
+        ("payment_gateway_names", json_list(o.payment_gateway_names)),
+        ("referring_site", o.referring_site),
+        ("cart_token", o.cart_token),
     ]
-    cols += [o.billing_address[f].alias(f"billing_{f}") for f in REST_ADDRESS_FIELDS]
-    cols += [o.billing_address.phone.alias("billing_phone")]
-    cols += [o.shipping_address[f].alias(f"shipping_{f}") for f in REST_ADDRESS_FIELDS]
+    cols += [(f"billing_{f}", o.billing_address[f]) for f in REST_ADDRESS_FIELDS]
+    cols += [("billing_phone", o.billing_address.phone)]
+    cols += [(f"shipping_{f}", o.shipping_address[f]) for f in REST_ADDRESS_FIELDS]
     cols += [
-        amount(o.shipping_address.latitude).alias("shipping_latitude"),
-        amount(o.shipping_address.longitude).alias("shipping_longitude"),
+        ("shipping_latitude", amount(o.shipping_address.latitude)),
+        ("shipping_longitude", amount(o.shipping_address.longitude)),
     ]
-    return docs.select(*_extra(docs), *cols)
+    return docs.select(*_extra(docs), *_pick(cols, columns))
 
 
 def _order_header(o: Column) -> list[Column]:

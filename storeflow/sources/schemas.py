@@ -111,6 +111,19 @@ created_at string, processed_at string, error_code string, parent_id string
 REST_TRANSACTIONS_DOC = f"transactions array<struct<{REST_TRANSACTION}>>"
 
 
+def pruned(ddl: str, fields: set[str] | None):
+    """The read schema limited to the given top-level fields (all of them when ``fields`` is None).
+
+    Parsing only what a job reads keeps JSON parsing from building unused nested arrays; Spark does
+    not prune a schema itself when malformed input must fail the job.
+    """
+    if fields is None:
+        return ddl
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    return StructType([f for f in _parse_datatype_string(ddl).fields if f.name in fields])
+
+
 def field_names(ddl: str) -> list[str]:
     """Top-level field names of a DDL schema string."""
     from pyspark.sql.types import _parse_datatype_string
