@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.columns import days_between, entity_id, fulfillment, hours_between, instant, status
 from storeflow.operators import catalog, current, orders
+from storeflow.plans import loads
 from storeflow.session import prepare
 from storeflow.sources import landing
 
@@ -205,10 +206,17 @@ def variant_price_history(spark: SparkSession, landed: str) -> DataFrame:
     )
 
 
-def high_water_mark(spark: SparkSession, landed: str) -> DataFrame:
-    """Latest transaction creation time, as whole-second UTC text; null when there are none."""
+def high_water_mark(spark: SparkSession, landed: str, warehouse: str | None = None) -> DataFrame:
+    """Latest transaction creation time, as whole-second UTC text; null when there are none.
+
+    Reads the landed transaction documents, or the loaded ``transactions`` table of ``warehouse``
+    when given (a table not loaded yet gives null).
+    """
     prepare(spark)
-    txns = catalog.transaction_rows(landing.read(spark, landed, "transaction_pages"))
+    if warehouse is not None:
+        txns = loads.read_table(spark, warehouse, "transactions")
+    else:
+        txns = catalog.transaction_rows(landing.read(spark, landed, "transaction_pages"))
     return txns.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_created_at"))
 
 

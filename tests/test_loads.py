@@ -95,3 +95,21 @@ def test_catch_up_restart_equals_uninterrupted(spark, data_root, scratch):
         a = loads.read_table(spark, f"{scratch}/ck1/warehouse", table).count()
         b = loads.read_table(spark, f"{scratch}/ck2/warehouse", table).count()
         assert a == b, table
+
+
+def test_refresh_loads_selected_tables_only(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    wh = f"{scratch}/wh"
+    report = _rows(jobs.refresh(spark, landed, wh, mode="incremental", tables_to_load=["transactions", "discount_catalog"]))
+    assert set(report) == {"transactions", "discount_catalog"}
+    assert not loads.table_exists(spark, f"{wh}/orders")
+    full = _rows(jobs.refresh(spark, landed, wh, mode="backfill", tables_to_load=["transactions"]))
+    assert full["transactions"][0] == full["transactions"][1]
+
+
+def test_high_water_mark_of_loaded_table(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    assert history.high_water_mark(spark, landed, f"{scratch}/empty").first()[0] is None
+    jobs.transactions_load(spark, landed, f"{scratch}/wh")
+    value = history.high_water_mark(spark, landed, f"{scratch}/wh").first()[0]
+    assert value is not None and value.endswith("Z")
