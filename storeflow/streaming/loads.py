@@ -123,11 +123,11 @@ def hourly_sales_stream(spark: SparkSession, landed: str, checkpoint: str | None
             if top is not None:
                 running = top if running is None else max(running, top)
         limits = spark.createDataFrame(thresholds, "fetched_at timestamp, threshold timestamp")
-        judged = docs.join(broadcast_if_small(limits, len(thresholds)), "fetched_at", "left").withColumn(
+        tagged = docs.join(broadcast_if_small(limits, len(thresholds)), "fetched_at", "left").withColumn(
             "late", F.coalesce(F.col("created_at") < F.col("threshold"), F.lit(False))
         )
         first = (
-            judged.filter(~F.col("late") & F.col("order_id").isNotNull())
+            tagged.filter(~F.col("late") & F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.min(F.struct("fetched_at", "page_no", "item_no", "created_at", "total_price")).alias("d"))
             .select("order_id", "d.fetched_at", "d.created_at", "d.total_price")
@@ -135,7 +135,7 @@ def hourly_sales_stream(spark: SparkSession, landed: str, checkpoint: str | None
         seen_before = earlier("seen", "order_id string, fetched_at timestamp, created_at timestamp, total_price double", batch_id)
         new_orders = first.join(seen_before.select("order_id"), "order_id", "left_anti")
         new_orders.write.mode("overwrite").parquet(f"{state}/seen/batch_id={batch_id}")
-        judged.filter("late").select("fetched_at", "page_no", "item_no", "order_id", "created_at", "threshold").write.mode(
+        tagged.filter("late").select("fetched_at", "page_no", "item_no", "order_id", "created_at", "threshold").write.mode(
             "overwrite"
         ).parquet(f"{state}/late/batch_id={batch_id}")
         marks_now.write.mode("overwrite").parquet(f"{state}/marks/batch_id={batch_id}")
