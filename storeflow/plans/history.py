@@ -220,3 +220,40 @@ def high_water_mark(spark: SparkSession, landed: str, warehouse: str | None = No
     return txns.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_created_at"))
 
 
+
+
+# Order fields whose changes between fetched versions are reported.
+TRACKED_FIELDS = [
+    "financial_status", "fulfillment_status", "cancelled_at", "closed_at", "total_price", "current_total_price",
+    "total_discounts", "total_tax", "tags", "note",
+]
+
+
+def order_version_diff(spark: SparkSession, landed: str) -> DataFrame:
+    """Field-level changes between consecutive versions of every fetched order.
+
+    Versions are the distinct ``updated_at`` values of an order's documents (the earliest fetch of
+    each version represents it); each tracked field whose value differs from the previous version's
+    gives one row with both values as text. An order's versions are bounded by the fetch runs, so
+    the per-order window stays small.
+    """
+    prepare(spark)
+    docs = orders.parse_order_pages(
+        landing.read(spark, landed, "order_pages"), orders.rest_fields_for(["order_id", "updated_at", *TRACKED_FIELDS])
+    )
+    rows = orders.rest_orders(docs, ["order_id", "updated_at", *TRACKED_FIELDS]).select(
+        "order_id", "updated_at", "fetched_at", *TRACKED_FIELDS
+    )
+    versions = rows.groupBy("order_id", "updated_at").agg(
+        F.min(F.struct("fetched_at", *[F.col(c).cast("string").alias(c) for c in TRACKED_FIELDS])).alias("v")
+    )
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    paired = versions.select("order_id", "updated_at", "v", F.lag("v").over(w).alias("prev"))
+    changes = F.array_compact(F.array(*[
+        F.when(~F.col(f"v.{c}").eqNullSafe(F.col(f"prev.{c}")), F.struct(
+            F.lit(c).alias("field"), F.col(f"prev.{c}").alias("old_value"), F.col(f"v.{c}").alias("new_value")
+        )) for c in TRACKED_FIELDS
+    ]))
+    return paired.filter(F.col("prev").isNotNull()).select(
+        "order_id", F.col("updated_at").alias("changed_at"), F.explode(changes).alias("d")
+    ).select("order_id", "changed_at", "d.field", "d.old_value", "d.new_value")
