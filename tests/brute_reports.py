@@ -513,3 +513,129 @@ def top_products_by_month(folder):
         for rank, (neg, p, latest) in enumerate(sorted(items)[:10], start=1):
             out.append((m, rank, p, latest[2] or None, -neg))
     return out
+
+
+def latest_customers(folder):
+    best = {}
+    for r, c in brute.docs(folder, "customer_pages"):
+        row = brute.customers_table_rows([c])[0]
+        key = (row[6], r["fetched_at"], r["page_no"], r["item_no"])
+        if row[0] not in best or _order_key(key) > _order_key(best[row[0]][0]):
+            best[row[0]] = (key, row)
+    return [row for _, row in best.values()]
+
+
+def latest_variants(folder):
+    best = {}
+    for r, p in brute.docs(folder, "product_pages"):
+        key_base = (brute.ts(p.get("updated_at")), r["fetched_at"], r["page_no"], r["item_no"])
+        for row in brute.variants_table_rows([p]):
+            if row[0] not in best or _order_key(key_base) > _order_key(best[row[0]][0]):
+                best[row[0]] = (key_base, row)
+    return [row for _, row in best.values()]
+
+
+def sales_by_region(folder):
+    acc = defaultdict(list)
+    for row, _, _, _ in current(folder).values():
+        acc[(row["shipping_country_code"], row["shipping_province_code"], month(row["created_at"]))].append(row["total_price"])
+    return [(*k, len(v), _sql_sum(_dec(x) for x in v)) for k, v in acc.items()]
+
+
+def tax_by_province_month(folder):
+    refunded = defaultdict(list)
+    for r in refund_lines(folder):
+        refunded[r[1]].append(r[13])
+    acc = defaultdict(lambda: [[], []])
+    for oid, (row, _, _, _) in current(folder).items():
+        if row["test"] is True:
+            continue
+        a = acc[(row["shipping_country_code"], row["shipping_province_code"], month(row["created_at"]))]
+        a[0].append(row["total_tax"])
+        a[1].extend(refunded.get(oid, []))
+    out = []
+    for k, (tax, ref) in acc.items():
+        t = _sql_sum(_dec(x) for x in tax)
+        rt = float(sum((_dec(x) for x in ref if x is not None), Decimal(0)))
+        out.append((*k, t, rt, None if t is None else float(_dec(t) - _dec(rt))))
+    return out
+
+
+def _percentile(values, p):
+    vals = sorted(values)
+    pos = (len(vals) - 1) * p
+    lo = int(pos)
+    hi = min(lo + 1, len(vals) - 1)
+    return vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+
+
+def fulfillment_latency(folder):
+    acc = defaultdict(list)
+    for row, _, _, _ in current(folder).values():
+        if row["closed_at"] is not None:
+            acc[month(row["created_at"])].append((row["closed_at"] - row["created_at"]).total_seconds() / 3600.0)
+    return [(m, len(v), _percentile(v, 0.5), _percentile(v, 0.9), _percentile(v, 0.99), max(v)) for m, v in acc.items()]
+
+
+def touch_transitions(folder):
+    attrs = latest_attributes(folder)
+    live = _live_orders(folder)
+    attributed = sum(1 for oid in live if oid in attrs)
+    acc = defaultdict(list)
+    for oid, row in live.items():
+        a = attrs.get(oid, {})
+        acc[(a.get("trk_ft_source"), a.get("trk_lt_source"))].append(row["total_price"])
+    return [(*k, len(v), _sql_sum(_dec(x) for x in v), len(v) / attributed) for k, v in acc.items()]
+
+
+def campaign_daily_orders(folder):
+    attrs = latest_attributes(folder)
+    acc = defaultdict(lambda: [[], set()])
+    for oid, row in _live_orders(folder).items():
+        a = attrs.get(oid, {})
+        slot = acc[(row["created_at"].date(), a.get("trk_lt_campaign"))]
+        slot[0].append(row["total_price"])
+        if a.get("vid") is not None:
+            slot[1].add(a["vid"])
+    return [(*k, len(v[0]), _sql_sum(_dec(x) for x in v[0]), len(v[1])) for k, v in acc.items()]
+
+
+def landing_page_revenue(folder):
+    attrs = latest_attributes(folder)
+    acc = defaultdict(lambda: [[], set()])
+    for oid, row in _live_orders(folder).items():
+        if oid not in attrs:
+            continue
+        a = attrs[oid]
+        page = a.get("trk_session_landing_page")
+        page = page.split("?", 1)[0] if page is not None else None
+        acc[page][0].append(row["total_price"])
+        if a.get("vid") is not None:
+            acc[page][1].add(a["vid"])
+    return [(k, len(v[0]), _sql_sum(_dec(x) for x in v[0]), len(v[1])) for k, v in acc.items()]
+
+
+def load_copy_audit(folder):
+    acc = defaultdict(list)
+    for r, o in brute.docs(folder):
+        acc[brute.gid(o.get("id"))].append((brute.ts(o.get("updated_at")), r["fetched_at"].replace(tzinfo=None)))
+    return [(oid, len(v), len({u for u, _ in v if u is not None}), len({f for _, f in v}), min(f for _, f in v), max(f for _, f in v))
+            for oid, v in acc.items()]
+
+
+def refund_arrival_lag(folder):
+    best = {}
+    for r, o in brute.docs(folder):
+        fetched = r["fetched_at"].replace(tzinfo=None)
+        for f in o.get("refunds") or []:
+            rid = brute.gid(f.get("id"))
+            if rid is None:
+                continue
+            cand = (fetched, brute.gid(o.get("id")), brute.ts(f.get("created_at")), brute.ts(o.get("created_at")))
+            if rid not in best or cand[0] < best[rid][0]:
+                best[rid] = cand
+    out = []
+    for rid, (seen, oid, created, order_created) in best.items():
+        out.append((rid, oid, created, seen, (created - order_created).total_seconds() / 86400.0,
+                    (seen - created).total_seconds() / 86400.0))
+    return out
