@@ -639,3 +639,72 @@ def refund_arrival_lag(folder):
         out.append((rid, oid, created, seen, (created - order_created).total_seconds() / 86400.0,
                     (seen - created).total_seconds() / 86400.0))
     return out
+
+
+def shared_email_customers(folder):
+    groups = defaultdict(set)
+    for row in latest_customers(folder):
+        if row[1] is not None:
+            groups[row[1].strip().lower()].add(row[0])
+    return [(e, len(ids), sorted(ids)) for e, ids in groups.items() if len(ids) >= 2]
+
+
+def sku_conflicts(folder):
+    groups = defaultdict(set)
+    for row in latest_variants(folder):
+        if row[6] is not None and row[6].strip() != "":
+            groups[row[6].strip().upper()].add(row[0])
+    return [(k, len(ids), sorted(ids)) for k, ids in groups.items() if len(ids) >= 2]
+
+
+def variant_price_history(folder):
+    versions = defaultdict(dict)
+    for r, p in brute.docs(folder, "product_pages"):
+        up = brute.ts(p.get("updated_at"))
+        fetched = r["fetched_at"].replace(tzinfo=None)
+        for row in brute.variants_table_rows([p]):
+            key = (up, row[7])
+            cur = versions[row[0]].get(key)
+            versions[row[0]][key] = fetched if cur is None else min(cur, fetched)
+    out = []
+    for vid, vs in versions.items():
+        ordered = sorted(vs.items(), key=lambda kv: (kv[0][0], kv[1]))
+        for (k0, _), (k1, _) in zip(ordered, ordered[1:]):
+            if k0[1] != k1[1]:
+                out.append((vid, k1[0], k0[1], k1[1]))
+    return out
+
+
+def marketing_consent_changes(folder):
+    versions = defaultdict(set)
+    for _, c in brute.docs(folder, "customer_pages"):
+        row = brute.customers_table_rows([c])[0]
+        versions[row[0]].add((row[6], row[11]))
+    out = []
+    for cid, vs in versions.items():
+        ordered = sorted(vs, key=lambda v: (v[0], v[1] is not None, v[1] or ""))
+        for (_, s0), (t1, s1) in zip(ordered, ordered[1:]):
+            if s0 != s1:
+                out.append((cid, t1, s0, s1))
+    return out
+
+
+def customer_value_by_first_touch(folder):
+    attrs = latest_attributes(folder)
+    per = defaultdict(list)
+    for row in buying(folder):
+        per[row["customer_id"]].append(row)
+    acc = defaultdict(lambda: [0, [], 0])
+    for cid, rows in per.items():
+        first = min(rows, key=lambda r: (r["created_at"], r["order_id"]))
+        source = attrs.get(first["order_id"], {}).get("trk_ft_source")
+        spent = _sql_sum(_dec(r["total_price"]) for r in rows)
+        a = acc[source]
+        a[0] += 1
+        a[1].append(spent)
+        a[2] += len(rows) >= 2
+    out = []
+    for src, (n, spent, rep) in acc.items():
+        total = _sql_sum(_dec(x) for x in spent)
+        out.append((src, n, total, None if total is None else total / n, rep / n))
+    return out
