@@ -1,6 +1,7 @@
 """Plain-Python versions of the current-version rules and of several reports."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 from decimal import Decimal
 
@@ -708,3 +709,139 @@ def customer_value_by_first_touch(folder):
         total = _sql_sum(_dec(x) for x in spent)
         out.append((src, n, total, None if total is None else total / n, rep / n))
     return out
+
+
+def _catalog_rows(folder, which):
+    lines = brute.rows(folder, "discount_export_lines")
+    times = sorted({r["exported_at"] for r in lines})
+    chosen = times[0] if which == "earliest" else times[-1]
+    objs = [json.loads(r["line"]) for r in lines if r["exported_at"] == chosen and r["line"] != ""]
+    children = defaultdict(list)
+    for o in objs:
+        if "__parentId" in o and o.get("code") is not None:
+            children[o["__parentId"]].append((o["code"], o.get("asyncUsageCount")))
+    out = []
+    for o in objs:
+        if "__parentId" in o:
+            continue
+        d = o.get("discount") or {}
+        edges = (d.get("codes") or {}).get("edges") or []
+        if edges:
+            node = edges[0].get("node") or {}
+            code, used = node.get("code"), node.get("asyncUsageCount")
+        elif children[o.get("id")]:
+            code, used = min(children[o.get("id")])
+        else:
+            code, used = None, None
+        val = ((d.get("customerGets") or {}).get("value")) or {}
+        typename = d.get("__typename") or ""
+        if "percentage" in val:
+            vtype, value = "percentage", brute.num(val["percentage"])
+        elif "amount" in val:
+            vtype, value = "fixed_amount", brute.num((val["amount"] or {}).get("amount"))
+        elif "FreeShipping" in typename:
+            vtype, value = "free_shipping", None
+        else:
+            vtype, value = None, None
+        out.append({"discount_id": o.get("id"), "title": d.get("title"), "code": code, "status": d.get("status"),
+                    "value_type": vtype, "value": value, "ends_at": brute.ts(d.get("endsAt")),
+                    "usage_limit": brute.integer(d.get("usageLimit")), "times_used": brute.integer(used)})
+    return out
+
+
+def discount_catalog_changes(folder):
+    cols = ["title", "code", "status", "value_type", "value", "ends_at", "usage_limit", "times_used"]
+    old = {r["discount_id"]: r for r in _catalog_rows(folder, "earliest")}
+    new = {r["discount_id"]: r for r in _catalog_rows(folder, "latest")}
+    out = []
+    for did in set(old) | set(new):
+        if did not in old:
+            out.append((did, "added", []))
+        elif did not in new:
+            out.append((did, "removed", []))
+        else:
+            diff = sorted(c for c in cols if old[did][c] != new[did][c])
+            if diff:
+                out.append((did, "changed", diff))
+    return out
+
+
+def _current_codes(folder):
+    objs = brute.bulk_objects(folder, "order_export_lines")
+    disc_by_parent = defaultdict(dict)
+    for r, c in objs:
+        if "__parentId" in c and not ("quantity" in c and "title" in c) and "allocationMethod" in c:
+            disc_by_parent[(r["export_id"], c["__parentId"])][r["line_no"]] = c.get("code")
+    root_gid = {}
+    for r, o in objs:
+        if "__parentId" not in o and "number" in o:
+            root_gid[(r["export_id"], brute.gid(o.get("id")))] = o.get("id")
+    page_docs = {(r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"]): o for r, o in brute.docs(folder)}
+    out = []
+    for oid, (row, key, source, _) in current(folder).items():
+        if source == "bulk":
+            codes = disc_by_parent[(key[2], root_gid[(key[2], oid)])].values()
+        else:
+            codes = [d.get("code") for d in page_docs[(key[1], key[2], key[3])].get("discount_applications") or []]
+        out.extend((c.strip().upper(), oid, row["created_at"]) for c in codes if c is not None)
+    return out
+
+
+def unknown_discount_codes(folder):
+    known = set()
+    for r in brute.rows(folder, "discount_export_lines"):
+        if r["line"] == "":
+            continue
+        o = json.loads(r["line"])
+        if "__parentId" in o:
+            if o.get("code") is not None:
+                known.add(o["code"].strip().upper())
+        else:
+            for e in (((o.get("discount") or {}).get("codes") or {}).get("edges") or []):
+                code = (e.get("node") or {}).get("code")
+                if code is not None:
+                    known.add(code.strip().upper())
+    acc = defaultdict(lambda: [set(), None])
+    for code, oid, created in _current_codes(folder):
+        if code in known:
+            continue
+        a = acc[code]
+        a[0].add(oid)
+        a[1] = created if a[1] is None else min(a[1], created)
+    return [(c, len(a[0]), a[1]) for c, a in acc.items()]
+
+
+def discount_usage_reconciliation(folder):
+    observed = defaultdict(set)
+    for code, oid, _ in _current_codes(folder):
+        observed[code].add(oid)
+    out = {}
+    for r in _catalog_rows(folder, "latest"):
+        if r["code"] is None:
+            continue
+        n = len(observed.get(r["code"].strip().upper(), ()))
+        out[r["discount_id"]] = (r["discount_id"], r["code"], r["times_used"], n,
+                                 None if r["times_used"] is None else r["times_used"] - n)
+    return list(out.values())
+
+
+def malformed_attribution_context(folder):
+    out = {}
+    for _, o in brute.bulk_objects(folder, "attribute_export_lines"):
+        if "__parentId" in o or "name" not in o:
+            continue
+        bag = {}
+        for a in o.get("customAttributes") or []:
+            if a.get("key"):
+                bag[a["key"]] = a.get("value")
+        raw = bag.get("trk_ctx")
+        if not raw:
+            continue
+        try:
+            parsed = json.loads(raw)
+            kind = None if isinstance(parsed, dict) else "not_object"
+        except ValueError:
+            kind = "truncated"
+        if kind is not None:
+            out[brute.gid(o.get("id"))] = (brute.gid(o.get("id")), raw, kind)
+    return list(out.values())

@@ -113,3 +113,21 @@ def test_high_water_mark_of_loaded_table(spark, data_root, scratch):
     jobs.transactions_load(spark, landed, f"{scratch}/wh")
     value = history.high_water_mark(spark, landed, f"{scratch}/wh").first()[0]
     assert value is not None and value.endswith("Z")
+
+
+def test_attribution_stream_resumes_without_loss_or_repeat(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    once = streams.attribution_stream_load(spark, landed, wh, ck).count()
+    again = streams.attribution_stream_load(spark, landed, wh, ck).count()
+    assert once == again == tables.order_attributes_table(spark, landed).count()
+
+
+def test_hourly_stream_restart_gives_same_result(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    ck = f"{scratch}/ck"
+    first = sorted(map(tuple, streams.hourly_sales_stream(spark, landed, ck).collect()))
+    second = sorted(map(tuple, streams.hourly_sales_stream(spark, landed, ck).collect()))
+    assert first == second and first
+    late = streams.late_documents(spark, ck).count()
+    assert late >= 0
