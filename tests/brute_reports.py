@@ -845,3 +845,52 @@ def malformed_attribution_context(folder):
         if kind is not None:
             out[brute.gid(o.get("id"))] = (brute.gid(o.get("id")), raw, kind)
     return list(out.values())
+
+
+def landing_quality_report(folder):
+    from storeflow.sources.landing import EXPORT_TABLES, PAGE_TABLES
+
+    out = []
+    for table in EXPORT_TABLES + PAGE_TABLES:
+        text = "line" if table in EXPORT_TABLES else "doc"
+        groups = defaultdict(list)
+        for r in brute.rows(folder, table):
+            batch = str(r["export_id"]) if table in EXPORT_TABLES else r["fetched_at"].strftime("%Y-%m-%d %H:%M:%S")
+            groups[batch].append(r)
+        for batch, rs in groups.items():
+            distinct = len({tuple(sorted((k, str(v)) for k, v in r.items())) for r in rs})
+            empty = malformed = bad = 0
+            for r in rs:
+                if r[text] == "":
+                    empty += 1
+                    continue
+                try:
+                    obj = json.loads(r[text])
+                except ValueError:
+                    obj = None
+                if not isinstance(obj, dict):
+                    malformed += 1
+                    continue
+                for f in ("created_at", "createdAt", "updated_at", "updatedAt"):
+                    v = obj.get(f)
+                    if v is not None:
+                        try:
+                            brute.ts(str(v))
+                        except ValueError:
+                            bad += 1
+                            break
+            out.append((table, batch, len(rs), empty, len(rs) - distinct, malformed, bad))
+    return out
+
+
+def top_customers_by_revenue(folder):
+    rows = sorted(customer_order_summary(folder), key=lambda r: (-(r[2] if r[2] is not None else float("-inf")), r[0]))
+    return [(i + 1, r[0], r[2], r[1]) for i, r in enumerate(rows[:100])]
+
+
+def latest_order_attributes(folder):
+    return [tuple(row[c] for c in ATTR_COLS) for row in latest_attributes(folder).values()]
+
+
+def negative_inventory_variants(folder):
+    return [(r[0], r[1], r[6], r[11], r[13]) for r in latest_variants(folder) if r[11] is not None and r[11] < 0]
