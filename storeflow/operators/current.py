@@ -19,6 +19,23 @@ from storeflow.sources import landing
 
 VERSION = ["updated_at", "v_landed", "v_batch", "v_item"]
 
+# Session setting naming a materialised current layer (see ``storeflow.plans.layer``).
+LAYER_SETTING = "storeflow.currentLayer"
+
+
+def layer_for(spark: SparkSession, landed: str) -> str | None:
+    """The materialised current layer to read instead of re-parsing ``landed``, if the session
+    names one that was built from this landing folder."""
+    path = spark.conf.get(LAYER_SETTING, None)
+    if not path:
+        return None
+    source = f"{path.rstrip('/')}/_source"
+    try:
+        built_from = spark.read.parquet(source).first()["landed"]
+    except Exception:
+        return None
+    return path.rstrip("/") if built_from.rstrip("/") == landed.rstrip("/") else None
+
 
 def _latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """One row per ``key``: the payload of the greatest ``order`` tuple."""
@@ -50,6 +67,11 @@ def order_candidates(spark: SparkSession, landed: str, columns: list[str] | None
 def current_orders(spark: SparkSession, landed: str, columns: list[str] | None = None) -> DataFrame:
     """One row per order id: the current version, with ``source`` ('bulk' or 'rest') and its
     landing key (``v_landed``, ``v_batch``, ``v_item``). ``columns`` limits the carried payload."""
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        cols = columns if columns is not None else tables.columns(tables.ORDERS)
+        keep = ["order_id", *VERSION, "source", *[c for c in cols if c not in ("order_id", "updated_at")]]
+        return spark.read.parquet(f"{layer}/current_orders").select(*keep)
     cands = order_candidates(spark, landed, columns)
     payload = [c for c in cands.columns if c not in ("order_id",)]
     return _latest_per_key(cands, "order_id", VERSION, payload)
@@ -176,18 +198,34 @@ def current_lines(spark: SparkSession, landed: str, current: DataFrame | None =
     """Line items of the current version of every order (bulk lines for a bulk version, the
     document's ``line_items`` for a fetched one)."""
     current = current if current is not None else current_orders(spark, landed, ["order_name", "created_at"])
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return _with_order_columns(spark.read.parquet(f"{layer}/current_lines"), current)
     return _match_version(version_lines(spark, landed), current)
 
 
 def current_discounts(spark: SparkSession, landed: str, current: DataFrame | None = None) -> DataFrame:
     """Applied discounts of the current version of every order."""
     current = current if current is not None else current_orders(spark, landed, ["order_name", "created_at"])
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return _with_order_columns(spark.read.parquet(f"{layer}/current_discounts"), current)
     return _match_version(version_discounts(spark, landed), current)
 
 
+def _with_order_columns(children: DataFrame, current: DataFrame) -> DataFrame:
+    """Materialised children of current versions, carrying the order columns of ``current``."""
+    version_cols = {"source", "v_landed", "v_batch", "v_item"}
+    carried = [c for c in current.columns if c not in version_cols and (c == "order_id" or c not in children.columns)]
+    return children.join(current.select(*carried), "order_id", "inner")
+
+
 def refund_lines(spark: SparkSession, landed: str) -> DataFrame:
     """Distinct refund lines (by ``refund_line_item_id``) from the bulk refunds export and every
     fetched order document."""
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return spark.read.parquet(f"{layer}/refund_lines")
     bulk = orders.bulk_refunds(landing.read(spark, landed, "refund_export_lines"))
     rest = orders.rest_refunds(orders.parse_order_pages(landing.read(spark, landed, "order_pages"), {"id", "name", "refunds"}))
     cols = tables.columns(tables.REFUNDS)
@@ -197,6 +235,9 @@ def refund_lines(spark: SparkSession, landed: str) -> DataFrame:
 
 def latest_customers(spark: SparkSession, landed: str) -> DataFrame:
     """One row per customer id: the document with the greatest ``updated_at``, ties to the later fetch."""
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return spark.read.parquet(f"{layer}/latest_customers")
     rows = catalog.customers(landing.read(spark, landed, "customer_pages"))
     cols = tables.columns(tables.CUSTOMERS)
     out = _latest_per_key(rows, "customer_id", ["updated_at", "fetched_at", "page_no", "item_no"], cols)
@@ -204,6 +245,9 @@ def latest_customers(spark: SparkSession, landed: str) -> DataFrame:
 
 
 def latest_products(spark: SparkSession, landed: str) -> DataFrame:
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return spark.read.parquet(f"{layer}/latest_products")
     rows = catalog.products(landing.read(spark, landed, "product_pages"))
     cols = tables.columns(tables.PRODUCTS)
     out = _latest_per_key(rows, "product_id", ["updated_at", "fetched_at", "page_no", "item_no"], cols)
@@ -212,6 +256,9 @@ def latest_products(spark: SparkSession, landed: str) -> DataFrame:
 
 def latest_variants(spark: SparkSession, landed: str) -> DataFrame:
     """One row per variant id, from the product document with the greatest product ``updated_at``."""
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return spark.read.parquet(f"{layer}/latest_variants")
     rows = catalog.variants(landing.read(spark, landed, "product_pages"), with_product_updated=True)
     cols = tables.columns(tables.VARIANTS)
     out = _latest_per_key(rows, "variant_id", ["product_updated_at", "fetched_at", "page_no", "item_no"], cols)
@@ -221,6 +268,9 @@ def latest_variants(spark: SparkSession, landed: str) -> DataFrame:
 def latest_attributes(spark: SparkSession, landed: str) -> DataFrame:
     """One attribution row per order from the export with the greatest ``exported_at``
     (ties: greatest export id, then greatest line number)."""
+    layer = layer_for(spark, landed)
+    if layer is not None:
+        return spark.read.parquet(f"{layer}/latest_attributes")
     from storeflow.operators import attribution
 
     rows = attribution.order_attributes(landing.read(spark, landed, "attribute_export_lines"))

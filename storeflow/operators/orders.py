@@ -86,6 +86,8 @@ def bulk_orders(records: DataFrame, columns: list[str] | None = None) -> DataFra
         ("landing_site", r.registeredSourceUrl),
         ("client_ip", r.clientIp),
         ("payment_gateway_names", json_list(r.paymentGatewayNames)),
+        ("referring_site", F.lit(None).cast("string")),
+        ("cart_token", F.lit(None).cast("string")),
     ]
     cols += [(f"billing_{dst}", r.billingAddress[src]) for dst, src in BULK_ADDRESS_FIELDS.items()]
     cols += [("billing_phone", r.billingAddress.phone)]
