@@ -1,14 +1,16 @@
 """Writing table batches to a warehouse folder (one Parquet table per store table).
 
-A batch is fitted to its table schema, evaluated once (persisted) so its row count and its write
-share one computation, and skipped when empty: an empty batch never touches the table, not even
-when overwriting. ``overwrite`` replaces the table, ``append`` adds rows with no de-duplication.
+A batch is fitted to its table schema and computed once into a staging folder, which also counts
+its rows; an empty batch never touches the table, not even when overwriting. ``overwrite``
+replaces the table, ``append`` adds rows with no de-duplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from storeflow.operators import tables
 
@@ -35,19 +37,55 @@ def table_rows(spark: SparkSession, warehouse: str, table: str) -> int:
 
 
 def load(spark: SparkSession, batch: DataFrame, warehouse: str, table: str, mode: str) -> tuple[str, int, int]:
-    """Write one batch to one table; returns ``(table_name, batch_rows, table_rows)``."""
+    """Write one batch to one table; returns ``(table_name, batch_rows, table_rows)``.
+
+    The batch is computed once, into a staging folder of this load (rows counted in the same pass).
+    Only then is the table touched: an append moves the staged files into the table, an overwrite
+    replaces the table from the staged copy, and an empty batch leaves the table as it was. A
+    failure while computing the batch therefore never damages the table.
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    conformed = tables.conform(batch, tables.SCHEMAS[table]).persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = tables.conform(batch, tables.SCHEMAS[table])
+    staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
+    seen = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
+    conformed.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    rows = int(seen.get["rows"])
     try:
-        rows = conformed.count()
-        if rows > 0:
-            conformed.write.mode(mode).parquet(table_path(warehouse, table))
+        if rows > 0 and mode == "append":
+            _move_files(spark, staging, table_path(warehouse, table))
+        elif rows > 0:
+            spark.read.parquet(staging).write.mode("overwrite").parquet(table_path(warehouse, table))
     finally:
-        conformed.unpersist()
+        _remove_own_folder(spark, staging)
     return table, rows, table_rows(spark, warehouse, table)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a staged write into a table folder (a rename on the file system)."""
+    src, fs = _fs(spark, source)
+    dst, _ = _fs(spark, target)
+    fs.mkdirs(dst)
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            if not fs.rename(status.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, name)):
+                raise IOError(f"could not move {name} into {target}")
+
+
+def _remove_own_folder(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder this load created."""
+    path, fs = _fs(spark, staging)
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def report(spark: SparkSession, rows: list[tuple[str, int, int]]) -> DataFrame:
     """Load report: one row per table with batch and table row counts."""
     return spark.createDataFrame(rows, REPORT_SCHEMA)
