@@ -1,7 +1,7 @@
 """Writing table batches to a warehouse folder (one Parquet table per store table).
 
-A batch is fitted to its table schema and computed once into a staging folder, which also counts
-its rows; an empty batch never touches the table, not even when overwriting. ``overwrite``
+A batch is fitted to its table schema and computed once into a staging folder, whose Parquet
+footers give its row count; an empty batch never touches the table, not even when overwriting. ``overwrite``
 replaces the table, ``append`` adds rows with no de-duplication.
 """
 
@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import tables
 
@@ -39,7 +38,7 @@ def table_rows(spark: SparkSession, warehouse: str, table: str) -> int:
 def load(spark: SparkSession, batch: DataFrame, warehouse: str, table: str, mode: str) -> tuple[str, int, int]:
     """Write one batch to one table; returns ``(table_name, batch_rows, table_rows)``.
 
-    The batch is computed once, into a staging folder of this load (rows counted in the same pass).
+    The batch is computed once, into a staging folder of this load (rows counted from its footers).
     Only then is the table touched: an append moves the staged files into the table, an overwrite
     replaces the table from the staged copy, and an empty batch leaves the table as it was. A
     failure while computing the batch therefore never damages the table.
@@ -48,9 +47,9 @@ def load(spark: SparkSession, batch: DataFrame, warehouse: str, table: str, mode
         raise ValueError(f"unknown load mode {mode!r}")
     conformed = tables.conform(batch, tables.SCHEMAS[table])
     staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
-    seen = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
-    conformed.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-    rows = int(seen.get["rows"])
+    conformed.write.parquet(staging)
+    # Parquet footers answer the count without reading the data again.
+    rows = spark.read.parquet(staging).count()
     try:
         if rows > 0 and mode == "append":
             _move_files(spark, staging, table_path(warehouse, table))
