@@ -25,6 +25,8 @@ from storeflow.llm import words
 from storeflow.session import shared_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
+#: The corpus is cut into about so many shards at most, besides one for each source.
+SHARDS = 10_000
 #: Primes above any number of blocks in a shard: stepping by one visits every block once.
 STEPS = (2147483659, 2147483693, 2147483713, 2147483743, 2147483777, 2147483783, 2147483813)
 
@@ -68,12 +70,14 @@ def apportion(claims: Sequence[float], seats: int, limits: Sequence[int]) -> lis
 
 
 def plan_mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float = 1.5,
-             limit: float = 2.0, block_words: int = 64, shard_words: int = 20_000_000, seed: int = 0) -> DataFrame:
+             limit: float = 2.0, block_words: int = 64, shard_words: int = 200_000, seed: int = 0) -> DataFrame:
     """What a mix takes of every document of ``documents`` (``doc_id, text, source``).
 
     ``weigh`` gives the weights of the sources, which it gets in code point order, null last. The
     mix holds ``share`` times all words, but at most ``limit`` times any source's.
 
+    A shard holds about ``shard_words`` words, or more in a corpus of over ``SHARDS`` such shards.
+
     Returns ``doc_id, source, size, source_size, target, passes, ranges, taken``: the words of the
     document and of its source, the source's target, how often the document is taken as a whole,
     which word ranges are taken once more, and the number of words taken. Null and empty texts have
@@ -87,6 +91,7 @@ def plan_mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[
         F.xxhash64("doc_id", F.lit(seed)).alias("place")).checkpoint()
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source))
     sizes = [r["size"] for r in sources]
+    shard_words = max(shard_words, sum(sizes) // SHARDS)
     targets = target_sizes(sizes, weigh([r.source for r in sources]), share, limit)
     facts = spark.createDataFrame(
         [(r.source, r["size"], t, -(-r["size"] // shard_words) or 1) for r, t in zip(sources, targets)],
