@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.functions.hints import broadcast_if_small
 from storeflow.llm import words
 from storeflow.llm.hamming import distance, near_links
 from storeflow.session import shared_dir
@@ -45,11 +46,23 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return max(0.0, float(np.cos(np.pi * distance(a, b) / BITS)))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 7) -> DataFrame:
-    """Links between the ids of all ``fingerprints`` (``id, fingerprint``) within ``radius`` bits."""
+def near_fingerprints(fingerprints: DataFrame, radius: int = 5) -> DataFrame:
+    """Links that connect the ids of all ``fingerprints`` (``id, fingerprint``) within ``radius``
+    bits."""
     return near_links(fingerprints, radius, radius + 1, BITS)
 
 
+def with_near_copies(rows: DataFrame, radius: int = 5) -> DataFrame:
+    """``rows`` (``doc_id, fingerprint`` and others) with ``near_copy``: whether another row's
+    fingerprint lies within ``radius`` bits. Rows without an id only find equal fingerprints."""
+    classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    linked = near_fingerprints(classes, radius).select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    near = classes.join(linked, "id", "left_semi").unionByName(classes.filter("rows > 1").select("id", "fingerprint", "rows")).select(
+        F.col("fingerprint").alias("_near")).distinct().checkpoint()
+    return (rows.join(broadcast_if_small(near, near.count()), rows["fingerprint"] == F.col("_near"), "left")
+            .withColumn("near_copy", F.col("_near").isNotNull()).drop("_near"))
+
+
 SCHEMA = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double, edge string, text string")
 

@@ -80,9 +80,10 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and how near it is to those of an edited copy and of the next
-    document."""
-    return fingerprints.compare_with_next(table(spark, folder, "documents")).withColumns(
+    """Fingerprint of every document, how near it is to those of an edited copy and of the next
+    document, and whether another document is a near copy."""
+    compared = fingerprints.compare_with_next(table(spark, folder, "documents"))
+    return fingerprints.with_near_copies(compared).withColumns(
         {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 

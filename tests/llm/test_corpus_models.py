@@ -148,6 +148,9 @@ def test_near_fingerprints_are_found(spark):
     rows = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(values)], "id bigint, fingerprint binary")
     found = {(r.a, r.b) for r in fingerprints.near_fingerprints(rows, 7).collect()}
     assert found == {(i, 30 + i) for i in range(30) if i % 12 <= 7}
+    again = rows.withColumnRenamed("id", "doc_id").union(rows.filter("id = 8"))
+    copies = {r.doc_id for r in fingerprints.with_near_copies(again, 7).collect() if r.near_copy}
+    assert copies == {8, *(i for pair in found for i in pair)}
 
 
 PAGE = """<!DOCTYPE html><html lang=en><head><title>Not this</title><style>p{{}}</style></head><body class="has-sidebar">
