@@ -83,7 +83,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     shared_dir(spark)
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    compared = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()).mapInArrow(
+    compared = texts.repartitionByRange(order[0]).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()).mapInArrow(
         _compare, SCHEMA + ", task int").checkpoint()
     edges = compared.filter("edge is not null").select("task", "edge", "doc_id", "text")
     tasks = [r.task for r in edges.filter("edge = 'last'").select("task").orderBy("task").collect()]  # one a partition
