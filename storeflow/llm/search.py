@@ -3,8 +3,9 @@
 Every vector gets one more component, so that all have the same length while their inner products
 with the queries stay. Then the nearest vector is the one with the highest product, and distances
 to common pivots bound distances: two vectors are at least as far apart as their distances to any
-pivot differ. Each query evaluates a block's vectors in the order of their bounds, and stops when
-the next bound exceeds its k-th best distance so far. Nothing that is left out could have entered.
+pivot differ. Each query evaluates a block's vectors in the order of their bounds, level by level,
+and stops where the bounds exceed its k-th best distance so far. Nothing that is left out could
+have entered.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ PIVOTS = 16
 #: Vectors and queries that one task compares, about.
 BLOCK = 1 << 14
 QUERIES = 1 << 12
-#: Vectors that a query evaluates between two looks at its bound.
-STEP = 256
+#: Each query first evaluates so many vectors with the lowest bounds, then up to the next number,
+#: then the rest, as far as its best scores so far still allow.
+LEVELS = (256, 2048)
 
 
 def quantised(vectors: Column, scale: int = 64) -> Column:
@@ -35,28 +37,33 @@ def quantised(vectors: Column, scale: int = 64) -> Column:
 def nearest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Query id, ids and products of the ``k`` highest integer inner products of every query, ties
     to the smaller id, leaving out the vector with the query's own id."""
-    squares = (vectors**2).sum(1)
-    longest = max(squares.max(), (pivots**2).sum(1).max())
-    extra, pivot_extra = np.sqrt(longest - squares), np.sqrt(longest - (pivots**2).sum(1))
-    to_pivot = np.sqrt(np.maximum(0, 2 * longest - 2 * (vectors @ pivots.T + np.outer(extra, pivot_extra)))).astype(np.float32)
-    lengths = (queries**2).sum(1)
+    squares, lengths, pivot_squares = ((v**2).sum(1) for v in (vectors, queries, pivots))
+    longest = max(squares.max(), pivot_squares.max())
+    extra = np.outer(np.sqrt(longest - pivot_squares), np.sqrt(longest - squares))
+    to_pivot = np.sqrt(np.maximum(0, 2 * longest - 2 * (pivots @ vectors.T + extra))).astype(np.float32)
     query_to_pivot = np.sqrt(np.maximum(0, lengths[:, None] + longest - 2 * queries @ pivots.T)).astype(np.float32)
-    # Distances are sums of squares up to this size in single precision.
+    # Room for rounding in single precision.
     slack = 1e-5 * (np.sqrt(longest) + np.sqrt(lengths.max(initial=0))) + 1e-6
+    # No partial sum of a product exceeds this; single precision is exact below 2^24.
+    if longest * lengths.max(initial=0) < 2**48:
+        vectors, queries = vectors.astype(np.float32), queries.astype(np.float32)
+    levels = [n for n in LEVELS if n < len(ids)]
     for query, own, length, distances in zip(queries, query_ids, lengths, query_to_pivot):
-        bound = np.abs(to_pivot - distances).max(1)
-        order = np.argsort(bound)
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for i in range(0, len(order), STEP):
+        bound = np.zeros(len(ids), np.float32)
+        for row, distance in zip(to_pivot, distances):
+            np.maximum(bound, np.abs(row - distance), out=bound)
+        best_ids, best, low = np.zeros(0, np.int64), np.zeros(0, np.int64), -1.0
+        for high in [*np.partition(bound, levels)[levels], np.inf]:
+            reach = np.sqrt(max(0.0, length + longest - 2.0 * best[-1])) + slack if len(best) == k else np.inf
+            some = np.flatnonzero((bound > low) & (bound <= min(high, reach)) & (ids != own))
+            found = (vectors @ query)[some] if 4 * len(some) > len(ids) else vectors[some] @ query
             if len(best) == k:
-                reach = np.sqrt(max(0.0, length + longest - 2.0 * best[-1]))
-                if bound[order[i]] > reach + slack:
-                    break
-            some = order[i:i + STEP]
-            some = some[ids[some] != own]
-            found_ids, found = np.r_[best_ids, ids[some]], np.r_[best, (vectors[some] @ query).astype(np.int64)]
+                some, found = some[found >= best[-1]], found[found >= best[-1]]
+            found_ids, found = np.r_[best_ids, ids[some]], np.r_[best, found.astype(np.int64)]
             top = np.lexsort((found_ids, -found))[:k]
-            best_ids, best = found_ids[top], found[top]
+            best_ids, best, low = found_ids[top], found[top], high
+            if reach < high:
+                break
         yield int(own), best_ids, best
 
 
