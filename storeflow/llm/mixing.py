@@ -160,19 +160,20 @@ def take(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text down to its word ranges; null ranges leave it whole."""
     for part in parts:
-        kept, texts = part["part"].to_pylist(), []
+        kept = part["part"].to_pylist()
         for first, text, offsets in words.text_runs(part["text"]):
             start, end, count = words.spans(text, offsets)
-            place = np.r_[0, np.cumsum(count)]
+            place, texts = np.r_[0, np.cumsum(count)], []
             for i, ranges in enumerate(kept[first:first + len(count)]):
                 if ranges is None:
                     texts.append(text[offsets[i]:offsets[i + 1]].tobytes().decode())
                     continue
-                pieces, at = [], place[i]
-                for low, high in ((r["low"], r["high"]) for r in ranges if r["high"] > r["low"]):
+                pieces: list[list[int]] = []
+                for low, high in ((place[i] + r["low"], place[i] + r["high"]) for r in ranges if r["high"] > r["low"]):
                     if pieces and pieces[-1][1] == low:
                         pieces[-1][1] = high
                     else:
                         pieces.append([low, high])
-                texts.append(" ".join(text[start[at + low]:end[at + high - 1]].tobytes().decode() for low, high in pieces))
-        yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+                texts.append(" ".join(text[start[low]:end[high - 1]].tobytes().decode() for low, high in pieces))
+            run = part.slice(first, len(texts))
+            yield run.set_column(run.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))

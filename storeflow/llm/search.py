@@ -53,7 +53,7 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
         for row, distance in zip(to_pivot, distances):
             np.maximum(bound, np.abs(row - distance), out=bound)
         best_ids, best, low = np.zeros(0, np.int64), np.zeros(0, np.int64), -1.0
-        for high in [*np.partition(bound, levels)[levels], np.inf]:
+        for high in [*(np.partition(bound, levels)[levels] if levels else ()), np.inf]:
             reach = np.sqrt(max(0.0, length + longest - 2.0 * best[-1])) + slack if len(best) == k else np.inf
             some = np.flatnonzero((bound > low) & (bound <= min(high, reach)) & (ids != own))
             found = (vectors @ query)[some] if 4 * len(some) > len(ids) else vectors[some] @ query

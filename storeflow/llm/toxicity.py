@@ -40,7 +40,6 @@ class Model(NamedTuple):
 class Sentences(NamedTuple):
     """Words of a run of documents: their features, and where sentences and documents begin."""
 
-    word: np.ndarray
     features: np.ndarray
     first_word: np.ndarray
     document: np.ndarray
@@ -59,7 +58,7 @@ def read_sentences(text: np.ndarray, offsets: np.ndarray) -> Sentences:
     sentence = ended[start] if len(start) else start
     new = np.flatnonzero(np.r_[True, (np.diff(sentence) != 0) | (np.diff(document) != 0)][:len(start)])
     last = np.r_[new[1:], len(start)][:len(new)] - 1
-    return Sentences(found[0], features, new, document[new], start[new], end[last])
+    return Sentences(features, new, document[new], start[new], end[last])
 
 
 def sentence_scores(model: Model, found: Sentences) -> np.ndarray:
@@ -78,37 +77,29 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 300, rate: float = 0.0
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-4, 1 - 1e-4))
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    seen, rows, tokens, sentences, owners, base = [], [], [], [], [], 0
+    known = _telling(texts, toxic)
+    buckets, column = np.flatnonzero(known), np.cumsum(known, dtype=np.int32) - 1
+    # Only sentences with a telling word are told apart; the others all score the bias.
+    owners, places, features, silent, base = [], [], [], np.zeros(len(toxic)), 0
     for first, text, offsets in words.text_runs(texts):
         found = read_sentences(text, offsets)
-        distinct, at = np.unique(found.word, return_index=True)
-        seen.append(distinct)
-        rows.append(found.features[at])
-        tokens.append(found.word)
-        sentences.append(found.first_word + base)
-        owners.append(found.document + first)
-        base += len(found.word)
+        telling = np.flatnonzero(known[found.features].any(1))
+        spoken, place = np.unique(np.searchsorted(found.first_word, telling, "right") - 1, return_inverse=True)
+        own = found.features[telling]
+        features.append(np.where(known[own], column[own], np.int32(len(buckets))))
+        places.append(place + base)
+        owners.append(found.document[spoken] + first)
+        silent += np.bincount(found.document + first, minlength=len(toxic)) - np.bincount(owners[-1], minlength=len(toxic))
+        base += len(spoken)
     if not base:
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    vocabulary, at = np.unique(np.concatenate(seen), return_index=True)
-    features = np.concatenate(rows)[at]
-    token = np.searchsorted(vocabulary, np.concatenate(tokens))
-    sentence, owner = np.concatenate(sentences), np.concatenate(owners)
-    length = np.diff(np.r_[sentence, len(token)])
-    known = _telling(features, token, np.repeat(owner, length), toxic)
-    # Only words with a telling feature move a sentence away from the bias.
-    buckets, column = np.flatnonzero(known), np.cumsum(known) - 1
-    telling = np.flatnonzero(known[features].any(1)[token])
-    place = np.repeat(np.arange(len(sentence)), length)[telling]
-    own = np.where(known[features], column[features], len(buckets))[token[telling]]
-    spoken, place = np.unique(place, return_inverse=True)
-    owner, silent = owner[spoken], np.bincount(owner, minlength=len(toxic)) - np.bincount(owner[spoken], minlength=len(toxic))
+    owner, place, own = np.concatenate(owners), np.concatenate(places), np.concatenate(features)
     parameters = np.zeros(len(buckets) + 2)
     parameters[-1] = -5.0
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, rounds + 1):
         bias = parameters[-1]
-        score = np.clip(bias + np.bincount(place, parameters[own].sum(1), len(spoken)), -30, 30)
+        score = np.clip(bias + np.bincount(place, parameters[own].sum(1), base), -30, 30)
         clean = np.bincount(owner, np.logaddexp(0, score), len(toxic)) + silent * np.logaddexp(0, bias)
         chance = np.clip(-np.expm1(-clean), 1e-9, 1 - 1e-9)
         pull = (1 - toxic) - toxic * (1 - chance) / chance
@@ -123,15 +114,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 300, rate: float = 0.0
     return Model(weights, float(parameters[-1]))
 
 
-def _telling(features: np.ndarray, token: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Which buckets toxic documents use more often than chance explains (likelihood ratio)."""
-    pairs = np.unique(document.astype(np.int64) * len(features) + token)
-    owner, token = np.divmod(pairs, len(features))
     used, used_in_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for column in features.T:
-        owners, buckets = np.divmod(np.unique(owner * BUCKETS + column[token]), BUCKETS)
+    for first, text, offsets in words.text_runs(texts):
+        found = read_sentences(text, offsets)
+        document = np.repeat(found.document, np.diff(np.r_[found.first_word, len(found.features)]))
+        owners, buckets = np.divmod(np.unique(document[:, None] * BUCKETS + found.features), BUCKETS)
         used += np.bincount(buckets, minlength=BUCKETS)
-        used_in_toxic += np.bincount(buckets, toxic[owners], BUCKETS)
+        used_in_toxic += np.bincount(buckets, toxic[first + owners], BUCKETS)
     share = toxic.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (used_in_toxic * np.log(used_in_toxic / (used * share))
