@@ -1,8 +1,9 @@
-"""Writing table batches to a warehouse folder (one Parquet table per store table).
+"""Loading batches into the tables of a warehouse folder.
 
-A batch is fitted to its table schema and computed once into a staging folder, whose Parquet
-footers give its row count; an empty batch never touches the table, not even when overwriting. ``overwrite``
-replaces the table, ``append`` adds rows with no de-duplication.
+A batch is fitted to its table's schema and written once, into a folder of its own (see
+:mod:`storeflow.sources.batches`); backfills, daily runs, catch-up and streams all load this way and
+so add to the same tables. ``overwrite`` replaces what was loaded before, ``append`` adds rows with no
+de-duplication, and an empty batch leaves the table as it was in either mode.
 """
 
 from __future__ import annotations
@@ -12,77 +13,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import tables
+from storeflow.sources import batches
 
 REPORT_SCHEMA = "table_name string, batch_rows bigint, table_rows bigint"
+MODES = ("overwrite", "append")
 
 
 def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def table_rows(spark: SparkSession, warehouse: str, table: str) -> int:
-    """Rows in a loaded table (0 when it does not exist yet). Parquet footers answer the count."""
-    path = table_path(warehouse, table)
-    if not table_exists(spark, path):
-        return 0
-    return spark.read.parquet(path).count()
+    """Rows in a loaded table, 0 before its first load."""
+    return sum(batch.rows for batch in batches.current(spark, table_path(warehouse, table)))
 
 
-def load(spark: SparkSession, batch: DataFrame, warehouse: str, table: str, mode: str) -> tuple[str, int, int]:
-    """Write one batch to one table; returns ``(table_name, batch_rows, table_rows)``.
+def load(spark: SparkSession, batch: DataFrame, warehouse: str, table: str, mode: str, load_id: str | None = None) -> tuple[str, int, int]:
+    """Load one batch into one table; returns ``(table_name, batch_rows, table_rows)``.
 
-    The batch is computed once, into a staging folder of this load (rows counted from its footers).
-    Only then is the table touched: an append moves the staged files into the table, an overwrite
-    replaces the table from the staged copy, and an empty batch leaves the table as it was. A
-    failure while computing the batch therefore never damages the table.
+    A load with the ``load_id`` of an earlier one changes nothing and reports that one's rows.
     """
-    if mode not in ("overwrite", "append"):
+    if mode not in MODES:
         raise ValueError(f"unknown load mode {mode!r}")
     conformed = tables.conform(batch, tables.SCHEMAS[table])
-    staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
-    conformed.write.parquet(staging)
-    # Parquet footers answer the count without reading the data again.
-    rows = spark.read.parquet(staging).count()
-    try:
-        if rows > 0 and mode == "append":
-            _move_files(spark, staging, table_path(warehouse, table))
-        elif rows > 0:
-            spark.read.parquet(staging).write.mode("overwrite").parquet(table_path(warehouse, table))
-    finally:
-        _remove_own_folder(spark, staging)
-    return table, rows, table_rows(spark, warehouse, table)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of a staged write into a table folder (a rename on the file system)."""
-    src, fs = _fs(spark, source)
-    dst, _ = _fs(spark, target)
-    fs.mkdirs(dst)
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            if not fs.rename(status.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, name)):
-                raise IOError(f"could not move {name} into {target}")
-
-
-def _remove_own_folder(spark: SparkSession, staging: str) -> None:
-    """Remove a staging folder this load created."""
-    path, fs = _fs(spark, staging)
-    if fs.exists(path):
-        fs.delete(path, True)
+    written = batches.write(conformed, table_path(warehouse, table), load_id or uuid.uuid4().hex, replace=mode == "overwrite")
+    return table, written.rows, table_rows(spark, warehouse, table)
 
 
 def report(spark: SparkSession, rows: list[tuple[str, int, int]]) -> DataFrame:
@@ -91,8 +46,4 @@ def report(spark: SparkSession, rows: list[tuple[str, int, int]]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    path = table_path(warehouse, table)
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], tables.struct_type(tables.SCHEMAS[table]))
-    return spark.read.parquet(path)
-
+    return batches.read(spark, table_path(warehouse, table), tables.struct_type(tables.SCHEMAS[table]))

@@ -3,6 +3,7 @@ feed reconciliation."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from storeflow.functions.columns import amount, entity_id, fulfillment, lenient_
 from storeflow.operators import attribution, orders
 from storeflow.plans import loads
 from storeflow.session import new_folder, prepare
-from storeflow.sources import landing, schemas
+from storeflow.sources import batches, landing, schemas
 from storeflow.sources.json import parse_object
 
 ORPHAN_SOURCES = ("order_export_lines", "refund_export_lines", "discount_export_lines")
@@ -103,9 +104,8 @@ def quarantine_bad_orders(spark: SparkSession, landed: str, warehouse: str | Non
     good = tagged.filter(F.col("reason").isNull()).select("fetched_at", "page_no", "item_no", "o")
     loads.load(spark, orders.rest_orders(good), wh, "orders", "append")
     bad = tagged.filter(F.col("reason").isNotNull()).select("fetched_at", "page_no", "item_no", "reason", "doc")
-    quarantine = f"{wh.rstrip('/')}/_quarantine/orders"
-    bad.write.mode("append").parquet(quarantine)
-    return spark.read.parquet(quarantine).select("fetched_at", "page_no", "item_no", "reason")
+    written = batches.write(bad, f"{wh.rstrip('/')}/_quarantine/orders", uuid.uuid4().hex)
+    return spark.read.schema(bad.schema).parquet(written.folder).select("fetched_at", "page_no", "item_no", "reason")
 
 
 def malformed_attribution_context(spark: SparkSession, landed: str) -> DataFrame:
@@ -134,7 +134,7 @@ def schema_drift_report(spark: SparkSession, landed: str) -> DataFrame:
         known = schemas.field_names(ddl)
         df = landing.read(spark, landed, table).filter(F.col(text) != "")
         keys = df.select(text, F.explode(F.json_object_keys(text)).alias("field")).filter(~F.col("field").isin(known))
-        keys = keys.select("field", F.expr(f"get_json_object({text}, concat('$.', field))").alias("value"))
+        keys = keys.select("field", F.expr(f"get_json_object({text}, concat('$[''', field, ''']'))").alias("value"))
         parts.append(keys.groupBy("field").agg(
             F.count(F.lit(1)).alias("rows"), F.min("value").alias("example")
         ).select(F.lit(table).alias("source"), "field", "rows", "example"))

@@ -1,61 +1,82 @@
 """Tables made of batches.
 
 Every batch is written once, straight into a folder of its own below the table's folder, and
-counts from the moment Spark marks that folder as complete:
+counts from the moment a marker with its kind and number of rows stands in that folder:
 
-    <table>/batch=<id>/<add or replace>-<time>-<random>/part-*.parquet
+    <table>/batch=<id>/<time>-<random>/part-*.parquet
+    <table>/batch=<id>/<time>-<random>/_add-<rows> or _replace-<rows>
 
 So a batch that was committed before is not written again, an attempt that broke off is never
-read, and all writers share one layout. A replacing batch hides the batches committed before it;
-their files stay until someone clears them away. One job at a time should replace a table.
+read, and all writers share one layout. A replacing batch with rows hides the batches committed
+before it; their files stay until someone clears them away. One job at a time should replace a
+table.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def committed(spark: SparkSession, table: str) -> dict[str, tuple[str, str]]:
-    """Kind and folder of every committed batch by its id, oldest first."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch=*/*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+class Batch(NamedTuple):
+    """A committed batch; ``at`` is when its writing began, in nanoseconds."""
+
+    at: int
+    name: str
+    replaces: bool
+    rows: int
+    folder: str
+
+
+def _path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed(spark: SparkSession, table: str) -> dict[str, Batch]:
+    """Every committed batch by its name, oldest first."""
     found = []
-    for status in fs.globStatus(pattern) or []:
-        folder = status.getPath().getParent()
-        kind, at, _ = folder.getName().split("-")
-        found.append((int(at), folder.getParent().getName().removeprefix("batch="), kind, folder.toString()))
-    batches: dict[str, tuple[str, str]] = {}
-    for _, batch_id, kind, folder in sorted(found):
-        batches.setdefault(batch_id, (kind, folder))
+    for kind in ("add", "replace"):
+        pattern, fs = _path(spark, f"{table.rstrip('/')}/batch=*/*/_{kind}-*")
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            found.append(Batch(int(folder.getName().split("-")[0]), folder.getParent().getName().removeprefix("batch="), kind == "replace",
+                               int(status.getPath().getName().rpartition("-")[2]), folder.toString()))
+    batches: dict[str, Batch] = {}
+    for batch in sorted(found):
+        batches.setdefault(batch.name, batch)
     return batches
 
 
-def current_folders(spark: SparkSession, table: str) -> list[str]:
-    """Folders of the batches that make up the table: the last replacing one and all after it."""
-    folders: list[str] = []
-    for kind, folder in committed(spark, table).values():
-        folders = [folder] if kind == "replace" else [*folders, folder]
-    return folders
+def current(spark: SparkSession, table: str) -> list[Batch]:
+    """The batches with rows that make up the table: the last replacing one and all after it."""
+    batches: list[Batch] = []
+    for batch in committed(spark, table).values():
+        if batch.rows:
+            batches = [batch] if batch.replaces else [*batches, batch]
+    return batches
 
 
-def write(batch: DataFrame, table: str, batch_id: str, replace: bool = False) -> str:
-    """Commit a batch unless its id is committed already; returns the folder that holds it."""
-    name = quote(batch_id, safe="")
-    known = committed(batch.sparkSession, table).get(name)
+def write(rows: DataFrame, table: str, batch_id: str, replace: bool = False) -> Batch:
+    """Commit a batch, unless its id is committed already."""
+    spark, name = rows.sparkSession, quote(batch_id, safe="")
+    known = committed(spark, table).get(name)
     if known:
-        return known[1]
-    kind = "replace" if replace else "add"
-    folder = f"{table.rstrip('/')}/batch={name}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex}"
-    batch.write.parquet(folder)
-    return folder
+        return known
+    at = time.time_ns()
+    folder = f"{table.rstrip('/')}/batch={name}/{at:020d}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    count = spark.read.schema(rows.schema).parquet(folder).count()  # from the files' footers
+    marker, fs = _path(spark, f"{folder}/_{'replace' if replace else 'add'}-{count}")
+    fs.create(marker, False).close()
+    return Batch(at, name, replace, count, folder)
 
 
 def read(spark: SparkSession, table: str, schema) -> DataFrame:
     """All rows of the table's current batches; no rows if it has none."""
-    folders = current_folders(spark, table)
+    folders = [batch.folder for batch in current(spark, table)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -1,29 +1,30 @@
 """Streaming loads of landed feeds.
 
-Each stream reads a landed table as files arrive and is restartable from its checkpoint. Sinks are
-exactly-once: the attribute stream uses the file sink's commit log; the multi-table order stream
-writes every micro-batch into its own ``batch_id=<n>`` folder of each table with overwrite, so a
-micro-batch replayed after a failure replaces what it wrote before instead of adding to it.
+Each stream reads a landed table as files arrive and is restartable from its checkpoint. Every
+micro-batch is one batch of its tables, named for the stream and its number: replayed after a
+failure, it finds what it has written and adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import amount, entity_id, lenient_instant
 from storeflow.functions.hints import broadcast_if_small
-from storeflow.operators import attribution, orders, tables
+from storeflow.operators import attribution, orders
 from storeflow.plans import loads
 from storeflow.session import new_folder, prepare
-from storeflow.sources import landing
+from storeflow.sources import batches, landing
 
 LATENESS = dt.timedelta(days=2)
 
 
-def stream_source(spark: SparkSession, landed: str, table: str, max_files: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, landed: str, table: str, max_files: int = 1000) -> DataFrame:
     """A file stream over one landed table (a folder of Parquet files, or a single file)."""
     prepare(spark)
     path = landing.landed_path(landed, table)
@@ -34,19 +35,11 @@ def stream_source(spark: SparkSession, landed: str, table: str, max_files: int =
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
-
-
-def read_stream_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if not loads.table_exists(spark, path):
-        return spark.createDataFrame([], tables.struct_type(ddl))
-    return spark.read.parquet(path).drop("batch_id")
+def _run(source: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Write everything landed since the checkpoint, giving each micro-batch a lasting name."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    query = source.writeStream.foreachBatch(lambda batch, number: write(batch, f"stream {stream} {number}"))
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def order_pages_stream_load(spark: SparkSession, landed: str, warehouse: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -56,108 +49,83 @@ def order_pages_stream_load(spark: SparkSession, landed: str, warehouse: str | N
     """
     prepare(spark)
     wh = warehouse or new_folder(spark, "warehouse")
-    ck = checkpoint or new_folder(spark, "stream-orders")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, name: str) -> None:
         # The micro-batch is parsed once for its four tables.
         docs = orders.parse_order_pages(batch).persist()
         try:
             for table, rows in orders.order_tables_from_docs(docs).items():
-                rows.write.mode("overwrite").parquet(_batch_folder(loads.table_path(wh, table), batch_id))
+                loads.load(batch.sparkSession, rows, wh, table, "append", name)
         finally:
             docs.unpersist()
 
-    _run(stream_source(spark, landed, "order_pages").writeStream.foreachBatch(write_batch), ck)
-    return read_stream_table(spark, loads.table_path(wh, "orders"), tables.ORDERS)
+    _run(stream_source(spark, landed, "order_pages"), checkpoint or new_folder(spark, "stream-orders"), write)
+    return loads.read_table(spark, wh, "orders")
 
 
 def attribution_stream_load(spark: SparkSession, landed: str, warehouse: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Append an attribution row for every order root line of attribute exports as they land."""
     prepare(spark)
     wh = warehouse or new_folder(spark, "warehouse")
-    ck = checkpoint or new_folder(spark, "stream-attributes")
-    out = loads.table_path(wh, "order_attributes")
-    rows = tables.conform(attribution.order_attributes(stream_source(spark, landed, "attribute_export_lines")), tables.ORDER_ATTRIBUTES)
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), ck)
-    return read_stream_table(spark, out, tables.ORDER_ATTRIBUTES)
+
+    def write(batch: DataFrame, name: str) -> None:
+        loads.load(batch.sparkSession, attribution.order_attributes(batch), wh, "order_attributes", "append", name)
+
+    _run(stream_source(spark, landed, "attribute_export_lines"), checkpoint or new_folder(spark, "stream-attributes"), write)
+    return loads.read_table(spark, wh, "order_attributes")
+
+
+SEEN = "fetched_at timestamp, page_no bigint, item_no int, order_id string, created_at timestamp, total_price double"
 
 
 def hourly_sales_stream(spark: SparkSession, landed: str, checkpoint: str | None = None) -> DataFrame:
     """Hourly order count and sales by UTC creation hour, counting each order once with its first
     document, and dropping (and counting) documents that arrive late.
 
-    A document is late when its ``created_at`` is more than two days before the greatest
-    ``created_at`` of documents fetched earlier. State lives in the checkpoint folder as small
-    per-batch tables: the greatest ``created_at`` per fetch (``marks``), the first document of
-    every counted order (``seen``) and the late documents (``late``). A replayed micro-batch reads
-    only state of earlier batches and overwrites its own, so restarts neither lose nor repeat rows.
+    The stream keeps a few columns of every document in its checkpoint folder. Which documents are
+    late, and which is an order's first, is settled by their fetch times when the result is read, so
+    it doesn't depend on how the landing was split into files or micro-batches.
     """
     prepare(spark)
     ck = checkpoint or new_folder(spark, "stream-hourly")
-    state = f"{ck.rstrip('/')}/state"
-
-    def earlier(name: str, ddl: str, batch_id: int) -> DataFrame:
-        path = f"{state}/{name}"
-        if not loads.table_exists(spark, path):
-            return spark.createDataFrame([], ddl)
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, name: str) -> None:
         o = F.col("o")
-        docs = orders.parse_order_pages(batch).select(
-            "fetched_at", "page_no", "item_no",
-            entity_id(o["id"]).alias("order_id"),
-            lenient_instant(o["created_at"]).alias("created_at"),
-            amount(o["total_price"]).alias("total_price"),
-        ).persist()
-        marks_now = docs.groupBy("fetched_at").agg(F.max("created_at").alias("max_created"))
-        marks_before = earlier("marks", "fetched_at timestamp, max_created timestamp", batch_id)
-        # One row per fetch run: calendar-bounded, so it is gathered to compute run thresholds.
-        per_fetch: dict = {}
-        for r in marks_before.unionByName(marks_now).collect():
-            top = per_fetch.get(r["fetched_at"])
-            per_fetch[r["fetched_at"]] = r["max_created"] if top is None else max(top, r["max_created"] or top)
-        thresholds, running = [], None
-        for fetched, top in sorted(per_fetch.items()):
-            thresholds.append((fetched, running - LATENESS if running is not None else None))
-            if top is not None:
-                running = top if running is None else max(running, top)
-        limits = spark.createDataFrame(thresholds, "fetched_at timestamp, threshold timestamp")
-        tagged = docs.join(broadcast_if_small(limits, len(thresholds)), "fetched_at", "left").withColumn(
-            "late", F.coalesce(F.col("created_at") < F.col("threshold"), F.lit(False))
-        )
-        first = (
-            tagged.filter(~F.col("late") & F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.min(F.struct("fetched_at", "page_no", "item_no", "created_at", "total_price")).alias("d"))
-            .select("order_id", "d.fetched_at", "d.created_at", "d.total_price")
-        )
-        seen_before = earlier("seen", "order_id string, fetched_at timestamp, created_at timestamp, total_price double", batch_id)
-        new_orders = first.join(seen_before.select("order_id"), "order_id", "left_anti")
-        new_orders.write.mode("overwrite").parquet(f"{state}/seen/batch_id={batch_id}")
-        tagged.filter("late").select("fetched_at", "page_no", "item_no", "order_id", "created_at", "threshold").write.mode(
-            "overwrite"
-        ).parquet(f"{state}/late/batch_id={batch_id}")
-        marks_now.write.mode("overwrite").parquet(f"{state}/marks/batch_id={batch_id}")
-        docs.unpersist()
-
-    _run(stream_source(spark, landed, "order_pages").writeStream.foreachBatch(write_batch), ck)
-    seen = read_stream_table_any(spark, f"{state}/seen", "order_id string, fetched_at timestamp, created_at timestamp, total_price double")
-    hourly = seen.groupBy(F.window("created_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_price").cast("decimal(38,6)")).cast("double").alias("sales")
+        docs = orders.parse_order_pages(batch, ["id", "created_at", "total_price"]).select(
+            "fetched_at", "page_no", "item_no", entity_id(o["id"]).alias("order_id"),
+            lenient_instant(o["created_at"]).alias("created_at"), amount(o["total_price"]).alias("total_price"))
+        batches.write(docs, _documents(ck), name)
+
+    _run(stream_source(spark, landed, "order_pages"), ck, write)
+    first = (
+        _with_limits(spark, ck).filter("not late and order_id is not null").groupBy("order_id")
+        .agg(F.min(F.struct("fetched_at", "page_no", "item_no", "created_at", "total_price")).alias("d"))
+    )
+    hourly = first.filter("d.created_at is not null").groupBy(F.window("d.created_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("d.total_price").cast("decimal(38,6)")).cast("double").alias("sales")
     )
     return hourly.select(F.col("w.start").alias("window_start"), "orders", "sales")
 
 
-def late_documents(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Documents the hourly sales stream dropped as late."""
-    return read_stream_table_any(
-        spark, f"{checkpoint.rstrip('/')}/state/late",
-        "fetched_at timestamp, page_no bigint, item_no int, order_id string, created_at timestamp, threshold timestamp",
-    )
+def _documents(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/documents"
 
 
-def read_stream_table_any(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if not loads.table_exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path).drop("batch_id")
+def _with_limits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The stream's documents with ``threshold``, two days before the greatest ``created_at`` of
+    earlier fetches, and whether they are ``late``."""
+    docs = batches.read(spark, _documents(checkpoint), SEEN)
+    # One row per fetch run, so bounded by the calendar.
+    tops = docs.groupBy("fetched_at").agg(F.max("created_at").alias("top")).orderBy("fetched_at").collect()
+    limits, greatest = [], None
+    for fetched, top in tops:
+        limits.append((fetched, greatest - LATENESS if greatest else None))
+        greatest = max(filter(None, (greatest, top)), default=None)
+    known = spark.createDataFrame(limits, "fetched_at timestamp, threshold timestamp")
+    return docs.join(broadcast_if_small(known, len(limits)), "fetched_at", "left").withColumn(
+        "late", F.coalesce(F.col("created_at") < F.col("threshold"), F.lit(False)))
+
+
+def late_documents(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Documents the hourly sales stream dropped as late."""
+    return _with_limits(spark, checkpoint).filter("late").drop("late", "total_price")

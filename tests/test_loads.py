@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import land
@@ -23,7 +24,7 @@ def test_empty_overwrite_leaves_table_untouched(spark, scratch):
     assert loads.load(spark, batch.limit(0), wh, "orders", "overwrite") == ("orders", 0, 1)
     assert loads.load(spark, batch, wh, "orders", "append") == ("orders", 1, 2)
     assert loads.load(spark, batch.limit(0), wh, "refunds", "append") == ("refunds", 0, 0)
-    assert not loads.table_exists(spark, f"{wh}/refunds")
+    assert loads.read_table(spark, wh, "refunds").count() == 0
 
 
 def test_conform_drops_extra_and_fills_missing(spark):
@@ -102,7 +103,7 @@ def test_refresh_loads_selected_tables_only(spark, data_root, scratch):
     wh = f"{scratch}/wh"
     report = _rows(jobs.refresh(spark, landed, wh, mode="incremental", tables_to_load=["transactions", "discount_catalog"]))
     assert set(report) == {"transactions", "discount_catalog"}
-    assert not loads.table_exists(spark, f"{wh}/orders")
+    assert loads.table_rows(spark, wh, "orders") == 0
     full = _rows(jobs.refresh(spark, landed, wh, mode="backfill", tables_to_load=["transactions"]))
     assert full["transactions"][0] == full["transactions"][1]
 
@@ -131,3 +132,61 @@ def test_hourly_stream_restart_gives_same_result(spark, data_root, scratch):
     assert first == second and first
     late = streams.late_documents(spark, ck).count()
     assert late >= 0
+
+
+def test_all_loads_add_to_the_same_tables(spark, data_root, scratch):
+    landed, wh = f"{data_root}/sf0.001", f"{scratch}/wh"
+    loaded = {t: rows for t, (rows, _) in _rows(jobs.backfill(spark, landed, wh)).items()}
+    runs = sorted(r[0] for r in spark.read.parquet(f"{landed}/order_pages.parquet").select("fetched_at").distinct().collect())
+    for _ in range(2):  # the second time adds nothing
+        ledger = jobs.incremental_catch_up(spark, landed, f"{scratch}/ck", end=runs[7], warehouse=wh, runs_per_step=3).collect()
+        streams.order_pages_stream_load(spark, landed, wh, f"{scratch}/stream-orders")
+        streams.attribution_stream_load(spark, landed, wh, f"{scratch}/stream-attributes")
+    for r in ledger:
+        loaded[r.table_name] += r.batch_rows
+    loaded["order_attributes"] += _rows(jobs.order_attributes_refresh(spark, landed, wh))["order_attributes"][0]
+    loaded["order_attributes"] += tables.order_attributes_table(spark, landed).count()
+    for table, build in (("orders", tables.orders_from_rest), ("line_items", tables.line_items_from_rest),
+                         ("discounts", tables.discounts_from_rest), ("refunds", tables.refunds_from_rest)):
+        loaded[table] += build(spark, landed).count()
+    loaded["discount_catalog"] = [r.batch_rows for r in ledger if r.table_name == "discount_catalog"][-1]
+    assert {t: loads.read_table(spark, wh, t).count() for t in jobs.TABLE_ORDER} == loaded
+
+
+def test_catch_up_equals_single_runs(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    runs = sorted(r[0] for r in spark.read.parquet(f"{landed}/order_pages.parquet").select("fetched_at").distinct().collect())[:3]
+    single = {(r, t): n for r in runs for t, (n, _) in _rows(jobs.incremental_refresh(spark, landed, f"{scratch}/single", as_of=r)).items()}
+    for step in (1, 184):
+        ledger = jobs.incremental_catch_up(spark, landed, f"{scratch}/{step}", end=runs[-1], runs_per_step=step)
+        assert {(r.run_at, r.table_name): r.batch_rows for r in ledger.collect()} == single
+        for t in jobs.TABLE_ORDER:
+            a, b = (loads.read_table(spark, w, t) for w in (f"{scratch}/single", f"{scratch}/{step}/warehouse"))
+            assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0, t
+
+
+def test_load_modes_are_chosen_per_table(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    report = jobs.repeatable_backfill(spark, landed, f"{scratch}/wh").collect()
+    assert len(report) == 10 and all(r.mode == "overwrite" and r.batch_rows == r.table_rows for r in report)
+    for modes in ({"orders": "upsert"}, {"nothing": "append"}):
+        with pytest.raises(ValueError):
+            jobs.backfill(spark, landed, f"{scratch}/none", modes)
+    assert loads.table_rows(spark, f"{scratch}/none", "orders") == 0
+
+
+def test_full_history_reports_what_the_tables_hold(spark, data_root, scratch):
+    landed = f"{data_root}/sf0.001"
+    runs = sorted(r[0] for r in spark.read.parquet(f"{landed}/order_pages.parquet").select("fetched_at").distinct().collect())
+    part = jobs.full_history_load(spark, landed, end=runs[1], checkpoint=f"{scratch}/a", runs_per_step=2).collect()
+    rest = jobs.full_history_load(spark, landed, end=runs[5], checkpoint=f"{scratch}/a", runs_per_step=2).collect()
+    whole = jobs.full_history_load(spark, landed, end=runs[5], checkpoint=f"{scratch}/b").collect()
+    assert sorted(rest) == sorted(whole) != sorted(part)
+    assert all(r.loaded_rows == r.table_rows for r in rest if r.table_name != "discount_catalog")
+
+
+def test_hourly_sales_do_not_depend_on_the_files(spark, data_root, scratch):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/order_pages.parquet")
+    pages.repartition(7, "item_no").sortWithinPartitions(F.desc("fetched_at")).write.parquet(f"{scratch}/landed/order_pages.parquet")
+    a, b = (sorted(map(tuple, streams.hourly_sales_stream(spark, d).collect())) for d in (f"{data_root}/sf0.001", f"{scratch}/landed"))
+    assert a == b
