@@ -37,15 +37,17 @@ def instant(c: Column | str) -> Column:
     The failure is raised explicitly so it holds whatever the session's ANSI setting is.
     """
     text = _col(c)
-    parsed = text.try_cast("timestamp")
+    parsed = lenient_instant(text)
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit("unparseable timestamp: "), text)).cast("timestamp"))
     )
 
 
 def lenient_instant(c: Column | str) -> Column:
-    """ISO-8601 text -> UTC instant; unparseable -> null (for reports over dirty input)."""
-    return _col(c).try_cast("timestamp")
+    """ISO-8601 text -> UTC instant; unparseable -> null (for reports over dirty input). A time
+    without a full date is unparseable: a cast alone would take it for today."""
+    text = _col(c)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
 
 
 def json_list(c: Column | str) -> Column:

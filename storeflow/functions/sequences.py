@@ -74,3 +74,28 @@ def global_rank(df: DataFrame, value: str, name: str) -> DataFrame:
         value, (F.col("_offset") + F.col("_run") + 1).cast("bigint").alias(name)
     )
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, bucket: str, shares: dict[str, float]) -> DataFrame:
+    """Exact percentiles of ``value`` per ``key``, interpolated between the two nearest ranks, in a
+    column for every name in ``shares``.
+
+    ``bucket`` is a column that rises with the value. Counts per bucket tell where each bucket's ranks
+    begin, so values are only ordered within a bucket and no task holds all values of a key. Null
+    values don't count.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(key, bucket, value).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.groupBy(key, bucket).agg(F.sum("_n").alias("_size"))
+    across = Window.partitionBy(key)
+    sizes = sizes.select(
+        F.col(key).alias("_key"), F.col(bucket).alias("_bucket"), F.sum("_size").over(across).alias("_all"),
+        (F.sum("_size").over(across.orderBy(bucket)) - F.col("_size")).alias("_before"))
+    placed = counts.join(sizes, F.col(key).eqNullSafe(F.col("_key")) & (F.col(bucket) == F.col("_bucket"))).withColumn(
+        "_end", F.col("_before") + F.sum("_n").over(Window.partitionBy(key, bucket).orderBy(value)))
+    found = []
+    for name, share in shares.items():
+        place = (F.col("_all") - 1) * F.lit(share)
+        low, high = (F.min(F.when(F.col("_end") > rank(place), F.col(value))) for rank in (F.floor, F.ceil))
+        part = F.first(place - F.floor(place))
+        found.append((low * (1 - part) + high * part).alias(name))
+    return placed.groupBy(key).agg(*found)

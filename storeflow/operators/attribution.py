@@ -73,7 +73,7 @@ def attribute_map(attrs: Column) -> Column:
 
 def context_usable(raw: Column, ctx: Column) -> Column:
     """The context attribute is present, not empty and a JSON object."""
-    return raw.isNotNull() & (raw != "") & ctx.isNotNull() & ctx["_corrupt_record"].isNull()
+    return raw.isNotNull() & (raw != "") & ctx.isNotNull()
 
 
 def attribution_rows(records: DataFrame, mapping: list[tuple[str, str, str | None]] = ATTRIBUTION_FIELDS) -> DataFrame:
@@ -120,7 +120,7 @@ def context_problems(lines: DataFrame) -> DataFrame:
         F.try_element_at(attribute_map(r.customAttributes), F.lit(CONTEXT_KEY)).alias("ctx_text"),
     )
     parsed = parse_object(F.col("ctx_text"), schemas.ATTRIBUTION_CONTEXT)
-    bad = F.col("ctx_text").isNotNull() & (F.col("ctx_text") != "") & (parsed.isNull() | parsed["_corrupt_record"].isNotNull())
+    bad = F.col("ctx_text").isNotNull() & (F.col("ctx_text") != "") & parsed.isNull()
     kind = F.when(F.try_parse_json("ctx_text").isNull(), F.lit("truncated")).otherwise(F.lit("not_object"))
     return roots.filter(bad).withColumn("kind", kind)
 

@@ -3,9 +3,9 @@
 Orders arrive twice over: once in the bulk export and again, possibly changed, in every daily fetch
 whose window holds their last update. The current version of an order is the candidate with the
 greatest ``updated_at``; ties go to the later landing, and what still ties are identical copies.
-Choosing it is one hash aggregation keyed by ``order_id`` over (ordering key, payload) structs, so it
-needs a single shuffle and no sort; the children of the chosen version are then matched on
-``order_id``, which reuses that partitioning.
+Choosing it is one aggregation keyed by ``order_id`` over (ordering key, payload) structs, with a
+single shuffle; the children of the chosen version are then matched on ``order_id``, which reuses that
+partitioning.
 """
 
 from __future__ import annotations
@@ -25,16 +25,20 @@ LAYER_SETTING = "storeflow.currentLayer"
 
 def layer_for(spark: SparkSession, landed: str) -> str | None:
     """The materialised current layer to read instead of re-parsing ``landed``, if the session
-    names one that was built from this landing folder."""
+    names one that was built from this landing folder.
+
+    A layer that is older than the latest landing is refused, as it would give old results.
+    """
     path = spark.conf.get(LAYER_SETTING, None)
     if not path:
         return None
     source = f"{path.rstrip('/')}/_source"
-    try:
-        built_from = spark.read.parquet(source).first()["landed"]
-    except Exception:
+    built_from = spark.read.parquet(source).first()
+    if built_from.landed.rstrip("/") != landed.rstrip("/"):
         return None
-    return path.rstrip("/") if built_from.rstrip("/") == landed.rstrip("/") else None
+    if built_from.landed_until != landing.latest_times(spark, landed):
+        raise ValueError(f"data has landed in {landed} since the current layer {path} was built")
+    return path.rstrip("/")
 
 
 def _latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:

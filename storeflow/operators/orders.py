@@ -460,11 +460,6 @@ def rest_refunds(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_tables_from_pages(pages: DataFrame) -> dict[str, DataFrame]:
-    """The four order tables from order page rows, conformed to their schemas."""
-    return order_tables_from_docs(parse_order_pages(pages))
-
-
 def order_tables_from_docs(docs: DataFrame) -> dict[str, DataFrame]:
     """The four order tables from parsed order documents, conformed to their schemas."""
     return {
@@ -473,13 +468,3 @@ def order_tables_from_docs(docs: DataFrame) -> dict[str, DataFrame]:
         "discounts": tables.conform(rest_discounts(docs), tables.DISCOUNTS),
         "refunds": tables.conform(rest_refunds(docs), tables.REFUNDS),
     }
-
-
-def order_tables_from_export(lines: DataFrame) -> dict[str, DataFrame]:
-    """The three order tables from order export lines, conformed to their schemas."""
-    recs = parse_order_export(lines)
-    return {
-        "orders": tables.conform(bulk_orders(recs), tables.ORDERS),
-        "line_items": tables.conform(bulk_line_items(recs), tables.LINE_ITEMS),
-        "discounts": tables.conform(bulk_discounts(recs), tables.DISCOUNTS),
-    }

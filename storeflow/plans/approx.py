@@ -10,28 +10,19 @@ from storeflow.operators import attribution, current
 from storeflow.session import prepare, shared_dir
 from storeflow.sources import landing
 
-# HyperLogLog++ relative standard deviation: 1%, so 5 standard deviations fit in a 5% error.
-VISITOR_RSD = 0.01
-# Below this estimate a day's visitors are counted exactly.
-EXACT_BELOW = 200
+# Theta sketches of 2^14 entries: exact up to that many visitors, then 0.8% standard error, so 5% is
+# six standard deviations.
+VISITOR_SKETCH = 14
 # Quantile sketch accuracy: rank error 1/accuracy of the group size, well inside 1%.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_visitors(spark: SparkSession, landed: str) -> DataFrame:
-    """Distinct visitors per UTC day of order creation, estimated with HyperLogLog++ (at most 5%
-    relative error); days with few visitors are counted exactly."""
+    """Distinct visitors per UTC day of order creation, from one theta sketch a day."""
     prepare(spark)
-    rows = attribution.order_attributes(landing.read(spark, landed, "attribute_export_lines")).select(
-        F.to_date("created_at").alias("day"), "vid"
-    )
-    estimate = rows.groupBy("day").agg(F.approx_count_distinct("vid", VISITOR_RSD).alias("visitors"))
-    small = estimate.filter(F.col("visitors") < EXACT_BELOW).select("day")
-    # Days are bounded by the calendar, so the list of small days is safe to broadcast.
-    exact = rows.join(F.broadcast(small), "day").groupBy("day").agg(F.countDistinct("vid").alias("exact"))
-    return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce("exact", "visitors").cast("bigint").alias("visitors")
-    )
+    rows = attribution.order_attributes(landing.read(spark, landed, "attribute_export_lines"))
+    visitors = F.theta_sketch_estimate(F.theta_sketch_agg("vid", VISITOR_SKETCH))
+    return rows.groupBy(F.to_date("created_at").alias("day")).agg(F.coalesce(visitors, F.lit(0)).cast("bigint").alias("visitors"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, landed: str) -> DataFrame:

@@ -11,11 +11,6 @@ from storeflow.plans import loads
 from storeflow.session import prepare
 from storeflow.sources import landing
 
-LATEST_ORDER_COLUMNS = [
-    "order_id", "order_name", "created_at", "updated_at", "cancelled_at", "financial_status",
-    "fulfillment_status", "customer_id", "total_price", "total_discounts", "source",
-]
-
 
 def latest_orders(spark: SparkSession, landed: str) -> DataFrame:
     """Current version of every order across the bulk export and all fetched documents, with

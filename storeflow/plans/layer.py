@@ -8,13 +8,12 @@ reads them instead of the landing (only when the layer was built from the same l
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.operators import current
 from storeflow.session import new_folder, prepare
+from storeflow.sources import landing
 
 LAYER_TABLES = (
     "current_orders", "current_lines", "current_discounts", "refund_lines",
@@ -31,6 +30,7 @@ def build_current_layer(spark: SparkSession, landed: str, out: str | None = None
     previous = spark.conf.get(current.LAYER_SETTING, None)
     if previous:
         spark.conf.unset(current.LAYER_SETTING)
+    until = landing.latest_times(spark, landed)
     try:
         current.current_orders(spark, landed).write.mode("errorifexists").parquet(f"{out}/current_orders")
         # The written table cuts the lineage: children are matched against it, not recomputed.
@@ -48,7 +48,7 @@ def build_current_layer(spark: SparkSession, landed: str, out: str | None = None
         current.latest_variants(spark, landed).write.mode("errorifexists").parquet(f"{out}/latest_variants")
         current.latest_attributes(spark, landed).write.mode("errorifexists").parquet(f"{out}/latest_attributes")
         # Written last: a layer without its source marker is incomplete and never used.
-        spark.createDataFrame([(landed, dt.datetime.now(dt.timezone.utc))], "landed string, built_at timestamp").write.mode(
+        spark.createDataFrame([(landed, until)], "landed string, landed_until string").write.mode(
             "errorifexists"
         ).parquet(f"{out}/_source")
     finally:

@@ -36,7 +36,7 @@ def orphan_child_lines(spark: SparkSession, landed: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-TIME_PROBE = "created_at string, createdAt string, updated_at string, updatedAt string, _corrupt_record string"
+TIME_PROBE = "created_at string, createdAt string, updated_at string, updatedAt string"
 
 
 def landing_quality_report(spark: SparkSession, landed: str) -> DataFrame:
@@ -48,7 +48,7 @@ def landing_quality_report(spark: SparkSession, landed: str) -> DataFrame:
         text = "line" if table in landing.EXPORT_TABLES else "doc"
         batch = F.col("export_id").cast("string") if table in landing.EXPORT_TABLES else F.col("fetched_at").cast("string")
         probe = parse_object(F.col(text), TIME_PROBE)
-        is_obj = (F.col(text) != "") & probe.isNotNull() & probe["_corrupt_record"].isNull()
+        is_obj = (F.col(text) != "") & probe.isNotNull()
         bad_time = reduce(
             lambda a, b: a | b,
             [probe[f].isNotNull() & lenient_instant(probe[f]).isNull() for f in ("created_at", "createdAt", "updated_at", "updatedAt")],
@@ -86,10 +86,10 @@ def quarantine_bad_orders(spark: SparkSession, landed: str, warehouse: str | Non
     prepare(spark)
     wh = warehouse or new_folder(spark, "warehouse")
     pages = landing.read(spark, landed, "order_pages")
-    probe = parse_object(F.col("doc"), schemas.REST_ORDER + ", _corrupt_record string")
+    probe = parse_object(F.col("doc"), schemas.REST_ORDER)
     checked = pages.select("fetched_at", "page_no", "item_no", "doc", probe.alias("o"))
     o = F.col("o")
-    not_object = o.isNull() | o["_corrupt_record"].isNotNull()
+    not_object = o.isNull()
     missing_id = o["id"].isNull()
     bad_ts = reduce(lambda a, b: a | b, [o[f].isNotNull() & lenient_instant(o[f]).isNull() for f in ORDER_TIME_FIELDS])
     money_fields = [o[f] for f in ORDER_MONEY_FIELDS] + [o["total_shipping_price_set"]["shop_money"]["amount"]]

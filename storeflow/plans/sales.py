@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import code_key, exact_sum, hours_between, utc_month
+from storeflow.functions.sequences import exact_percentiles
 from storeflow.operators import catalog, current
-from storeflow.session import prepare
+from storeflow.session import prepare, shared_dir
 from storeflow.sources import landing
 
 TOLERANCE = 0.01
@@ -97,7 +98,7 @@ def refund_rate_by_variant(spark: SparkSession, landed: str) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.sum("refunded_units").cast("bigint").alias("units_refunded"),
     )
-    return agg.withColumn("refund_rate", F.col("units_refunded") / F.col("units_sold"))
+    return agg.withColumn("refund_rate", F.try_divide("units_refunded", "units_sold"))
 
 
 def _code_applications(spark: SparkSession, landed: str, cols: list[str]) -> DataFrame:
@@ -220,9 +221,9 @@ def gateway_failure_rates(spark: SparkSession, landed: str) -> DataFrame:
         .groupBy("gateway", "month", "error_code").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("gateway", "month").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("error_code"))).alias("top"))
     )
-    joined = rates.join(errors, ["gateway", "month"], "left")
-    return joined.select(
-        "gateway", "month", "attempts", "failures",
+    same = rates["gateway"].eqNullSafe(errors["gateway"]) & rates["month"].eqNullSafe(errors["month"])
+    return rates.join(errors, same, "left").select(
+        rates["gateway"], rates["month"], "attempts", "failures",
         (F.col("failures") / F.col("attempts")).alias("failure_rate"),
         F.col("top.error_code").alias("top_error"),
     )
@@ -297,43 +298,32 @@ def tax_by_province_month(spark: SparkSession, landed: str) -> DataFrame:
 
 def fulfillment_latency(spark: SparkSession, landed: str) -> DataFrame:
     """Hours from creation to close per UTC month, with exact interpolated percentiles."""
-    cur = _current(spark, landed, ["created_at", "closed_at"]).filter(F.col("closed_at").isNotNull())
-    hours = hours_between("closed_at", "created_at")
-    return cur.groupBy(utc_month("created_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile(hours, F.lit(0.5)).alias("p50"),
-        F.percentile(hours, F.lit(0.9)).alias("p90"),
-        F.percentile(hours, F.lit(0.99)).alias("p99"),
-        F.max(hours).alias("max_hours"),
-    )
+    cur = _current(spark, landed, ["created_at", "closed_at"]).filter(F.col("closed_at").isNotNull()).select(
+        utc_month("created_at").alias("month"), hours_between("closed_at", "created_at").alias("hours")
+    ).withColumn("whole_hours", F.floor("hours"))
+    totals = cur.groupBy("month").agg(F.count(F.lit(1)).alias("orders"), F.max("hours").alias("max_hours"))
+    shares = exact_percentiles(cur, "month", "hours", "whole_hours", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    same = totals["month"].eqNullSafe(shares["month"])
+    return totals.join(shares, same, "left").select(totals["month"], "orders", "p50", "p90", "p99", "max_hours")
 
 
 def product_pair_affinity(spark: SparkSession, landed: str, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` current orders, with support and lift.
 
-    Frequent pairs are mined with Spark's parallel FP-growth over each order's set of distinct
-    products, so no per-order pair list is materialised and rare products are pruned first.
+    Products in fewer orders are left out first. Then every order adds one to each pair of its
+    products, summed before the shuffle.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    cur = _current(spark, landed, [])
-    lines = current.current_lines(spark, landed, cur).filter(F.col("product_id").isNotNull())
-    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-    n_orders = baskets.count()
-    schema = "product_a string, product_b string, pair_orders bigint, support double, lift double"
-    if n_orders == 0:
-        return spark.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n_orders, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.filter(F.col("freq") >= min_orders)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("pair_orders")
-    )
-    total = F.lit(float(n_orders))
-    sa = singles.select(F.col("product_id").alias("product_a"), F.col("n").alias("na"))
-    sb = singles.select(F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
+    shared_dir(spark)
+    lines = current.current_lines(spark, landed, _current(spark, landed, [])).filter(F.col("product_id").isNotNull())
+    bought = lines.select("order_id", "product_id").distinct().checkpoint()
+    total = F.lit(float(bought.select("order_id").distinct().count()))
+    known = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
+    baskets = bought.join(known, "product_id").groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    pairs = baskets.select(F.explode("items").alias("product_a"), "items").select(
+        "product_a", F.explode(F.filter("items", lambda b: b > F.col("product_a"))).alias("product_b")
+    ).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders")).filter(F.col("pair_orders") >= min_orders)
     support = F.col("pair_orders") / total
-    return pairs.join(sa, "product_a").join(sb, "product_b").select(
-        "product_a", "product_b", F.col("pair_orders").cast("bigint").alias("pair_orders"), support.alias("support"),
+    return pairs.join(known.toDF("product_a", "na"), "product_a").join(known.toDF("product_b", "nb"), "product_b").select(
+        "product_a", "product_b", "pair_orders", support.alias("support"),
         (support / ((F.col("na") / total) * (F.col("nb") / total))).alias("lift"),
     )

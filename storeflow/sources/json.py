@@ -9,10 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FAILFAST = {"mode": "FAILFAST"}
 
 
+def whole_object(text: Column, ddl: str | StructType, options: dict[str, str]) -> Column:
+    """A text that is one JSON object and nothing else -> struct; otherwise null, or a failure if
+    ``options`` ask for it. An empty text is null in any case, as filters may run later.
+
+    Spark stops reading at the end of the first object. So the text is read as a field of another
+    object, whose last field is only found if nothing follows the text.
+    """
+    fields = StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl
+    frame = StructType().add("value", fields).add("end", "integer")
+    framed = F.from_json(F.concat(F.lit('{"value":'), F.nullif(text, F.lit("")), F.lit(',"end":1}')), frame, options)
+    # In a lambda the parsed object is a variable, so that it isn't parsed for each use.
+    return F.transform(F.array(framed), lambda o: F.when(o["end"] == 1, o["value"]))[0]
+
+
+def _required(text: Column, parsed: Column) -> Column:
+    """Fail on a text that isn't an object."""
+    failure = F.raise_error(F.concat(F.lit("malformed JSON: "), text))
+    return F.transform(F.array(parsed), lambda o: F.when(F.coalesce(text == "", F.lit(True)) | o.isNotNull(), o).otherwise(failure))[0]
+
+
 def bulk_records(lines: DataFrame, ddl: str, *, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Export lines -> ``(export_id, exported_at, line_no, ..., keys, rec)``.
 
@@ -29,7 +50,7 @@ def bulk_records(lines: DataFrame, ddl: str, *, keep: tuple[str, ...] | None = N
     return lines.filter(F.col("line") != "").select(
         *keep,
         checked.alias("keys"),
-        F.from_json("line", ddl, FAILFAST).alias("rec"),
+        _required(F.col("line"), whole_object(F.col("line"), ddl, FAILFAST)).alias("rec"),
     )
 
 
@@ -43,14 +64,9 @@ def is_root() -> Column:
 
 def parse_doc(docs: DataFrame, ddl: str, column: str = "doc") -> Column:
     """One API document -> struct; a malformed document fails the job."""
-    return F.from_json(column, ddl, FAILFAST)
+    return _required(F.col(column), whole_object(F.col(column), ddl, FAILFAST))
 
 
-def parse_object(text: Column, ddl_with_corrupt: str) -> Column:
-    """Strict JSON-object parse: single quotes refused; text that is not an object lands in
-    ``_corrupt_record`` of the result instead of failing."""
-    return F.from_json(
-        text,
-        ddl_with_corrupt,
-        {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+def parse_object(text: Column, ddl: str) -> Column:
+    """Strict JSON-object parse: null for text that is anything else, single quotes included."""
+    return whole_object(text, ddl, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})

@@ -9,6 +9,7 @@ Parquet statistics (and partition folders, when the landing is partitioned) skip
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from storeflow.session import prepare
 EXPORT_TABLES = ("order_export_lines", "refund_export_lines", "attribute_export_lines", "discount_export_lines")
 PAGE_TABLES = ("order_pages", "customer_pages", "product_pages", "transaction_pages")
 
+PARTITIONS_SETTING = "storeflow.landing.partitions"
+
 
 def landed_path(landing: str, table: str) -> str:
     return f"{landing.rstrip('/')}/{table}.parquet"
@@ -26,22 +29,29 @@ def landed_path(landing: str, table: str) -> str:
 def read(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """All rows of one landed table.
 
-    JSON parsing dominates every job, so a table that arrives as fewer splits than the session has
-    task slots (one large file, one row group) is spread round-robin before parsing; filters and
-    column pruning still reach the scan. A landing made of many files keeps its own splits.
+    JSON parsing dominates every job. Where tables land as single files with one row group, a
+    session can set ``storeflow.landing.partitions`` to have their rows spread before parsing;
+    filters and column pruning still reach the scan.
     """
     prepare(spark)
     df = spark.read.parquet(landed_path(landing, table))
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    partitions = spark.conf.get(PARTITIONS_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def landed_time_column(table: str) -> str:
     return "exported_at" if table in EXPORT_TABLES else "fetched_at"
 
 
+def latest_times(spark: SparkSession, landing: str) -> str:
+    """Latest landing time of every table, as text."""
+    parts = [
+        read(spark, landing, t).agg(F.max(landed_time_column(t)).cast("string").alias("at")).select(F.lit(t).alias("name"), "at")
+        for t in EXPORT_TABLES + PAGE_TABLES
+    ]
+    return ", ".join(f"{r.name} {r.at}" for r in sorted(reduce(DataFrame.unionAll, parts).collect()))
+
+
 def earliest_time(df: DataFrame, column: str):
     return df.agg(F.min(column)).first()[0]
 

@@ -55,8 +55,7 @@ TOUCH = "struct<source: string, medium: string, campaign: string, content: strin
 ATTRIBUTION_CONTEXT = f"""
 ctx_id string, ctx_version string, vid string, session_key string, session_start string,
 trk_session_landing_page string, trk_session_referrer_host string,
-ft {TOUCH}, lt {TOUCH}, ga struct<cid: string, sid: string, sn: string>, click struct<fbclid: string>,
-_corrupt_record string
+ft {TOUCH}, lt {TOUCH}, ga struct<cid: string, sid: string, sn: string>, click struct<fbclid: string>
 """
 
 REST_ORDER = """

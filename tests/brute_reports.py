@@ -23,13 +23,13 @@ def candidates(folder):
     for r, o in objs:
         if "__parentId" in o or "number" not in o:
             continue
-        row = dict(zip(COLS, brute.orders_from_bulk_row(o)))
+        row = dict(zip(COLS, brute.bulk_order(o)))
         key = (row["updated_at"], r["exported_at"].replace(tzinfo=None), r["export_id"], r["line_no"])
         lines = [
-            {"line_item_id": brute.gid(c.get("id")), "product_id": brute.gid((c.get("product") or {}).get("id")),
-             "variant_id": brute.gid((c.get("variant") or {}).get("id")), "title": c.get("title"), "vendor": c.get("vendor"),
-             "quantity": brute.integer(c.get("quantity")), "price": brute.money(c, "originalUnitPriceSet"),
-             "total_discount": brute.money(c, "totalDiscountSet")}
+            {"line_item_id": brute.id_text(c.get("id")), "product_id": brute.id_text((c.get("product") or {}).get("id")),
+             "variant_id": brute.id_text((c.get("variant") or {}).get("id")), "title": c.get("title"), "vendor": c.get("vendor"),
+             "quantity": brute.integer(c.get("quantity")), "price": brute.num(brute.at(c, "originalUnitPriceSet.shopMoney.amount")),
+             "total_discount": brute.num(brute.at(c, "totalDiscountSet.shopMoney.amount"))}
             for _, c in sorted(lines_by_parent[(r["export_id"], o.get("id"))].items())
         ]
         out.append((row, key, "bulk", lines))
@@ -37,8 +37,8 @@ def candidates(folder):
         row = dict(zip(COLS, brute.rest_order_row(o)))
         key = (row["updated_at"], r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"])
         lines = [
-            {"line_item_id": brute.gid(li.get("id")), "product_id": brute.gid(li.get("product_id")),
-             "variant_id": brute.gid(li.get("variant_id")), "title": li.get("title"), "vendor": li.get("vendor"),
+            {"line_item_id": brute.id_text(li.get("id")), "product_id": brute.id_text(li.get("product_id")),
+             "variant_id": brute.id_text(li.get("variant_id")), "title": li.get("title"), "vendor": li.get("vendor"),
              "quantity": brute.integer(li.get("quantity")), "price": brute.num(li.get("price")),
              "total_discount": brute.num(li.get("total_discount"))}
             for li in o.get("line_items") or []
@@ -163,7 +163,7 @@ def distinct_transactions(folder):
     for _, d in brute.docs(folder, "transaction_pages"):
         for t in d.get("transactions") or []:
             if t.get("id") is not None:
-                best.setdefault(brute.gid(t.get("id")), t)
+                best.setdefault(brute.id_text(t.get("id")), t)
     return best
 
 
@@ -172,7 +172,7 @@ def payment_reconciliation(folder):
     for t in distinct_transactions(folder).values():
         if t.get("status") != "success":
             continue
-        a = paid[brute.gid(t.get("order_id"))]
+        a = paid[brute.id_text(t.get("order_id"))]
         amt = _dec(brute.num(t.get("amount")))
         if t.get("kind") in ("sale", "capture"):
             a[0] += amt or 0
@@ -252,7 +252,7 @@ def fetch_run_summary(folder):
     for r, o in brute.docs(folder):
         run = r["fetched_at"].replace(tzinfo=None)
         docs_per_run[run] += 1
-        oid, up = brute.gid(o.get("id")), brute.ts(o.get("updated_at"))
+        oid, up = brute.id_text(o.get("id")), brute.ts(o.get("updated_at"))
         if oid is None:
             continue
         cur = per[oid].get(run)
@@ -276,7 +276,7 @@ def fetch_run_summary(folder):
 
 def coverage_gaps(folder):
     runs = sorted({r["fetched_at"].replace(tzinfo=None) for r in brute.rows(folder, "order_pages")})
-    touched = [(brute.gid(o.get("id")), brute.ts(o.get("updated_at"))) for _, o in brute.docs(folder)]
+    touched = [(brute.id_text(o.get("id")), brute.ts(o.get("updated_at"))) for _, o in brute.docs(folder)]
     out = []
     for a, b in zip(runs, runs[1:]):
         end = b - dt.timedelta(days=2)
@@ -289,10 +289,10 @@ def coverage_gaps(folder):
 def _txn_rows(folder):
     out = []
     for t in distinct_transactions(folder).values():
-        out.append({"id": brute.gid(t.get("id")), "order_id": brute.gid(t.get("order_id")), "kind": t.get("kind"),
+        out.append({"id": brute.id_text(t.get("id")), "order_id": brute.id_text(t.get("order_id")), "kind": t.get("kind"),
                     "gateway": t.get("gateway"), "status": t.get("status"), "amount": brute.num(t.get("amount")),
                     "created_at": brute.ts(t.get("created_at")), "error_code": t.get("error_code"),
-                    "parent_id": brute.gid(t.get("parent_id"))})
+                    "parent_id": brute.id_text(t.get("parent_id"))})
     return out
 
 
@@ -348,7 +348,7 @@ def refund_rate_by_variant(folder):
 def hourly_sales_stream(folder):
     docs = []
     for r, o in brute.docs(folder):
-        docs.append((r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"], brute.gid(o.get("id")),
+        docs.append((r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"], brute.id_text(o.get("id")),
                      brute.ts(o.get("created_at")), brute.num(o.get("total_price"))))
     top = {}
     for f, _, _, _, c, _ in docs:
@@ -378,7 +378,7 @@ def customer_identity_clusters(folder):
     latest = {}
     for r, c in brute.docs(folder, "customer_pages"):
         key = (brute.ts(c.get("updated_at")), r["fetched_at"], r["page_no"], r["item_no"])
-        cid = brute.gid(c.get("id"))
+        cid = brute.id_text(c.get("id"))
         if cid not in latest or key > latest[cid][0]:
             latest[cid] = (key, c)
     parent = {}
@@ -428,7 +428,7 @@ def latest_attributes(folder):
         if "__parentId" in o or "name" not in o:
             continue
         key = (r["exported_at"], r["export_id"], r["line_no"])
-        oid = brute.gid(o.get("id"))
+        oid = brute.id_text(o.get("id"))
         if oid not in best or key > best[oid][0]:
             best[oid] = (key, o)
     rows = {}
@@ -474,7 +474,7 @@ def discount_code_performance(folder):
     root_gid = {}
     for r, o in objs:
         if "__parentId" not in o and "number" in o:
-            root_gid[(r["export_id"], brute.gid(o.get("id")))] = o.get("id")
+            root_gid[(r["export_id"], brute.id_text(o.get("id")))] = o.get("id")
     page_docs = {(r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"]): o for r, o in brute.docs(folder)}
     for oid, (row, key, source, _) in current(folder).items():
         if source == "bulk":
@@ -619,7 +619,7 @@ def landing_page_revenue(folder):
 def load_copy_audit(folder):
     acc = defaultdict(list)
     for r, o in brute.docs(folder):
-        acc[brute.gid(o.get("id"))].append((brute.ts(o.get("updated_at")), r["fetched_at"].replace(tzinfo=None)))
+        acc[brute.id_text(o.get("id"))].append((brute.ts(o.get("updated_at")), r["fetched_at"].replace(tzinfo=None)))
     return [(oid, len(v), len({u for u, _ in v if u is not None}), len({f for _, f in v}), min(f for _, f in v), max(f for _, f in v))
             for oid, v in acc.items()]
 
@@ -629,10 +629,10 @@ def refund_arrival_lag(folder):
     for r, o in brute.docs(folder):
         fetched = r["fetched_at"].replace(tzinfo=None)
         for f in o.get("refunds") or []:
-            rid = brute.gid(f.get("id"))
+            rid = brute.id_text(f.get("id"))
             if rid is None:
                 continue
-            cand = (fetched, brute.gid(o.get("id")), brute.ts(f.get("created_at")), brute.ts(o.get("created_at")))
+            cand = (fetched, brute.id_text(o.get("id")), brute.ts(f.get("created_at")), brute.ts(o.get("created_at")))
             if rid not in best or cand[0] < best[rid][0]:
                 best[rid] = cand
     out = []
@@ -775,7 +775,7 @@ def _current_codes(folder):
     root_gid = {}
     for r, o in objs:
         if "__parentId" not in o and "number" in o:
-            root_gid[(r["export_id"], brute.gid(o.get("id")))] = o.get("id")
+            root_gid[(r["export_id"], brute.id_text(o.get("id")))] = o.get("id")
     page_docs = {(r["fetched_at"].replace(tzinfo=None), r["page_no"], r["item_no"]): o for r, o in brute.docs(folder)}
     out = []
     for oid, (row, key, source, _) in current(folder).items():
@@ -843,7 +843,7 @@ def malformed_attribution_context(folder):
         except ValueError:
             kind = "truncated"
         if kind is not None:
-            out[brute.gid(o.get("id"))] = (brute.gid(o.get("id")), raw, kind)
+            out[brute.id_text(o.get("id"))] = (brute.id_text(o.get("id")), raw, kind)
     return list(out.values())
 
 
