@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import days_between, exact_sum, utc_month
+from storeflow.functions.components import connected_components
 from storeflow.functions.sequences import global_rank, neighbours
 from storeflow.operators import current
 from storeflow.session import prepare, shared_dir
@@ -144,11 +145,8 @@ def customer_identity_clusters(spark: SparkSession, landed: str) -> DataFrame:
 
     Nodes are ``c:<customer id>`` and ``o:<order id>``; each node holds link keys (normalised
     email, digits-only phone of 7+ digits for customers, and the customer account, which an order
-    holds when its customer is a node). Connected
-    components come from min-label propagation over the node-key graph: every round takes the
-    smallest label per key, then per node, until no label changes (labels only decrease, so this
-    ends after at most the graph's diameter). Lineage is cut with a reliable checkpoint each round;
-    a key shared by very many nodes is a skewed join key, which adaptive execution splits.
+    holds when its customer is a node). Nodes and their keys are the links of one graph, whose
+    connected components are the clusters; a key shared by very many nodes is a hub of it.
     """
     prepare(spark)
     shared_dir(spark)
@@ -168,19 +166,10 @@ def customer_identity_clusters(spark: SparkSession, landed: str) -> DataFrame:
         )
     )
     nodes = cust.select(c_node.alias("node")).unionByName(orders.select(o_node.alias("node"))).distinct()
-    edges = keys.filter(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    while True:
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        updated = labels.join(via_keys, "node", "left").select(
-            "node", F.least("label", F.coalesce("klabel", "label")).alias("label"),
-            (F.coalesce(F.col("klabel") < F.col("label"), F.lit(False))).alias("moved"),
-        ).checkpoint(eager=True)
-        moved = updated.filter("moved").count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            break
+    # "~" sorts keys behind all nodes, so that the smallest member of a cluster is a node.
+    links = keys.filter(F.col("key").isNotNull()).select("node", F.concat(F.lit("~"), "key").alias("key"))
+    reached = connected_components(links).withColumnRenamed("component", "label")
+    labels = nodes.join(reached, "node", "left").select("node", F.coalesce("label", "node").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("node_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
