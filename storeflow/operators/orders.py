@@ -199,6 +199,16 @@ def bulk_refunds(lines: DataFrame) -> DataFrame:
     return refunds_from_records(bulk_records(lines, schemas.BULK_REFUNDS))
 
 
+def exported_refunds(lines: DataFrame) -> DataFrame:
+    """``refund_id, exported_at`` of every refund in the export, with or without refund lines, and
+    when it was first exported."""
+    recs = bulk_records(lines, "id string, __parentId string")
+    r = F.col("rec")
+    parents = recs.filter(is_root()).select("export_id", r.id.alias("parent")).distinct()
+    return recs.filter(~is_root()).select("export_id", "exported_at", r.id.alias("id"), r["__parentId"].alias("parent")).join(
+        parents, ["export_id", "parent"], "left_semi").groupBy(entity_id("id").alias("refund_id")).agg(F.min("exported_at").alias("exported_at"))
+
+
 def _first_by_line(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """One row per key: the payload of the lowest line number (copies are identical)."""
     packed = F.min(F.struct("line_no", *payload)).alias("p")

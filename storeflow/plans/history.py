@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions.columns import days_between, entity_id, fulfillment, hours_between, instant, status
-from storeflow.operators import catalog, current, orders
+from storeflow.functions.columns import amount, days_between, entity_id, fulfillment, hours_between, instant, status
+from storeflow.operators import catalog, current, orders, tables
 from storeflow.plans import loads
 from storeflow.session import prepare
 from storeflow.sources import landing
@@ -49,16 +49,17 @@ def latest_order_attributes(spark: SparkSession, landed: str) -> DataFrame:
     return current.latest_attributes(spark, landed)
 
 
-def _docs(spark: SparkSession, landed: str) -> DataFrame:
+def _docs(spark: SparkSession, landed: str, *fields: str) -> DataFrame:
+    """Fetched order documents, parsed for these top-level fields."""
     prepare(spark)
-    return orders.parse_order_pages(landing.read(spark, landed, "order_pages"))
+    return orders.parse_order_pages(landing.read(spark, landed, "order_pages"), set(fields))
 
 
 def order_status_history(spark: SparkSession, landed: str) -> DataFrame:
     """Every distinct (order, updated_at) version seen in fetches, when it was first seen, how often,
     and whether it is the order's latest version."""
     o = F.col("o")
-    rows = _docs(spark, landed).select(
+    rows = _docs(spark, landed, "id", "updated_at", "financial_status", "fulfillment_status").select(
         entity_id(o.id).alias("order_id"),
         instant(o.updated_at).alias("updated_at"),
         "fetched_at",
@@ -83,7 +84,8 @@ def order_status_history(spark: SparkSession, landed: str) -> DataFrame:
 def load_copy_audit(spark: SparkSession, landed: str) -> DataFrame:
     """Copies of each order that append-only daily loads accumulate."""
     o = F.col("o")
-    rows = _docs(spark, landed).select(entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"), "fetched_at")
+    rows = _docs(spark, landed, "id", "updated_at").select(
+        entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"), "fetched_at")
     return rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("updated_at").alias("distinct_versions"),
@@ -96,7 +98,8 @@ def load_copy_audit(spark: SparkSession, landed: str) -> DataFrame:
 def fetch_run_summary(spark: SparkSession, landed: str) -> DataFrame:
     """Per fetch run: documents, distinct orders, and how many were new, changed or unchanged."""
     o = F.col("o")
-    rows = _docs(spark, landed).select(entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"), "fetched_at")
+    rows = _docs(spark, landed, "id", "updated_at").select(
+        entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"), "fetched_at")
     per_run = rows.groupBy("order_id", "fetched_at").agg(F.max("updated_at").alias("u"))
     earlier = Window.partitionBy("order_id").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     tagged = per_run.select(
@@ -127,9 +130,10 @@ def fetch_run_summary(spark: SparkSession, landed: str) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, landed: str) -> DataFrame:
     """Intervals that no run's two-day lookback covered, and the orders changed inside them."""
-    prepare(spark)
-    pages = landing.read(spark, landed, "order_pages")
-    runs = pages.select("fetched_at").distinct()
+    o = F.col("o")
+    touched = _docs(spark, landed, "id", "updated_at").select(
+        entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"))
+    runs = landing.read(spark, landed, "order_pages").select("fetched_at").distinct()
     # One row per run: the run calendar is small, so a single ordered window over it is cheap.
     ordered = Window.orderBy("fetched_at")
     gaps = (
@@ -138,10 +142,10 @@ def coverage_gaps(spark: SparkSession, landed: str) -> DataFrame:
         .filter(F.col("next_run").isNotNull() & (F.col("gap_end") > F.col("gap_start")))
         .select("gap_start", "gap_end")
     )
-    o = F.col("o")
-    touched = orders.parse_order_pages(pages).select(entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("updated_at"))
-    inside = touched.join(
-        F.broadcast(gaps), (F.col("updated_at") > F.col("gap_start")) & (F.col("updated_at") < F.col("gap_end")), "inner"
+    # Updates meet the gaps of their day.
+    days = gaps.withColumn("day", F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end"))))
+    inside = touched.withColumn("day", F.to_date("updated_at")).join(days, "day").filter(
+        "updated_at > gap_start and updated_at < gap_end"
     ).groupBy("gap_start").agg(F.countDistinct("order_id").alias("orders_touched"))
     return gaps.join(inside, "gap_start", "left").select(
         "gap_start", "gap_end",
@@ -153,7 +157,7 @@ def coverage_gaps(spark: SparkSession, landed: str) -> DataFrame:
 def refund_arrival_lag(spark: SparkSession, landed: str) -> DataFrame:
     """How late each refund arrives: after its order's creation and before a run first saw it."""
     o = F.col("o")
-    refunds = _docs(spark, landed).select(
+    refunds = _docs(spark, landed, "id", "created_at", "refunds").select(
         "fetched_at",
         entity_id(o.id).alias("order_id"),
         instant(o.created_at).alias("order_created"),
@@ -176,6 +180,56 @@ def refund_arrival_lag(spark: SparkSession, landed: str) -> DataFrame:
     )
 
 
+def late_refund_watch(spark: SparkSession, landed: str) -> DataFrame:
+    """Refunds first seen more than two days after their creation.
+
+    A two-day lookback only catches them because something else changed their order later. Tells
+    what was refunded, how many runs missed it, and whether the refund export already held it.
+    """
+    o, r = F.col("o"), F.col("r")
+    refunds = _docs(spark, landed, "id", "updated_at", "refunds").select(
+        "fetched_at", entity_id(o.id).alias("order_id"), instant(o.updated_at).alias("order_updated_at"), F.explode(o.refunds).alias("r"))
+    subtotals = F.transform(r.refund_line_items, lambda line: F.coalesce(amount(line["subtotal"]).try_cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)")))
+    seen = refunds.select(
+        entity_id(r.id).alias("refund_id"), "fetched_at", "order_updated_at", "order_id", instant(r.created_at).alias("refund_created"),
+        F.coalesce(F.aggregate(subtotals, F.lit(0).cast("decimal(38,6)"), lambda a, b: (a + b).cast("decimal(38,6)")), F.lit(0)).cast("double").alias("refunded"))
+    first = F.max(F.struct((-F.unix_micros("fetched_at")).alias("earliest"), "order_updated_at", "order_id", "refund_created", "refunded", "fetched_at"))
+    late = seen.filter("refund_id is not null").groupBy("refund_id").agg(first.alias("f")).select(
+        "refund_id", "f.order_id", "f.refund_created", F.col("f.fetched_at").alias("first_seen"), "f.order_updated_at", "f.refunded",
+    ).filter(F.col("first_seen") > F.col("refund_created") + F.expr("INTERVAL 48 HOURS"))
+    # A refund meets the runs of each day that it was late.
+    runs = landing.read(spark, landed, "order_pages").select(F.col("fetched_at").alias("run"), F.to_date("fetched_at").alias("day")).distinct()
+    days = late.select("refund_id", "refund_created", "first_seen", F.explode(F.sequence(F.to_date("refund_created"), F.to_date("first_seen"))).alias("day"))
+    missed = days.join(runs, "day").filter("run >= refund_created and run < first_seen").groupBy("refund_id").agg(
+        F.count(F.lit(1)).alias("runs_missed"))
+    exported = orders.exported_refunds(landing.read(spark, landed, "refund_export_lines"))
+    return late.join(missed, "refund_id", "left").join(exported, "refund_id", "left").select(
+        "refund_id", "order_id", "refund_created", "first_seen", "order_updated_at",
+        F.coalesce("runs_missed", F.lit(0)).cast("bigint").alias("runs_missed"), "refunded",
+        F.coalesce(F.col("exported_at") < F.col("first_seen"), F.lit(False)).alias("in_full_export"),
+    )
+
+
+def customer_history(spark: SparkSession, landed: str) -> DataFrame:
+    """Every version of each customer and the period in which it was valid.
+
+    Neighbouring versions that differ in their update time alone are one. A customer has at most
+    one version a run, so the windows stay small.
+    """
+    prepare(spark)
+    rows = catalog.customers(landing.read(spark, landed, "customer_pages")).filter("customer_id is not null and updated_at is not null")
+    content = [c for c in tables.columns(tables.CUSTOMERS) if c not in ("customer_id", "updated_at")]
+    versions = rows.groupBy("customer_id", "updated_at").agg(
+        F.max(F.struct("fetched_at", "page_no", "item_no", F.struct(*content).alias("v"))).alias("last")
+    ).select("customer_id", F.col("updated_at").alias("valid_from"), F.col("last.v").alias("v"))
+    w = Window.partitionBy("customer_id").orderBy("valid_from")
+    changed = versions.withColumn("before", F.lag("v").over(w)).filter(~F.col("v").eqNullSafe(F.col("before")))
+    following = F.lead("valid_from").over(w)
+    return changed.select(
+        "customer_id", "valid_from", following.alias("valid_to"), following.isNull().alias("is_current"),
+        *[F.col(f"v.{c}") for c in ("email", "state", "tags", "email_marketing_state", "sms_marketing_state", "default_country_code")])
+
+
 def marketing_consent_changes(spark: SparkSession, landed: str) -> DataFrame:
     """Every change of a customer's email marketing state between consecutive versions."""
     prepare(spark)

@@ -6,11 +6,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import amount, entity_id, fulfillment, lenient_instant, status
-from storeflow.operators import attribution, orders
+from storeflow.functions.sequences import global_rank
+from storeflow.operators import attribution, catalog, orders
 from storeflow.plans import loads
 from storeflow.session import new_folder, prepare
 from storeflow.sources import batches, landing, schemas
@@ -53,23 +54,22 @@ def landing_quality_report(spark: SparkSession, landed: str) -> DataFrame:
             lambda a, b: a | b,
             [probe[f].isNotNull() & lenient_instant(probe[f]).isNull() for f in ("created_at", "createdAt", "updated_at", "updatedAt")],
         )
-        rows = df.select(
-            batch.alias("batch"),
-            F.when(F.col(text) == "", 1).otherwise(0).alias("is_empty"),
-            F.when((F.col(text) != "") & ~is_obj, 1).otherwise(0).alias("is_malformed"),
-            F.when(is_obj & bad_time, 1).otherwise(0).alias("is_bad_time"),
-        )
-        counts = rows.groupBy("batch").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("is_empty").cast("bigint").alias("empty"),
-            F.sum("is_malformed").cast("bigint").alias("malformed"),
-            F.sum("is_bad_time").cast("bigint").alias("bad_times"),
-        )
-        distinct = df.distinct().groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(counts.join(distinct, "batch").select(
-            F.lit(table).alias("source"), "batch", "rows", "empty",
-            (F.col("rows") - F.col("distinct_rows")).alias("duplicates"), "malformed", "bad_times",
-        ))
+        # Copies are told by their landing keys and a hash of the text; the text itself isn't shuffled.
+        keys = [c for c in df.columns if c != text]
+        copies = df.select(
+            batch.alias("batch"), *keys, F.xxhash64(text).alias("text_hash"),
+            (F.col(text) == "").cast("int").alias("is_empty"),
+            ((F.col(text) != "") & ~is_obj).cast("int").alias("is_malformed"),
+            (is_obj & bad_time).cast("int").alias("is_bad_time"),
+        ).groupBy("batch", *keys, "text_hash").agg(
+            F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in ("is_empty", "is_malformed", "is_bad_time")])
+        parts.append(copies.groupBy("batch").agg(
+            F.sum("rows").alias("rows"),
+            F.coalesce(F.sum("is_empty"), F.lit(0)).alias("empty"),
+            F.sum(F.col("rows") - 1).alias("duplicates"),
+            F.coalesce(F.sum("is_malformed"), F.lit(0)).alias("malformed"),
+            F.coalesce(F.sum("is_bad_time"), F.lit(0)).alias("bad_times"),
+        ).select(F.lit(table).alias("source"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -141,46 +141,97 @@ def schema_drift_report(spark: SparkSession, landed: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-COMPARED = ("order_name", "created_at", "financial_status", "total_price", "subtotal_price", "total_tax", "customer_id", "line_item_count")
+COMPARED = ["order_name", "customer_id", "created_at", "financial_status", "fulfillment_status", "total_price",
+            "subtotal_price", "total_tax", "total_weight", "tags"]
+
+
+def _comparable(tags: Column) -> Column:
+    """The compared fields of an order as text that doesn't depend on the feed."""
+    known = F.filter(F.transform(tags, F.trim), lambda t: t != "")
+    text = {
+        "created_at": F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"),
+        "financial_status": status("financial_status"),
+        "fulfillment_status": fulfillment("fulfillment_status"),
+        "tags": F.nullif(F.array_join(F.array_sort(known), ","), F.lit("")),
+    }
+    return F.struct(*[text.get(c, F.col(c).cast("string")).alias(c) for c in COMPARED])
 
 
 def bulk_rest_reconciliation(spark: SparkSession, landed: str) -> DataFrame:
-    """Fields that disagree between an order's bulk export root and its first fetched document,
-    compared after normalising case, missing fulfillment, time zones and number formats."""
+    """Fields that disagree between an order's bulk export root and its first fetched document.
+
+    Status case, a missing fulfillment, time zones, number formats and the order of tags make no
+    difference. Rows that landed twice count once.
+    """
     prepare(spark)
-    recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))
-    bulk = orders.bulk_orders(recs)
-    line_counts = recs.filter(F.col("kind") == "line_item").select(
+    wanted = ["order_id", "updated_at", *COMPARED]
+    recs = orders.parse_order_export(
+        landing.read(spark, landed, "order_export_lines"), orders.bulk_fields_for(wanted) | {"__parentId"})
+    roots = orders.bulk_orders(recs, wanted)
+    bulk = roots.select("order_id", "export_id", "line_no", _comparable(F.from_json("tags", "array<string>")).alias("bulk")).groupBy(
+        "order_id").agg(F.min(F.struct("export_id", "line_no", "bulk")).alias("b")).select("order_id", "b.export_id", "b.bulk")
+    lines = recs.filter(F.col("kind") == "line_item").select(
         "export_id", "line_no", entity_id(F.col("rec")["__parentId"]).alias("order_id")
-    ).distinct().groupBy("export_id", "order_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    bulk_one = bulk.groupBy("order_id").agg(F.min(F.struct("export_id", "line_no", *COMPARED[:-1])).alias("b")).select(
-        "order_id", *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("export_id",) + COMPARED[:-1]]
-    )
-    bulk_one = bulk_one.join(
-        line_counts.withColumnRenamed("export_id", "b_export_id"), ["order_id", "b_export_id"], "left"
-    ).withColumn("b_line_item_count", F.coalesce("n_lines", F.lit(0)))
-    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"))
-    rest = orders.rest_orders(docs.withColumn("line_item_count", F.coalesce(F.array_size("o.line_items"), F.lit(0))))
-    rest_one = rest.groupBy("order_id").agg(
-        F.min(F.struct("fetched_at", "page_no", "item_no", *COMPARED)).alias("r")
-    ).select("order_id", *[F.col(f"r.{c}").alias(f"r_{c}") for c in COMPARED])
-    pair = bulk_one.join(rest_one, "order_id", "inner")
-
-    def norm(c: str, side: str):
-        col = F.col(f"{side}_{c}")
-        if c == "financial_status":
-            return status(col)
-        if c == "fulfillment_status":
-            return fulfillment(col)
-        return col.cast("string")
-
-    diffs = F.array(*[
-        F.when(~norm(c, "b").eqNullSafe(norm(c, "r")), F.struct(
-            F.lit(c).alias("field"), norm(c, "b").alias("bulk_value"), norm(c, "r").alias("rest_value")
-        )) for c in COMPARED
-    ])
-    return pair.select("order_id", F.explode(F.array_compact(diffs)).alias("d")).select(
-        "order_id", "d.field", "d.bulk_value", "d.rest_value"
-    )
+    ).distinct().groupBy("order_id", "export_id").agg(F.count(F.lit(1)).alias("bulk_lines"))
+    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"), orders.rest_fields_for(wanted) | {"line_items"})
+    docs = docs.withColumn("rest_lines", F.coalesce(F.array_size("o.line_items"), F.lit(0)).cast("bigint"))
+    fetched = orders.rest_orders(docs, wanted)
+    first = F.max(F.struct((-F.unix_micros("fetched_at")).alias("earliest"), "updated_at", "page_no", "item_no", "rest", "rest_lines"))
+    rest = fetched.withColumn("rest", _comparable(F.split("tags", ","))).groupBy("order_id").agg(first.alias("r")).select(
+        "order_id", "r.rest", "r.rest_lines")
+    pairs = bulk.join(rest, "order_id").join(lines, ["order_id", "export_id"], "left")
+    sides = [(c, F.col(f"bulk.{c}"), F.col(f"rest.{c}")) for c in COMPARED]
+    sides.append(("line_item_count", F.coalesce("bulk_lines", F.lit(0)).cast("string"), F.col("rest_lines").cast("string")))
+    diffs = F.array(*[F.when(~b.eqNullSafe(r), F.struct(F.lit(c).alias("field"), b.alias("bulk_value"), r.alias("rest_value")))
+                      for c, b, r in sides])
+    return pairs.select("order_id", F.explode(F.array_compact(diffs)).alias("d")).select("order_id", "d.*")
+
+
+def missing_records(spark: SparkSession, landed: str) -> DataFrame:
+    """What must be fetched again: runs of order numbers that never landed, and customers, products
+    and variants that orders refer to but no fetch holds.
+
+    ``needed_from`` and ``needed_to`` bound the creation of the orders concerned: those next to a
+    gap in the numbers, or those referring to the record.
+    """
+    prepare(spark)
+    wanted = ["order_id", "order_name", "order_number", "created_at", "customer_id"]
+    recs = orders.parse_order_export(landing.read(spark, landed, "order_export_lines"))
+    docs = orders.parse_order_pages(landing.read(spark, landed, "order_pages"), orders.rest_fields_for(wanted) | {"line_items"})
+    heads = orders.bulk_orders(recs, wanted).select("order_number", "created_at", "customer_id").unionByName(
+        orders.rest_orders(docs, wanted).select("order_number", "created_at", "customer_id"))
+    items = orders.bulk_line_items(recs).select("order_created_at", "product_id", "variant_id").unionByName(
+        orders.rest_line_items(docs).select("order_created_at", "product_id", "variant_id"))
+    product_pages = landing.read(spark, landed, "product_pages")
+    held = {
+        "customer": catalog.customers(landing.read(spark, landed, "customer_pages")).select("customer_id"),
+        "product": catalog.products(product_pages).select("product_id"),
+        "variant": catalog.variants(product_pages).select("variant_id"),
+    }
+    parts = [_number_gaps(heads)]
+    for kind, known in held.items():
+        key = known.columns[0]
+        times = heads.withColumnRenamed("created_at", "at") if kind == "customer" else items.withColumnRenamed("order_created_at", "at")
+        needed = times.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("at").alias("needed_from"), F.max("at").alias("needed_to"))
+        parts.append(needed.join(known, key, "left_anti").select(
+            F.lit(kind).alias("kind"), F.col(key).alias("first_key"), F.col(key).alias("last_key"),
+            F.lit(1).cast("bigint").alias("records"), "needed_from", "needed_to"))
+    return reduce(DataFrame.unionByName, parts)
 
 
+def _number_gaps(heads: DataFrame) -> DataFrame:
+    """Unbroken runs of missing order numbers.
+
+    Only numbers without a successor or predecessor are put in order; the gap after the k-th of the
+    former ends before the (k + 1)-th of the latter.
+    """
+    numbers = heads.filter("order_number is not null").groupBy("order_number").agg(
+        F.min("created_at").alias("earliest"), F.max("created_at").alias("latest"))
+    last = numbers.join(numbers.select((F.col("order_number") - 1).alias("order_number")), "order_number", "left_anti")
+    first = numbers.join(numbers.select((F.col("order_number") + 1).alias("order_number")), "order_number", "left_anti")
+    before = global_rank(last, "order_number", "place").select("place", F.col("order_number").alias("low"), F.col("latest").alias("needed_from"))
+    after = global_rank(first, "order_number", "place").select(
+        (F.col("place") - 1).alias("place"), F.col("order_number").alias("high"), F.col("earliest").alias("needed_to"))
+    return before.join(after, "place").select(
+        F.lit("order").alias("kind"), (F.col("low") + 1).cast("string").alias("first_key"), (F.col("high") - 1).cast("string").alias("last_key"),
+        (F.col("high") - F.col("low") - 1).alias("records"), "needed_from", "needed_to")

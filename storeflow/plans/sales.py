@@ -327,3 +327,53 @@ def product_pair_affinity(spark: SparkSession, landed: str, min_orders: int = 5)
         "product_a", "product_b", "pair_orders", support.alias("support"),
         (support / ((F.col("na") / total) * (F.col("nb") / total))).alias("lift"),
     )
+
+
+def sales_restatement(spark: SparkSession, landed: str) -> DataFrame:
+    """Sales of each month as known at every later month end, and how they changed since the month
+    end before.
+
+    An order's version adds its total from the first month end after it landed, and takes it away
+    once a newer version is known. So each landing is read once, whatever the number of months.
+    """
+    prepare(spark)
+    versions = current.order_candidates(spark, landed, ["created_at", "cancelled_at", "test", "current_total_price"])
+    last = max(filter(None, (landing.latest_time(landing.read(spark, landed, t), c) for t, c in
+                             (("order_export_lines", "exported_at"), ("order_pages", "fetched_at")))), default=None)
+    month_end = F.add_months(F.trunc("v_landed", "month"), 1)
+    known = versions.groupBy("order_id", month_end.alias("known")).agg(F.max(F.struct(
+        *current.VERSION, "source", "created_at", "cancelled_at", "test", "current_total_price")).alias("v"))
+    # An order has at most one row a month here.
+    w = Window.partitionBy("order_id").orderBy("known")
+    steps = known.select("known", F.max("v").over(w).alias("v"), F.lead("known").over(w).alias("until"))
+    price = F.coalesce(F.col("v.current_total_price").try_cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))
+    changes = steps.filter("v.cancelled_at is null and not coalesce(v.test, false)").select(
+        utc_month("v.created_at").alias("sales_month"), F.explode(F.array(
+            F.struct(F.col("known").alias("at"), F.lit(1).alias("orders"), price.alias("sales")),
+            F.struct(F.col("until").alias("at"), F.lit(-1).alias("orders"), (-price).alias("sales")))).alias("x")
+    ).filter("x.at is not null").groupBy("sales_month", "x.at").agg(F.sum("x.orders").alias("orders"), F.sum("x.sales").alias("sales"))
+    # From here on there is one row for each pair of months.
+    ends = F.sequence("at", F.trunc(F.lit(last).cast("timestamp"), "month"), F.expr("INTERVAL 1 MONTH"))
+    totals = changes.filter(F.col("at") <= F.lit(last)).select("sales_month", "orders", "sales", F.explode(ends).alias("known_at")).groupBy(
+        "known_at", "sales_month").agg(F.sum("orders").alias("orders"), F.round(F.sum("sales"), 2).alias("sales")).filter("orders > 0")
+    before = totals.select(F.add_months("known_at", 1).alias("known_at"), "sales_month", F.col("sales").alias("sales_before"))
+    return totals.join(before, ["known_at", "sales_month"], "left").select(
+        F.col("known_at").cast("timestamp").alias("known_at"), "sales_month", "orders", F.col("sales").cast("double").alias("sales"),
+        (F.col("sales") - F.col("sales_before")).cast("double").alias("change"))
+
+
+def stock_cover(spark: SparkSession, landed: str, days: int = 28) -> DataFrame:
+    """How many days each tracked variant's stock lasts at its rate of sale over the last ``days``
+    days before the newest order.
+
+    Zero without stock; null if the stock isn't known or nothing was sold.
+    """
+    shared_dir(spark)
+    found = _current(spark, landed, ["created_at", "cancelled_at"]).checkpoint()
+    newest = F.lit(landing.latest_time(found, "created_at"))
+    recent = found.filter(F.col("cancelled_at").isNull() & (F.col("created_at") > newest - F.make_dt_interval(F.lit(days))))
+    sold = current.current_lines(spark, landed, recent).groupBy("variant_id").agg(F.sum("quantity").alias("units"))
+    stock, units = F.col("inventory_quantity"), F.coalesce("units", F.lit(0)).cast("bigint")
+    return current.latest_variants(spark, landed).filter("inventory_management is not null").join(sold, "variant_id", "left").select(
+        "variant_id", "sku", "inventory_quantity", units.alias("units_sold"),
+        F.when(stock <= 0, 0.0).when(units != 0, stock * days / units).alias("days_of_cover"))
