@@ -17,10 +17,10 @@ from storeflow.session import new_folder, shared_dir
 TOXIC = 0.5
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id isn't among ``ids``; rows without an id stay."""
+def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` isn't among ``ids``; rows without one stay."""
     ids = ids.select(F.col(ids.columns[0]).alias("_dropped")).checkpoint()
-    return docs.join(broadcast_if_small(ids, ids.count()), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(broadcast_if_small(ids, ids.count()), docs[key] == F.col("_dropped"), "left_anti")
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,19 +36,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Of rows that repeat
-    an id one stays; rows without an id all do."""
-    grouped = near_duplicates.group_near_duplicates(docs).filter("doc_id is not null").checkpoint()
-    first = grouped.filter("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    repeated = first.filter("rows > 1").select(F.col("doc_id").alias("_repeated")).checkpoint()
-    others = without(docs, grouped.filter("doc_id != component_id").select("doc_id").unionByName(repeated.toDF("doc_id")).distinct())
-    once = docs.join(broadcast_if_small(repeated, repeated.count()), docs["doc_id"] == F.col("_repeated"), "left_semi")
-    return others.unionByName(once.dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near duplicates, and one of its rows
+    if it repeats. Texts that share an id but no group are separate documents; rows without an id
+    all stay."""
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicates.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = found.filter("doc_id is not null").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = keyed.filter("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+    members = ids.join(groups, "_key").checkpoint()
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key", "rows")).alias("first")).select("first.*").checkpoint()
+    repeated = first.filter("rows > 1").select(F.col("_key").alias("_repeated")).checkpoint()
+    dropped = members.join(first, "_key", "left_anti").select("_key").unionByName(repeated.toDF("_key"))
+    others = without(keyed, dropped, "_key")
+    once = keyed.join(broadcast_if_small(repeated, repeated.count()), keyed["_key"] == F.col("_repeated"), "left_semi")
+    return others.unionByName(once.dropDuplicates(["_key"])).drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources by weight to 1.5 times the documents' words, none above twice its size."""
-    return mixing.take(docs, mixing.plan_mix(docs, queries.mix_weights))
+    return mixing.mix(docs, queries.mix_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

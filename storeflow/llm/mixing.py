@@ -84,11 +84,39 @@ def plan_mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[
     no words and nothing taken of them. Rows with equal ids are separate documents. The same seed
     gives the same mix.
     """
+    return _plan(documents, [], weigh, share, limit, block_words, shard_words, seed).select(
+        "doc_id", "source", "size", "source_size", "target", "passes", "ranges", "taken")
+
+
+def mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float = 1.5,
+        limit: float = 2.0, block_words: int = 64, shard_words: int = 200_000, seed: int = 0) -> DataFrame:
+    """The mixed corpus that :func:`plan_mix` plans: a row for every pass over a document, with the
+    columns of ``documents``.
+
+    A last, partial pass holds the taken word ranges in order; ``n_chars`` follows the text.
+    Documents of which nothing is taken are left out. Each row carries its own part of the plan, so
+    ids may repeat or be null.
+    """
+    rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_chars")]
+    planned = _plan(documents, ["text", F.struct(*rest).alias("rest")], weigh, share, limit, block_words, shard_words, seed)
+    nothing = F.expr("cast(array() as array<array<struct<low:bigint,high:bigint>>>)")
+    whole = F.expr("transform(sequence(1, int(passes)), i -> cast(null as array<struct<low:bigint,high:bigint>>))")
+    parts = F.concat(F.when(F.col("passes") > 0, whole).otherwise(nothing), F.when(F.size("ranges") > 0, F.array("ranges")).otherwise(nothing))
+    passes = planned.filter("taken > 0").select("text", "rest", F.explode(parts).alias("part"))
+    cut = passes.mapInArrow(_cut, passes.schema)
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint").alias("n_chars")}
+    return cut.select(*[own[c] if c in own else F.col(f"rest.`{c}`") for c in documents.columns])
+
+
+def _plan(documents: DataFrame, carried: list[Column | str], weigh: Callable[[list[str | None]], Sequence[float]], share: float,
+          limit: float, block_words: int, shard_words: int, seed: int) -> DataFrame:
+    """The plan's columns for every row of ``documents``, beside those ``carried`` along."""
     spark = documents.sparkSession
     shared_dir(spark)
-    sized = documents.select(
+    measures = [
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("place")).checkpoint()
+        F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)).alias("place")]
+    sized = documents.select(*measures).checkpoint()
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source))
     sizes = [r["size"] for r in sources]
     shard_words = max(shard_words, sum(sizes) // SHARDS)
@@ -96,9 +124,12 @@ def plan_mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[
     facts = spark.createDataFrame(
         [(r.source, r["size"], t, -(-r["size"] // shard_words) or 1) for r, t in zip(sources, targets)],
         "source string, source_size bigint, target double, shards bigint")
-    sharded = _with(sized, facts, len(sources), ["source"]).withColumn("shard", F.expr("pmod(place, shards)"))
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        return _with(rows, facts, len(sources), ["source"]).withColumn("shard", F.expr("pmod(place, shards)"))
+
     shards: dict[str | None, list] = {}
-    for row in sharded.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("source", "shard").collect():
+    for row in sharded(sized).groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("source", "shard").collect():
         shards.setdefault(row.source, []).append(row)
     quotas = apportion(targets, round(sum(targets) / block_words), [-int(-limit * n // block_words) for n in sizes])
     cells = []
@@ -111,13 +142,14 @@ def plan_mix(documents: DataFrame, weigh: Callable[[list[str | None]], Sequence[
             cells.append((row.source, cell.shard, cell["size"], n, taken // n, taken % n, pick.choice(STEPS), pick.randrange(n)))
     chosen = spark.createDataFrame(cells, "source string, shard bigint, shard_size bigint, blocks bigint, passes bigint, "
                                           "extra bigint, step bigint, first bigint")
-    before = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = _with(sharded.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))), chosen, len(cells), ["source", "shard"])
+    rows = documents.select(*measures, *carried) if carried else sized
+    order = ["place", "doc_id", "size", *(["text"] if carried else [])]
+    before = Window.partitionBy("source", "shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = _with(sharded(rows).withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))), chosen, len(cells), ["source", "shard"])
     ranges = F.when((F.col("size") > 0) & (F.col("extra") > 0), _taken_blocks()).otherwise(F.expr("array()"))
     planned = placed.withColumn("ranges", ranges.cast("array<struct<low:bigint,high:bigint>>"))
     extra = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda n, r: n + r["high"] - r["low"])
-    return planned.select("doc_id", "source", "size", "source_size", "target", "passes", "ranges",
-                          (F.col("passes") * F.col("size") + extra).alias("taken"))
+    return planned.withColumn("taken", F.col("passes") * F.col("size") + extra)
 
 
 def _with(rows: DataFrame, facts: DataFrame, count: int, keys: list[str]) -> DataFrame:
@@ -139,24 +171,6 @@ def _taken_blocks() -> Column:
                         least((k + 1) * shard_size div blocks - start, size) as high))""")
 
 
-def take(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: a row for every pass over a document, with the columns of ``documents``.
-
-    A last, partial pass holds the taken word ranges in order; ``n_chars`` follows the text. Ids
-    must be unique. Documents of which nothing is taken are left out.
-    """
-    rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_chars")]
-    packed = documents.select(F.col("doc_id").alias("id"), "text", F.struct(*rest).alias("rest"))
-    joined = packed.join(plan.filter("taken > 0").select(F.col("doc_id").alias("id"), "passes", "ranges"), "id")
-    nothing = F.expr("cast(array() as array<array<struct<low:bigint,high:bigint>>>)")
-    whole = F.expr("transform(sequence(1, int(passes)), i -> cast(null as array<struct<low:bigint,high:bigint>>))")
-    parts = F.concat(F.when(F.col("passes") > 0, whole).otherwise(nothing), F.when(F.size("ranges") > 0, F.array("ranges")).otherwise(nothing))
-    passes = joined.select("text", "rest", F.explode(parts).alias("part"))
-    cut = passes.mapInArrow(_cut, passes.schema)
-    own = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint").alias("n_chars")}
-    return cut.select(*[own[c] if c in own else F.col(f"rest.`{c}`") for c in documents.columns])
-
-
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text down to its word ranges; null ranges leave it whole."""
     for part in parts:

@@ -30,3 +30,11 @@ def test_stages_take_odd_rows(spark, data_root, documents, odd_rows, no_rows):
 def test_one_of_repeated_rows_stays(spark, odd_rows):
     left = corpus_pipeline.drop_near_duplicates(spark, odd_rows, "").collect()
     assert sorted(str(r.doc_id) for r in left) == ["1", "2", "5", "6", "7", "8", "None"]
+
+
+def test_different_texts_with_one_id_stay(spark):
+    texts = [(1, "a walk along the river in the early morning light"), (1, "how to bake bread with rye flour and much patience"),
+             (1, "how to bake bread with rye flour and much patience"), (2, "a walk along the river in the early morning light")]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in texts], "doc_id bigint, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == texts[:2]

@@ -60,7 +60,7 @@ def test_mixed_texts_hold_the_taken_words(documents):
     docs = documents["sf0.01"]
     plan = mixing.plan_mix(docs, queries.mix_weights)
     taken = {r.doc_id: r.taken for r in plan.collect()}
-    mixed = mixing.take(docs, plan)
+    mixed = mixing.mix(docs, queries.mix_weights)
     assert mixed.columns == docs.columns
     words = collections.Counter()
     for r in mixed.collect():
@@ -72,11 +72,23 @@ def test_mixed_texts_hold_the_taken_words(documents):
 def test_mix_of_odd_rows(odd_rows, no_rows):
     found = mixing.plan_mix(odd_rows, queries.mix_weights).collect()
     assert len(found) == odd_rows.count()
-    mixed = mixing.take(odd_rows.filter("doc_id > 1"), mixing.plan_mix(odd_rows.filter("doc_id > 1"), queries.mix_weights))
+    mixed = mixing.mix(odd_rows.filter("doc_id > 1"), queries.mix_weights)
     assert mixed.columns == odd_rows.columns and mixed.count() > 0
     assert mixing.plan_mix(no_rows, queries.mix_weights).count() == 0
 
 
+def test_mix_takes_texts_with_null_and_repeated_ids(spark):
+    texts = [(None, "no id " * 200), (None, "none here " * 150), (7, "one text " * 100), (7, "another text " * 120)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in texts], "doc_id bigint, text string, source string")
+    planned = collections.Counter()
+    for r in mixing.plan_mix(docs, queries.mix_weights).collect():
+        planned[r.doc_id, r["size"]] += r.taken
+    taken = collections.Counter()
+    for r in mixing.mix(docs, queries.mix_weights).collect():
+        taken[r.doc_id, next(len(t.split()) for i, t in texts if set(r.text.split()) <= set(t.split()))] += len(r.text.split())
+    assert taken == planned and len(taken) == 4 and min(taken.values()) > 0
+
+
 def packed(docs, window=1024, **options):
     path = queries.ranks_path(queries.RANKS)
     return packing.pack(docs, path, window, **options).collect(), encoding(read_ranks(path))
