@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,12 +31,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 #: Elements that keep their content whatever their class says.
 KEPT = frozenset("html body main article".split())
-#: Words in a class, id or role that mark what surrounds an article.
+#: Words in a class, id or role that mark what surrounds an article. Forms such as has-sidebar mark a
+#: layout instead.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|sidebar|widget|menu|nav|navbar|navigation|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|sidebar|widget|menu|nav|navbar|navigation|"
     r"breadcrumbs?|header|masthead|footer|comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommended|"
     r"newsletter|subscribe|signup|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|paywall|search|pagination|pager|"
     r"contentinfo|complementary|hidden)(?=$|[\s_-])", re.I)
+#: Those of them that mark readers' texts, which may be longer than the article.
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:comments?|commentlist|disqus|replies|respond)(?=$|[\s_-])", re.I)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)|"
     r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S | re.I)
@@ -46,16 +50,23 @@ HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|styl
 class Node:
     """An element, with the positions of the text blocks inside it."""
 
-    __slots__ = ("tag", "parent", "dropped", "first", "last", "points", "linked")
+    __slots__ = ("tag", "parent", "dropped", "first", "last", "points", "at", "discussion")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, first: int):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, first: int, at: int = -1, discussion: bool = False):
         self.tag, self.parent, self.dropped, self.first, self.last = tag, parent, dropped, first, first
-        self.points, self.linked = 0.0, 0
+        self.points, self.at, self.discussion = 0.0, at, discussion
+
+    def path(self) -> Iterator[Node]:
+        """The element and all around it, from the inside."""
+        node: Node | None = self
+        while node:
+            yield node
+            node = node.parent
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line, white space inside them made one space; "" if none."""
-    nodes, blocks = _read(page or "")
+    nodes, blocks = _read(page or "", _layout(page or ""))
     if not blocks:
         return ""
     for text, owner, _ in blocks:
@@ -87,8 +98,28 @@ def _prose(node: Node, size: list[int], links: list[int]) -> bool:
     return length > 0 and links[node.last] - links[node.first] < 0.25 * length
 
 
-def _read(page: str) -> tuple[list[Node], list[tuple[str, Node, int]]]:
-    """The elements and the text blocks of a page: text, element it stands in, characters in links."""
+def _layout(page: str) -> set[int]:
+    """Where the elements begin that hold the longest article or, on a page without one, most of
+    the text. Their classes speak of the page's layout."""
+    nodes, blocks = _read(page, None)
+    size = [0]
+    for text, _, _ in blocks:
+        size.append(size[-1] + len(text))
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.last > n.first and not n.discussion]
+    if articles:
+        return {n.at for n in max(articles, key=lambda n: size[n.last] - size[n.first]).path()}
+    if not blocks:
+        return set()
+    middle = blocks[bisect_right(size, size[-1] // 2) - 1][1]
+    return {n.at for n in middle.path() if 2 * (size[n.last] - size[n.first]) > size[-1] and not n.discussion}
+
+
+def _read(page: str, layout: set[int] | None) -> tuple[list[Node], list[tuple[str, Node, int]]]:
+    """The elements and the text blocks of a page: text, element it stands in, characters in links.
+
+    Elements whose class marks them as surroundings are dropped, but not those that begin at a place
+    in ``layout``, and none if it is None.
+    """
     top = Node("", None, False, 0)
     nodes, blocks = [top], []
     open_ones = [top]
@@ -145,9 +176,10 @@ def _read(page: str) -> tuple[list[Node], list[tuple[str, Node, int]]]:
         if tag in VOID:
             continue
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(rest)) if "=" in rest else ""
-        dropped = open_ones[-1].dropped or tag in DROPPED or tag not in KEPT and bool(
-            marks and AROUND.search(marks) or rest and HIDDEN.search(rest))
-        node = Node(tag, open_ones[-1], dropped, len(blocks))
+        around = marks and layout is not None and found.start() not in layout and AROUND.search(marks)
+        dropped = open_ones[-1].dropped or tag in DROPPED or tag not in KEPT and bool(around or rest and HIDDEN.search(rest))
+        discussion = open_ones[-1].discussion or tag not in ("html", "body") and bool(marks and DISCUSSION.search(marks))
+        node = Node(tag, open_ones[-1], dropped, len(blocks), found.start(), discussion)
         open_ones.append(node)
         if not dropped and tag in BLOCKS:
             nodes.append(node)

@@ -175,6 +175,17 @@ def test_main_text(article, expected):
     assert extraction.main_text(page) == expected
 
 
+@pytest.mark.parametrize("page, expected", [
+    ('<div class="layout has-sidebar"><div class="search header"><article><p>The text.</p></article></div><div class=sidebar><p>Aside</p></div></div>', "The text."),
+    ('<div class="no-sidebar"><p>The text, all of it.</p></div>', "The text, all of it."),
+    ('<div class="banner page"><div><p>The text, all of it.</p></div><div class=ad>Buy!</div></div><div class=share>Share</div>', "The text, all of it."),
+    ('<div><p>The text.</p></div><div class=comments><article><p>A much longer remark than the text, by far.</p></article></div>', "The text."),
+    ('<div class=sidebar><article><p>Teaser</p></article></div><article><p>The text, longer.</p></article>', "The text, longer."),
+])
+def test_layout_classes_around_the_article(page, expected):
+    assert extraction.main_text(page) == expected
+
+
 def test_pages_of_the_tables(spark, data_root):
     for name in ("sf0.01", "odd"):
         pages = {r.page_id: r for r in spark.read.parquet(os.path.join(data_root, name, "pages.parquet")).collect()}
