@@ -2,8 +2,9 @@
 
 Every paragraph passes points, for being one, for its length and for its commas, to its container
 and half of them to the container around it. A container's points are discounted by the share of
-its text that lies in links. The best container is kept, with those of its siblings that score
-well themselves, and their text blocks are returned in page order.
+its text that lies in links. The article element around the best container is kept whole. Without
+one, the best container is kept, with what stands beside it or beside the elements around it, unless
+that is mostly links or a mere line. The text blocks are returned in page order.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from pyspark.sql import DataFrame
 DROPPED = frozenset(
     "script style noscript template head title nav header footer aside form button select option textarea input label "
     "iframe object embed svg canvas audio video map dialog menu".split())
+#: Elements that are part of an article however short they are.
+CONTENT = frozenset("section p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure details".split())
+#: Points that any other element beside the best container needs: those of a paragraph of 100 characters with a comma.
+LEAST_POINTS = 3.0
+#: Elements with a larger share of their text in links are lists of links.
+MOST_LINKED = 0.25
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin and end a block of text.
@@ -69,33 +76,33 @@ def main_text(page: str | None) -> str:
     nodes, blocks = _read(page or "", _layout(page or ""))
     if not blocks:
         return ""
-    for text, owner, _ in blocks:
+    size, links, worth = [0], [0], [0.0]
+    for text, owner, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = owner.parent if owner.parent and (owner.tag == "p" or owner.tag in HEADINGS) else owner
         container.points += points
         if container.parent:
             container.parent.points += points / 2
-    size = [0]
-    links = [0]
-    for text, _, linked in blocks:
         size.append(size[-1] + len(text))
         links.append(links[-1] + linked)
+        worth.append(worth[-1] + points)
 
-    def score(node: Node) -> float:
+    def linked_share(node: Node) -> float:
         length = size[node.last] - size[node.first]
-        return node.points * (1 - (links[node.last] - links[node.first]) / length) if length else 0.0
-
-    best = max(nodes, key=score)
-    least = 0.2 * score(best)
-    chosen = [best, *(n for n in nodes if n.parent is best.parent and n is not best and best.parent
-                      and (score(n) >= least > 0 or n.tag in HEADINGS or n.tag == "p" and _prose(n, size, links)))]
-    kept = sorted({i for node in chosen for i in range(node.first, node.last)})
-    return "\n".join(blocks[i][0] for i in kept)
-
-
-def _prose(node: Node, size: list[int], links: list[int]) -> bool:
-    length = size[node.last] - size[node.first]
-    return length > 0 and links[node.last] - links[node.first] < 0.25 * length
+        return (links[node.last] - links[node.first]) / length if length else 1.0
+
+    best = max(nodes, key=lambda n: n.points * (1 - linked_share(n)))
+    path = list(best.path())
+    article = next((n for n in reversed(path) if n.tag == "article"), None)
+    chosen = article or best
+    around = {chosen.parent} if article else set(path[1:])
+    beside = [n for n in nodes if n.parent in around and n not in path and (
+        n.tag in HEADINGS or linked_share(n) < MOST_LINKED and (n.tag in CONTENT or worth[n.last] - worth[n.first] >= LEAST_POINTS))]
+    kept = {i for node in [chosen, *beside] for i in range(node.first, node.last)}
+    # Text that stands beside the container without an element of its own.
+    kept |= {i for i, (text, owner, linked) in enumerate(blocks)
+             if owner in around and owner.tag not in ("", "html", "body") and linked < MOST_LINKED * len(text)}
+    return "\n".join(blocks[i][0] for i in sorted(kept))
 
 
 def _layout(page: str) -> set[int]:

@@ -186,6 +186,20 @@ def test_layout_classes_around_the_article(page, expected):
     assert extraction.main_text(page) == expected
 
 
+LONG = "<p>A long paragraph, with commas, that goes on.</p>" * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><section>{}</section><section><p>Short one.</p><p>Short two.</p></section></article>",
+    "<div><h1>Head</h1><div><div>{}</div><ul><li>Short one.</li><li>Short two.</li></ul></div><ul><li><a href=/x>Link</a></ul></div>",
+    "<h1>Head</h1><div>{}</div><table><tr><td>Short one.<td>Short two.</table><div>(c) 2026</div>",
+    "<main><h1>Head</h1><div>{}</div><blockquote>Short one.</blockquote>Short two.</main>",
+])
+def test_short_parts_of_an_article_stay(page):
+    lines = extraction.main_text(page.format(LONG)).split("\n")
+    assert len(lines) == 23 and [lines[0], *lines[-2:]] == ["Head", "Short one.", "Short two."]
+
+
 def test_pages_of_the_tables(spark, data_root):
     for name in ("sf0.01", "odd"):
         pages = {r.page_id: r for r in spark.read.parquet(os.path.join(data_root, name, "pages.parquet")).collect()}
