@@ -15,6 +15,7 @@ language with very many texts costs no more than others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from storeflow.llm import words
 from storeflow.session import shared_dir
 
 BUCKETS = 1 << 16
-#: Languages that a smaller share of the rows declare aren't modelled; so there are at most 200.
-LEAST_SHARE = 0.005
+#: Languages that fewer rows declare aren't modelled, however large the corpus.
+LEAST_TEXTS = 3
+#: Languages whose words a task counts at a time.
+COUNTED = 64
 #: A long text counts for no more than so many independent words.
 EVIDENCE_WORDS = 12.0
 #: Share of markup declarations that are taken to be right.
@@ -48,28 +51,54 @@ def _features(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (np.stack([whole, endings], 1) % np.uint64(BUCKETS)).astype(np.int64), count
 
 
-def word_frequencies(texts: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log frequency of each bucket in the texts that declare each language."""
+class Frequencies(NamedTuple):
+    """Log frequencies of a language's buckets, and that of all buckets it hasn't used."""
+
+    bucket: np.ndarray
+    used: np.ndarray
+    unused: float
+
+    def whole(self) -> np.ndarray:
+        found = np.full(BUCKETS, self.unused, np.float32)
+        found[self.bucket] = self.used
+        return found
+
+
+def word_frequencies(texts: DataFrame, languages: list[str]) -> list[Frequencies]:
+    """Frequency of the buckets in the texts that declare each language."""
+    places = {language: i for i, language in enumerate(languages)}
+
+    def batch(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        used = {i: np.flatnonzero(n) for i, n in found.items()}
+        columns = [np.repeat(list(used), [len(b) for b in used.values()]), np.concatenate(list(used.values())),
+                   np.concatenate([found[i][b] for i, b in used.items()])]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["language", "bucket", "n"])
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((len(languages), BUCKETS), np.int64)
+        found: dict[int, np.ndarray] = {}
         for part in parts:
-            declared = np.array([languages.index(c) if c in languages else -1 for c in part["declared"].to_pylist()])
+            declared = np.array([places[c] for c in part["declared"].to_pylist()], np.int64)
             for first, text, offsets in words.text_runs(part["text"]):
                 buckets, n = _features(text, offsets)
                 language = np.repeat(declared[first:first + len(n)], n)
-                for i in np.unique(language[language >= 0]):
-                    found[i] += np.bincount(buckets[language == i].ravel(), minlength=BUCKETS)
-        language, bucket = np.nonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(found[language, bucket])],
-                                         names=["language", "bucket", "n"])
+                for i in np.unique(language).tolist():
+                    if i not in found and len(found) == COUNTED:
+                        yield batch(found)
+                        found = {}
+                    found[i] = found.get(i, 0) + np.bincount(buckets[language == i].ravel(), minlength=BUCKETS)
+        if found:
+            yield batch(found)
 
     summed = texts.filter(F.col("declared").isin(languages)).select("text", "declared").mapInArrow(
         count, "language bigint, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    counts = np.full((len(languages), BUCKETS), 0.5)
-    table = summed.toArrow()  # at most BUCKETS rows a language
-    counts[table["language"].to_numpy(), table["bucket"].to_numpy()] += table["n"].to_numpy()
-    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+    table = summed.toArrow().sort_by("language")  # at most BUCKETS rows a language
+    language, bucket, n = (table[c].to_numpy() for c in ("language", "bucket", "n"))
+    edges = np.searchsorted(language, np.arange(len(languages) + 1))
+    frequencies = []
+    for low, high in zip(edges[:-1], edges[1:]):
+        total = n[low:high].sum() + 0.5 * BUCKETS
+        frequencies.append(Frequencies(bucket[low:high].astype(np.int32), np.log((n[low:high] + 0.5) / total).astype(np.float32), float(np.log(0.5 / total))))
+    return frequencies
 
 
 def identify(documents: DataFrame, id_column: str = "doc_id", markup: str | None = "lang", host: str | None = "source",
@@ -93,8 +122,7 @@ def identify(documents: DataFrame, id_column: str = "doc_id", markup: str | None
         (F.col(host) if host else F.nullif(url_host, F.lit(""))).cast("string").alias("host"),
         F.nullif(F.regexp_extract(url_host, r"\.([a-z]+)$", 1), F.lit("")).alias("suffix"))
     shares = named.groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
-    total = shares.agg(F.sum("n")).first()[0] or 0
-    languages = [r.declared for r in shares.filter(F.col("declared").isNotNull() & (F.col("n") >= LEAST_SHARE * total)).orderBy("declared").collect()]
+    languages = [r.declared for r in shares.filter(F.col("declared").isNotNull() & (F.col("n") >= LEAST_TEXTS)).orderBy("declared").collect()]
     if not languages:
         return named.select(F.col("id").alias(id_column), nothing.alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     read = _read_texts(named, languages)
@@ -117,7 +145,7 @@ def _read_texts(named: DataFrame, languages: list[str]) -> DataFrame:
                 weight = EVIDENCE_WORDS / (EVIDENCE_WORDS + n)
                 rows = slice(first, first + len(n))
                 for i, frequency in enumerate(shared.value):
-                    evidence[rows, i] = np.bincount(row, frequency[buckets].sum(1), len(n)) * weight
+                    evidence[rows, i] = np.bincount(row, frequency.whole()[buckets].sum(1), len(n)) * weight
                 best[rows], spoken[rows] = evidence[rows].argmax(1), n > 0
             lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * len(languages), evidence.ravel())
             yield pa.RecordBatch.from_arrays(
@@ -131,16 +159,19 @@ def _read_texts(named: DataFrame, languages: list[str]) -> DataFrame:
 def _fuse(read: DataFrame, languages: list[str], accept: float) -> DataFrame:
     """Add up the evidence. A text's own language is taken out of its host's counts."""
     size = len(languages)
-    own = [(F.col("spoken") & (F.col("best") == i)).cast("double") for i in range(size)]
+    places = F.sequence(F.lit(0), F.lit(size - 1))
+    own = F.transform(places, lambda i: (F.col("spoken") & (F.col("best") == i)).cast("double"))
 
     def counted(*keys: str) -> DataFrame:
         name = f"by_{keys[0]}" if keys else "by_all"
-        return read.groupBy(*keys).agg(F.array(*[F.sum(x) for x in own]).alias(name))
+        found = read.groupBy(*keys, "best").agg(F.sum(F.col("spoken").cast("double")).alias("n"))
+        listed = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(F.col("best").cast("int"), "n"))).alias("found"))
+        return listed.select(*keys, F.transform(places, lambda i: F.coalesce(F.col("found")[i], F.lit(0.0))).alias(name))
 
     joined = read.crossJoin(F.broadcast(counted()))  # a single row
     for key in ("domain", "host", "suffix"):
         joined = joined.join(counted(key).filter(F.col(key).isNotNull()), key, "left")
-    joined = joined.withColumn("own", F.array(*own))
+    joined = joined.withColumn("own", own)
     prior = F.transform("by_all", lambda n: (n + 1.0) / (_total(F.col("by_all")) + size))
     joined = joined.withColumn("prior", prior)
     for key in ("domain", "host"):

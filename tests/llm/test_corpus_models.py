@@ -35,6 +35,13 @@ def test_markup_address_and_host_decide_where_the_text_does_not(spark):
     assert [found[i].accepted for i in range(40, 46)] == [True, True, True, True, False, True]
 
 
+def test_rare_languages_are_found(spark):
+    rows = [("the house and the dog", "en")] * 1500 + [("talo ja koira sekä kissa", "fi")] * 4 + [("talo ja kissa", None)]
+    docs = spark.createDataFrame([(i, *r, None) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    found = language.identify(docs).filter("doc_id >= 1499").orderBy("doc_id").collect()
+    assert [(r.language, r.accepted) for r in found] == [("en", True)] + [("fi", True)] * 5
+
+
 def test_languages_of_odd_rows(odd_rows, no_rows):
     found = language.identify(odd_rows).collect()
     assert len(found) == odd_rows.count()
