@@ -23,11 +23,17 @@ def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.join(broadcast_if_small(ids, ids.count()), docs[key] == F.col("_dropped"), "left_anti")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which tells texts that share an id apart; null for rows without an id."""
+    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+
+
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words and those whose language can't be told. If no document declares
     a language, all stay."""
-    found = language.identify(docs)
-    return without(docs, found.filter("language is not null and not accepted").select("doc_id").distinct())
+    keyed = with_key(docs)
+    found = language.identify(keyed, "_key")
+    return without(keyed, found.filter("language is not null and not accepted").select("_key").distinct(), "_key").drop("_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near duplicates, and one of its rows
     if it repeats. Texts that share an id but no group are separate documents; rows without an id
     all stay."""
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    keyed = with_key(docs)
     found = near_duplicates.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     groups = found.filter("doc_id is not null").select(F.col("doc_id").alias("_key"), "component_id").distinct()
     ids = keyed.filter("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))

@@ -8,6 +8,9 @@ For each text and language the model adds up what speaks for the language:
 * the host, by the languages of its other texts. Hosts with few texts lean on their domain, and
   domains with few on the whole corpus.
 
+One more outcome is that the text is in none of these languages. Its words and endings are all
+equally frequent, so it wins where they are rare in every language.
+
 All frequencies are sums over the whole corpus that combine before they are shuffled, so a host or
 language with very many texts costs no more than others.
 """
@@ -34,6 +37,12 @@ COUNTED = 64
 EVIDENCE_WORDS = 12.0
 #: Share of markup declarations that are taken to be right.
 DECLARED_RIGHT = 0.9
+#: Weight of the outcome that a text is in no known language, before its words are seen.
+UNKNOWN = 0.1
+#: The same if the text declares a known one. Unreadable texts often do, as templates declare one for all.
+UNKNOWN_DECLARED = 0.05
+#: True for every ASCII character that isn't a letter: digits tell no language.
+NOT_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 #: Texts for which the wider group (domain, corpus) stands in when a host's languages are counted.
 PRIOR_TEXTS = 5.0
 
@@ -45,14 +54,15 @@ def code(declared: Column) -> Column:
 
 def _features(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of every word and its ending, and the words of each row."""
-    start, end, count = words.spans(text, offsets, words.NOT_ALPHANUMERIC)
+    start, end, count = words.spans(text, offsets, NOT_LETTER)
     whole = words.hashes(text, start, end)
     endings = words.mixed(words.hashes(text, np.maximum(end - 3, start), end), 1)
     return (np.stack([whole, endings], 1) % np.uint64(BUCKETS)).astype(np.int64), count
 
 
 class Frequencies(NamedTuple):
-    """Log frequencies of a language's buckets, and that of all buckets it hasn't used."""
+    """Log frequencies of a language's buckets, and that of all buckets it hasn't used, each against
+    that in unknown text."""
 
     bucket: np.ndarray
     used: np.ndarray
@@ -97,7 +107,7 @@ def word_frequencies(texts: DataFrame, languages: list[str]) -> list[Frequencies
     frequencies = []
     for low, high in zip(edges[:-1], edges[1:]):
         total = n[low:high].sum() + 0.5 * BUCKETS
-        frequencies.append(Frequencies(bucket[low:high].astype(np.int32), np.log((n[low:high] + 0.5) / total).astype(np.float32), float(np.log(0.5 / total))))
+        frequencies.append(Frequencies(bucket[low:high].astype(np.int32), np.log((n[low:high] + 0.5) * BUCKETS / total).astype(np.float32), float(np.log(0.5 * BUCKETS / total))))
     return frequencies
 
 
@@ -110,8 +120,8 @@ def identify(documents: DataFrame, id_column: str = "doc_id", markup: str | None
     null says nothing. Declarations also teach the words of each language.
 
     Returns the id, ``language``, ``probability`` and ``accepted``: whether the text has words and
-    its language at least the probability ``accept``. A text without words, null or empty, gets the
-    language that the rest speaks for and isn't accepted. If no row declares a language, all
+    its language at least the probability ``accept``. A text without words, such as one of digits,
+    gets the language that the rest speaks for and isn't accepted. If no row declares a language, all
     languages are null.
     """
     shared_dir(documents.sparkSession)
@@ -184,8 +194,9 @@ def _fuse(read: DataFrame, languages: list[str], accept: float) -> DataFrame:
                       ).otherwise(F.transform(known, lambda c: F.lit(1.0)))
     weighed = F.zip_with(F.zip_with("evidence", F.zip_with("prior", "under", lambda a, b: a * b), lambda e, p: e + F.log(p)),
                          declared, lambda e, d: e + F.log(d))
-    scored = joined.select("id", "spoken", weighed.alias("weighed")).withColumn("top", F.array_max("weighed"))
-    chance = 1 / F.aggregate("weighed", F.lit(0.0), lambda s, e: s + F.exp(e - F.col("top")))
+    unknown = F.when(F.array_contains(known, F.col("declared")), UNKNOWN_DECLARED).otherwise(UNKNOWN)
+    scored = joined.select("id", "spoken", weighed.alias("weighed"), F.log(unknown).alias("unknown")).withColumn("top", F.array_max("weighed"))
+    chance = 1 / (F.aggregate("weighed", F.lit(0.0), lambda s, e: s + F.exp(e - F.col("top"))) + F.exp(F.col("unknown") - F.col("top")))
     return scored.select(
         "id", F.element_at(known, F.array_position("weighed", F.col("top")).cast("int")).alias("language"),
         chance.alias("probability"), (F.col("spoken") & (chance >= accept)).alias("accepted"))

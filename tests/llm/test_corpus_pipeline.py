@@ -38,3 +38,12 @@ def test_different_texts_with_one_id_stay(spark):
     docs = spark.createDataFrame([(i, t, "a") for i, t in texts], "doc_id bigint, text string, source string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in left) == texts[:2]
+
+
+def test_unreadable_documents_are_dropped(spark, documents):
+    # Made up for the test: digits, random letters and languages that no document declares.
+    texts = ["2024 17 3.5 991", "xq zvk wqj pfl", "Zażółć gęślą jaźń i pchnij w tę łódź jeża", "こんにちは 世界 今日 は"]
+    docs = documents["sf0.01"]
+    planted = spark.createDataFrame([(-1 - i, t, lang, "src1", len(t)) for i, t in enumerate(texts * 2) for lang in [("en", None)[i // 4]]], docs.schema)
+    left = corpus_pipeline.drop_unreadable(spark, docs.unionByName(planted), "")
+    assert left.filter("doc_id < 0").collect() == [] and left.count() == docs.count()
