@@ -6,7 +6,7 @@ import itertools
 from collections import Counter
 
 import pytest
-from conftest import land
+from landed_rows import land
 from pyspark.sql import functions as F
 
 from storeflow.functions.components import connected_components

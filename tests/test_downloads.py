@@ -8,7 +8,7 @@ import pytest
 from storeflow.plans import tables
 from storeflow.sources import downloads
 
-from conftest import land
+from landed_rows import land
 
 
 def put(folder, table, at, number, text):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import land
+from landed_rows import land
 from storeflow.operators import tables as schemas
 from storeflow.plans import history, jobs, loads, tables
 from storeflow.streaming import loads as streams

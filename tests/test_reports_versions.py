@@ -6,7 +6,7 @@ import pytest
 
 import brute
 import brute_more
-from conftest import land
+from landed_rows import land
 from storeflow.plans import history, quality, sales, tables
 
 CASES = {
