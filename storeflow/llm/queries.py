@@ -12,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.llm import extraction, fingerprints, language, language_model, mixing, near_duplicates, packing, search, token_counts, toxicity
+from storeflow.llm import alignment, extraction, fingerprints, language, language_model, mixing, near_duplicates, packing, search, token_counts, token_files, toxicity
 from storeflow.session import new_folder
 
 RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 #: Weights of the sources in code point order, over and over.
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 #: A document is called toxic from this score on.
@@ -111,3 +113,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(documents, model)
     return scored.select("doc_id", F.coalesce(in_fold(4, 2), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, number of tokens and their checksum, as read back from files of token ids
+    that hold all documents."""
+    files = new_folder(spark, "token-files")
+    token_files.write(table(spark, folder, "documents"), ranks_path(WORD_TOKENIZER), files, end_id=2)
+    return token_files.checksums(token_files.read(spark, files))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual that is in the corpus."""
+    aligned = alignment.align(table(spark, folder, "documents"), ranks_path(RANKS), ranks_path(PIECES),
+                              keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
