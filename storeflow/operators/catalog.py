@@ -152,8 +152,8 @@ def transactions(pages: DataFrame, orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- discount catalog
 
-def discount_catalog(lines: DataFrame) -> DataFrame:
-    """One catalog row per root line of one catalog export.
+def discount_catalog(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One catalog row per root line of a catalog export, with the columns of the line in ``keep``.
 
     The six definition kinds (code or automatic x basic, free shipping, buy-X-get-Y) are decoded
     into one row shape. The redeem code is the first inline code edge; a code discount whose codes
@@ -190,6 +190,7 @@ def discount_catalog(lines: DataFrame) -> DataFrame:
     )
     sel = d.customerSelection
     return joined.select(
+        *[roots[c] for c in keep],
         r.id.alias("discount_id"),
         d.title.alias("title"),
         F.when(has_inline, first_edge.code).otherwise(F.col("child.code")).alias("code"),
