@@ -8,11 +8,15 @@ once (Good-Turing), so all outcomes add up to 1.
 
 Training:
 
-1. Word endings that stand next to the same endings form a class (on a bounded sample).
-2. Tasks go over their part of the sample, each from the same weights; the mean of their gradient
-   steps updates the weights, for a few rounds.
+1. Word endings that stand next to the same endings form a class. Every task counts which endings
+   stand side by side in its documents.
+2. Every document is learned from in one of a few rounds. Tasks go over their documents of the round,
+   each from the same weights; the mean of their gradient steps, by tokens, updates the weights.
 3. All training tokens are counted. Counts of at most ``FREQUENT`` words are sent to every task.
    Rarer words of the texts meet their counts in a join.
+
+What tasks count and learn are vectors of a fixed size. Spark adds them up slice by slice, so that only
+their sum reaches the driver, whatever the number of tasks; no text does.
 """
 
 from __future__ import annotations
@@ -33,10 +37,11 @@ CLASSES = 64
 ENDINGS = 4096
 BUCKETS = 1 << 14
 FREQUENT = 1 << 20
-#: Classes and weights are learned from at most so many documents, chosen by a hash of their ids.
-SAMPLE = 8192
-TASKS = 8
+#: Endings are told apart by so many groups of endings on either side.
+NEIGHBOURS = 64
 ROUNDS = 3
+#: Numbers of a vector that are added up together.
+SLICE = 1 << 14
 #: Tokens that are scored or learned from at a time.
 STEP = 1 << 13
 END = np.uint64(0x5D1F0C2B9A7E4631)
@@ -109,15 +114,50 @@ def class_chances(model: Model, found: np.ndarray) -> np.ndarray:
     return score
 
 
-def learn_classes(texts: pa.Array) -> np.ndarray:
-    """Class of every ending by k-means over the endings next to it; unseen endings share one."""
-    near = np.zeros((ENDINGS, 2 * 512), np.float32)
-    for _, text, offsets in words.text_runs(texts):
-        tokens = read_tokens(text, offsets)
-        same = tokens.row[1:] == tokens.row[:-1]
-        a, b = tokens.ending[:-1][same], tokens.ending[1:][same]
-        for row, column in ((b, a % 512), (a, 512 + b % 512)):
-            near += np.bincount(row * 1024 + column, minlength=near.size).reshape(near.shape)
+def add_up(vectors: DataFrame, size: int) -> np.ndarray:
+    """Sum of the vectors that tasks give as slices (``slice, numbers``), each added up by one task."""
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for part in parts:
+            for place, numbers in zip(part["slice"].to_pylist(), part["numbers"]):
+                numbers = np.frombuffer(numbers.as_buffer(), np.float32).astype(np.float64)
+                total[place] = total[place] + numbers if place in total else numbers
+        yield _slices(total)
+
+    found = np.zeros(size, np.float32)
+    for row in vectors.repartition("slice").mapInArrow(add, "slice int, numbers binary").toArrow().to_pylist():
+        numbers = np.frombuffer(row["numbers"], np.float32)
+        found[row["slice"] * SLICE:][:len(numbers)] = numbers
+    return found
+
+
+def _slices(numbers: dict[int, np.ndarray]) -> pa.RecordBatch:
+    data = [n.astype(np.float32).tobytes() for n in numbers.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.int32()), pa.array(data, pa.binary())], names=["slice", "numbers"])
+
+
+def _sliced(vector: np.ndarray) -> pa.RecordBatch:
+    return _slices({i: part for i in range(-(-len(vector) // SLICE)) if (part := vector[i * SLICE:(i + 1) * SLICE]).any()})
+
+
+def count_neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each ending has an ending of each group before and after it."""
+    width = 2 * NEIGHBOURS
+    near = np.zeros(ENDINGS * width, np.int64)
+    for part in parts:
+        for _, text, offsets in words.text_runs(part["text"]):
+            tokens = read_tokens(text, offsets)
+            same = tokens.row[1:] == tokens.row[:-1]
+            a, b = tokens.ending[:-1][same], tokens.ending[1:][same]
+            for row, column in ((b, a % NEIGHBOURS), (a, NEIGHBOURS + b % NEIGHBOURS)):
+                near += np.bincount(row * width + column, minlength=near.size)
+    yield _sliced(near)
+
+
+def classify(near: np.ndarray) -> np.ndarray:
+    """Class of every ending by k-means over what stands next to it; unseen endings share one."""
+    near = near.reshape(ENDINGS, 2 * NEIGHBOURS)
     total = near.sum(1)
     shape = np.sqrt(near / np.maximum(total, 1)[:, None])
     centres = shape[np.argsort(-total, kind="stable")[:CLASSES]].copy()
@@ -129,51 +169,48 @@ def learn_classes(texts: pa.Array) -> np.ndarray:
     return chosen
 
 
-def learn(model: Model, texts: pa.Array, rate: float) -> np.ndarray:
-    """Change of the weights by one pass of gradient steps over the texts."""
+def learn(model: Model, parts: Iterator[pa.RecordBatch], rate: float) -> tuple[np.ndarray, int]:
+    """Change of the weights by one pass of gradient steps over a task's texts, and their tokens."""
     own = Model(model.classes, model.weights.copy())
-    square = np.full(BUCKETS, 1e-2, np.float32)
-    for _, text, offsets in words.text_runs(texts):
-        tokens = read_tokens(text, offsets)
-        found, truth = features(tokens), model.classes[tokens.ending]
-        for i in range(0, len(truth), STEP):
-            part = found[i:i + STEP]
-            slope = class_chances(own, part)
-            slope[np.arange(len(part)), truth[i:i + STEP]] -= 1
-            for column in part.T:
-                order = np.argsort(column, kind="stable")
-                rows, first = np.unique(column[order], return_index=True)
-                step = np.add.reduceat(slope[order], first)
-                square[rows] += (step**2).mean(1)
-                own.weights[rows] -= rate * step / np.sqrt(square[rows])[:, None]
-    return own.weights - model.weights
-
-
-def _column(table: pa.Table, name: str) -> pa.Array:
-    return pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], table.schema.field(name).type)
-
-
-def train(documents: DataFrame, sample: int = SAMPLE, rounds: int = ROUNDS, rate: float = 0.1) -> Model:
-    """Learn classes and weights from at most ``sample`` of the ``documents`` (``doc_id, text``)."""
+    square, size = np.full(BUCKETS, 1e-2, np.float32), 0
+    for part in parts:
+        for _, text, offsets in words.text_runs(part["text"]):
+            tokens = read_tokens(text, offsets)
+            found, truth = features(tokens), model.classes[tokens.ending]
+            size += len(truth)
+            for i in range(0, len(truth), STEP):
+                _step(own, square, found[i:i + STEP], truth[i:i + STEP], rate)
+    return own.weights - model.weights, size
+
+
+def _step(own: Model, square: np.ndarray, found: np.ndarray, truth: np.ndarray, rate: float) -> None:
+    slope = class_chances(own, found)
+    slope[np.arange(len(found)), truth] -= 1
+    for column in found.T:
+        order = np.argsort(column, kind="stable")
+        rows, first = np.unique(column[order], return_index=True)
+        step = np.add.reduceat(slope[order], first)
+        square[rows] += (step**2).mean(1)
+        own.weights[rows] -= rate * step / np.sqrt(square[rows])[:, None]
+
+
+def train(documents: DataFrame, rounds: int = ROUNDS, rate: float = 0.1) -> Model:
+    """Learn classes and weights from all ``documents`` (``doc_id, text``), each in one of the rounds."""
     spark = documents.sparkSession
-    ids = documents.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    # At most ``sample`` numbers.
-    chosen = documents.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.lit(TASKS))).repartition(TASKS, "part").sortWithinPartitions("part", "doc_id", "text").checkpoint()
-    classes = learn_classes(_column(chosen.select("text").toArrow(), "text"))
+    vector = "slice int, numbers binary"
+    classes = classify(add_up(documents.select("text").mapInArrow(count_neighbours, vector), ENDINGS * 2 * NEIGHBOURS))
     model = Model(classes, np.zeros((BUCKETS, CLASSES), np.float32))
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
         def step(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts = [part["text"] for part in parts]
-            if texts:
-                change = learn(shared.value, pa.concat_arrays(texts), rate / (1 + turn))
-                yield pa.RecordBatch.from_arrays([pa.array([change.astype(np.float16).tobytes()], pa.binary())], names=["change"])
-
-        changes = [np.frombuffer(r.change, np.float16).reshape(BUCKETS, CLASSES) for r in chosen.mapInArrow(step, "change binary").collect()]
-        if changes:
-            model = Model(classes, model.weights + np.mean(changes, 0, dtype=np.float32))
+            change, size = learn(shared.value, parts, rate / (1 + turn))
+            if size:
+                yield _sliced(np.append(change * np.float32(size), np.float32(size)))
+
+        own = documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == turn).select("text")
+        change = add_up(own.mapInArrow(step, vector), BUCKETS * CLASSES + 1)
+        model = Model(classes, model.weights + change[:-1].reshape(BUCKETS, CLASSES) / max(1.0, change[-1]))
     return model
 
 

@@ -115,6 +115,24 @@ def test_outcomes_of_the_language_model_add_up_to_one(spark):
     assert sum(10 ** found[1000 + i] for i in range(7)) < 1
 
 
+def test_every_training_document_shapes_the_model(spark):
+    random = np.random.default_rng(6)
+    texts = [" ".join(random.choice(["ta", "ke", "mo", "li", "su", "ra"], 12)) for _ in range(300)]
+    probe = (9999, "zin zan zin zan zin zan")
+
+    def score(*planted):
+        rows = [(i, t) for i, t in enumerate([*texts, *planted])] + [probe]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+        return language_model.train(docs.filter("doc_id < 9999")), language_model.score(docs, F.col("doc_id") == 9999).filter("doc_id = 9999").first()
+
+    (plain, without), (shaped, learned) = score("zan zin " * 40), score(*["zin zan " * 40] * 3)
+    assert learned.score > without.score and not np.array_equal(plain.weights, shaped.weights)
+    # One document more or less changes the weights, wherever it stands.
+    for place in (0, 299):
+        less = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if i != place], "doc_id bigint, text string")
+        assert not np.array_equal(language_model.train(less).weights, language_model.train(spark.createDataFrame(list(enumerate(texts)), less.schema)).weights)
+
+
 def test_language_model_of_odd_rows(odd_rows, no_rows):
     assert language_model.score(odd_rows, F.col("doc_id") == 7).count() == odd_rows.count()
     untrained = language_model.score(odd_rows, F.lit(True)).collect()
