@@ -9,29 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 FAILFAST = {"mode": "FAILFAST"}
+#: A field that no document has.
+END = "end of text"
 
 
-def whole_object(text: Column, ddl: str | StructType, options: dict[str, str]) -> Column:
+def whole_object(text: Column, ddl: str | StructType, options: dict[str, str], required: bool = False) -> Column:
     """A text that is one JSON object and nothing else -> struct; otherwise null, or a failure if
-    ``options`` ask for it. An empty text is null in any case, as filters may run later.
+    ``required``. An empty text is null in any case, as filters may run later.
 
-    Spark stops reading at the end of the first object. So the text is read as a field of another
-    object, whose last field is only found if nothing follows the text.
+    Spark stops reading at the end of the first value. So the text is read as the first of two elements of
+    an array, whose second one is only found in its place if nothing follows the text.
     """
     fields = StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl
-    frame = StructType().add("value", fields).add("end", "integer")
-    framed = F.from_json(F.concat(F.lit('{"value":'), F.nullif(text, F.lit("")), F.lit(',"end":1}')), frame, options)
-    # In a lambda the parsed object is a variable, so that it isn't parsed for each use.
-    return F.transform(F.array(framed), lambda o: F.when(o["end"] == 1, o["value"]))[0]
+    framed = F.from_json(F.concat(F.lit("["), F.nullif(text, F.lit("")), F.lit(f',{{"{END}":1}}]')),
+                         ArrayType(StructType([*fields, StructField(END, IntegerType())])), options)
 
+    def one(found: Column) -> Column:
+        alone = F.when((F.size(found) == 2) & (found[1][END] == 1) & found[0].isNotNull(), found[0])
+        failure = F.raise_error(F.concat(F.lit("malformed JSON: "), text))
+        return alone.when(text != "", failure) if required else alone
 
-def _required(text: Column, parsed: Column) -> Column:
-    """Fail on a text that isn't an object."""
-    failure = F.raise_error(F.concat(F.lit("malformed JSON: "), text))
-    return F.transform(F.array(parsed), lambda o: F.when(F.coalesce(text == "", F.lit(True)) | o.isNotNull(), o).otherwise(failure))[0]
+    # In a lambda the parsed array is a variable, so that it isn't parsed for each use.
+    return F.transform(F.array(framed), one)[0]
 
 
 def bulk_records(lines: DataFrame, ddl: str, *, keep: tuple[str, ...] | None = None) -> DataFrame:
@@ -50,7 +52,7 @@ def bulk_records(lines: DataFrame, ddl: str, *, keep: tuple[str, ...] | None = N
     return lines.filter(F.col("line") != "").select(
         *keep,
         checked.alias("keys"),
-        _required(F.col("line"), whole_object(F.col("line"), ddl, FAILFAST)).alias("rec"),
+        whole_object(F.col("line"), ddl, FAILFAST, required=True).alias("rec"),
     )
 
 
@@ -64,7 +66,7 @@ def is_root() -> Column:
 
 def parse_doc(docs: DataFrame, ddl: str, column: str = "doc") -> Column:
     """One API document -> struct; a malformed document fails the job."""
-    return _required(F.col(column), whole_object(F.col(column), ddl, FAILFAST))
+    return whole_object(F.col(column), ddl, FAILFAST, required=True)
 
 
 def parse_object(text: Column, ddl: str) -> Column:

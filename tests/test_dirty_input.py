@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storeflow.functions.components import connected_components
 from storeflow.functions.sequences import exact_percentiles
 from storeflow.plans import quality, sales, tables
+from storeflow.sources import json
 
 T0 = dt.datetime(2025, 11, 1, 0, 40, tzinfo=dt.timezone.utc)
 T1 = T0 + dt.timedelta(days=1)
@@ -94,3 +95,19 @@ def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(200, 260)] + [(7, 7), (300, 299), (299, 300)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
     assert found == {i: 0 for i in range(51)} | {i: 100 for i in (100, *range(200, 260))} | {299: 299, 300: 299}
+
+
+MALFORMED = ['{"id":"1"},"b":2', '{"id":"1"}]junk', '{"id":"1"},{"id":"2"}', '{"id":"1"} x', '[{"id":"1"}]', '"id"', "7", '{"id":"1"', '{"id":"1"}]', '{"id":"1"}}', "null"]
+
+
+@pytest.mark.parametrize("text", MALFORMED)
+def test_text_around_an_object_is_refused(spark, text):
+    lines = spark.createDataFrame([(text,), ('{"id":"1"}',), ("",), (None,), (' {"id":null, "x":[1]}\n',)], "line string")
+    read = json.parse_object(F.col("line"), "id string")
+    assert [r[0] and r[0].id for r in lines.select(read).collect()] == [None, "1", None, None, None]
+    assert [r[0] is not None for r in lines.select(read).collect()] == [False, True, False, False, True]
+    good = lines.filter(F.coalesce(F.col("line") != text, F.lit(True)))
+    assert good.select(json.parse_doc(good, "id string", "line")).count() == 4
+    for refused in (lines.select(json.parse_doc(lines, "id string", "line")), json.bulk_records(lines, "id string")):
+        with pytest.raises(Exception):
+            refused.collect()
