@@ -38,15 +38,21 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 #: Elements that keep their content whatever their class says.
 KEPT = frozenset("html body main article".split())
-#: Words in a class, id or role that mark what surrounds an article. Forms such as has-sidebar mark a
-#: layout instead.
-AROUND = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|sidebar|widget|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|header|masthead|footer|comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommended|"
-    r"newsletter|subscribe|signup|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|paywall|search|pagination|pager|"
-    r"contentinfo|complementary|hidden)(?=$|[\s_-])", re.I)
+#: Words that mark what surrounds an article, where a class, id or role is made of them and of layout words alone:
+#: "related-posts" is such a mark, "related-work" a topic.
+AROUND = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo promotion banner sidebar widget menu nav navbar navigation breadcrumb "
+    "breadcrumbs header masthead footer comment comments commentlist disqus replies respond share sharing social related recommended newsletter subscribe "
+    "signup cookie cookies consent gdpr notice alert popup modal overlay paywall search pagination pager contentinfo complementary hidden".split())
 #: Those of them that mark readers' texts, which may be longer than the article.
-DISCUSSION = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:comments?|commentlist|disqus|replies|respond)(?=$|[\s_-])", re.I)
+DISCUSSION = frozenset("comment comments commentlist disqus replies respond".split())
+LAYOUT = frozenset(
+    "a an and area article articles aside bar block blog body bottom box btn button buttons card cards center col column container content div element "
+    "entry fixed foot footer form global group head holder icon icons img inner inline item items js large left link links list local main mobile "
+    "module more outer page panel placeholder post posts primary right row secondary section site slot small sticky story stories text the thread title "
+    "top unit user view wrap wrapper".split())
+#: Forms such as has-sidebar mark a layout.
+MENTIONED = re.compile(r"(?:has|no|with|without)[_-]\S+", re.I)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)|"
     r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S | re.I)
@@ -54,6 +60,15 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 
+def marked(marks: str, words: frozenset[str]) -> bool:
+    """Whether a class, id or role in ``marks`` speaks of ``words``, beside layout only."""
+    for mark in MENTIONED.sub("", marks).lower().split():
+        parts = [part for part in re.split(r"[_\W\d]+", mark) if part]
+        if not words.isdisjoint(parts) and all(part in AROUND or part in LAYOUT or len(part) < 2 for part in parts):
+            return True
+    return False
+
+
 class Node:
     """An element, with the positions of the text blocks inside it."""
 
@@ -183,9 +198,9 @@ def _read(page: str, layout: set[int] | None) -> tuple[list[Node], list[tuple[st
         if tag in VOID:
             continue
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(rest)) if "=" in rest else ""
-        around = marks and layout is not None and found.start() not in layout and AROUND.search(marks)
+        around = marks and layout is not None and found.start() not in layout and tag not in HEADINGS and marked(marks, AROUND)
         dropped = open_ones[-1].dropped or tag in DROPPED or tag not in KEPT and bool(around or rest and HIDDEN.search(rest))
-        discussion = open_ones[-1].discussion or tag not in ("html", "body") and bool(marks and DISCUSSION.search(marks))
+        discussion = open_ones[-1].discussion or tag not in ("html", "body") and marked(marks, DISCUSSION)
         node = Node(tag, open_ones[-1], dropped, len(blocks), found.start(), discussion)
         open_ones.append(node)
         if not dropped and tag in BLOCKS:

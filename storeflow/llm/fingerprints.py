@@ -3,8 +3,11 @@
 The terms of a text are its pairs of neighbouring words. Each term's hash votes, with a weight that
 grows as the root of the term's frequency, for or against every bit. The share of bits in which two
 fingerprints differ grows with the angle between the texts' term weights, so its cosine estimates
-their likeness. Near fingerprints are found in tables of permuted blocks
-(:func:`storeflow.llm.hamming.near_links`).
+their likeness.
+
+Near copies are found by the first ``SEARCHED`` bits, in tables of permuted blocks
+(:func:`storeflow.llm.hamming.near_links`). Of texts with 50 to 2,000 words, one changed word moves at most
+``RADIUS`` of these bits in over nine of ten cases, while those of unrelated texts differ in about half.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.hints import broadcast_if_small
@@ -23,6 +26,10 @@ from storeflow.llm.hamming import distance, near_links
 from storeflow.session import shared_dir
 
 BITS = 256
+SEARCHED = 64
+RADIUS = 5
+#: Any two of these blocks are the key of a table.
+SEARCH_BLOCKS = RADIUS + 2
 #: Terms whose votes are counted at a time.
 STEP = 1 << 13
 
@@ -46,20 +53,25 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return max(0.0, float(np.cos(np.pi * distance(a, b) / BITS)))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 5) -> DataFrame:
-    """Links that connect the ids of all ``fingerprints`` (``id, fingerprint``) within ``radius``
-    bits."""
-    return near_links(fingerprints, radius, radius + 1, BITS)
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Links that connect the ids of all ``fingerprints`` (``id, fingerprint``) of which the first
+    ``SEARCHED`` bits differ in at most ``radius`` places."""
+    return near_links(fingerprints.select("id", _searched()), radius, radius + SEARCH_BLOCKS - RADIUS, SEARCHED)
+
 
+def _searched() -> Column:
+    return F.substring("fingerprint", 1, SEARCHED // 8).alias("fingerprint")
 
-def with_near_copies(rows: DataFrame, radius: int = 5) -> DataFrame:
-    """``rows`` (``doc_id, fingerprint`` and others) with ``near_copy``: whether another row's
-    fingerprint lies within ``radius`` bits. Rows without an id only find equal fingerprints."""
-    classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows")).checkpoint()
+
+def with_near_copies(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``rows`` (``doc_id, fingerprint`` and others) with ``near_copy``: whether another row has a near
+    fingerprint, as :func:`near_fingerprints` finds them. Rows without an id only find those with equal
+    bits."""
+    classes = rows.select("doc_id", _searched()).groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows")).checkpoint()
     linked = near_fingerprints(classes, radius).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     near = classes.join(linked, "id", "left_semi").unionByName(classes.filter("rows > 1").select("id", "fingerprint", "rows")).select(
         F.col("fingerprint").alias("_near")).distinct().checkpoint()
-    return (rows.join(broadcast_if_small(near, near.count()), rows["fingerprint"] == F.col("_near"), "left")
+    return (rows.join(broadcast_if_small(near, near.count()), F.substring(rows["fingerprint"], 1, SEARCHED // 8) == F.col("_near"), "left")
             .withColumn("near_copy", F.col("_near").isNotNull()).drop("_near"))
 
 

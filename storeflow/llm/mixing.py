@@ -27,6 +27,8 @@ from storeflow.session import shared_dir
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The corpus is cut into about so many shards at most, besides one for each source.
 SHARDS = 10_000
+#: A source whose target holds fewer blocks than this has smaller ones, down to single words.
+LEAST_BLOCKS = 64
 #: Primes above any number of blocks in a shard: stepping by one visits every block once.
 STEPS = (2147483659, 2147483693, 2147483713, 2147483743, 2147483777, 2147483783, 2147483813)
 
@@ -133,9 +135,11 @@ def _plan(documents: DataFrame, carried: list[Column | str], weigh: Callable[[li
         shards.setdefault(row.source, []).append(row)
     quotas = apportion(targets, round(sum(targets) / block_words), [-int(-limit * n // block_words) for n in sizes])
     cells = []
-    for row, quota in zip(sources, quotas):
-        own = shards[row.source]
-        blocks = [max(1, round(cell["size"] / block_words)) for cell in own]
+    for row, quota, target in zip(sources, quotas, targets):
+        own, words_each = shards[row.source], max(1, min(block_words, int(target / LEAST_BLOCKS)))
+        if words_each < block_words:
+            quota = round(target / words_each)
+        blocks = [max(1, round(cell["size"] / words_each)) for cell in own]
         held = apportion([cell["size"] for cell in own], quota, [int(limit * n) for n in blocks])
         for cell, n, taken in zip(own, blocks, held):
             pick = random.Random(f"{seed} {row.source} {cell.shard}")

@@ -87,7 +87,8 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 1024, open_windows
          end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Tokenize ``documents`` (``doc_id, text``) and pack all tokens into sequences of ``window``.
 
-    Every document ends with ``end_id``, so a null or empty text is that one token. Returns a row
+    Every document ends with ``end_id``, so a null or empty text is that one token. The end-of-text token's
+    name in a text is that token. Returns a row
     for each piece of a document: ``doc_id, start`` (the document's tokens before it), ``length,
     ids_crc32`` (of its ids as little-endian 32-bit numbers), ``doc_tokens, sequence_id, offset``
     (its place in the sequence) and ``ids`` (those numbers; null unless ``keep_ids``). Each token
@@ -103,7 +104,7 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 1024, open_windows
         encoder = encoding(ranks.value)
         for part in parts:
             for doc, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 yield Piece(doc, 0, ids, len(ids))
 
     def fill(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import tiktoken
 
 #: How this vocabulary family splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
 def read_ranks(path: str) -> bytes:
@@ -19,7 +20,8 @@ def read_ranks(path: str) -> bytes:
 
 @functools.lru_cache(maxsize=4)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer; the text of special tokens is ordinary text to it."""
+    """The tokenizer. The end of a text is the id after all ranks; ``encode_ordinary`` takes its name in a
+    text for ordinary text, ``encode`` with ``allowed_special="all"`` for that token."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    found = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={END_OF_TEXT: len(found)}, mergeable_ranks=found)

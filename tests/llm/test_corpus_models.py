@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from storeflow.llm import extraction, fingerprints, language, language_model, queries, search, toxicity
 
 
+def test_parts_of_an_article_stay_whatever_their_topic():
+    text = "A sentence of the article, long enough to count, with commas, and more of it. " * 3
+    parts = ['<h2 id="search-algorithms">Search algorithms</h2>', '<h2 id="comments">On comments</h2>', '<section id="comments-on-the-law"><p>The law.</p></section>',
+             '<h2 id="related-work">Related work</h2>', '<table class="hidden-gems"><tr><td>Gems</td></tr></table>']
+    around = ['<div class="sidebar-left"><p>Side</p></div>', '<div id="comments"><p>First!</p></div>', '<div class="related-posts"><a href="/">More</a></div>',
+              '<div class="ad-slot-3"><p>Buy</p></div>', '<p class="cookie-notice">Cookies</p>']
+    page = f"<html><body><article><p>{text}</p>{''.join(parts)}{''.join(around)}<p>{text}</p></article></body></html>"
+    found = extraction.main_text(page).split("\n")
+    assert found == [text.strip(), "Search algorithms", "On comments", "The law.", "Related work", "Gems", text.strip()]
+
+
 def test_languages_match_the_declared_ones(documents):
     docs = documents["sf0.01"]
     declared = {r.doc_id: r.lang for r in docs.collect()}
@@ -163,18 +174,36 @@ def test_fingerprints_of_odd_rows(odd_rows, no_rows):
     assert fingerprints.compare_with_next(no_rows).count() == 0
 
 
+def test_copies_with_a_changed_word_are_found(spark, documents):
+    random = np.random.default_rng(4)
+    texts = sorted({r.text for r in documents["sf0.01"].collect() if r.text and len(r.text.split()) >= 50})
+    rows = [(i, fingerprints.fingerprint(t).tobytes()) for i, t in enumerate(texts)]
+    alone = {r.doc_id for r in fingerprints.with_near_copies(spark.createDataFrame(rows, "doc_id bigint, fingerprint binary")).collect() if not r.near_copy}
+    for i in sorted(alone):
+        words = texts[i].split(" ")
+        words[random.integers(len(words))] = "otherwise"
+        rows.append((1_000_000 + i, fingerprints.fingerprint(" ".join(words)).tobytes()))
+    prints = spark.createDataFrame(rows, "doc_id bigint, fingerprint binary").cache()
+    found = {r.doc_id for r in fingerprints.with_near_copies(prints).collect() if r.near_copy}
+    assert len(found & alone) > 0.9 * len(alone) > 100
+    # No link between texts that aren't alike.
+    bits = {i: np.frombuffer(value, "<u8") for i, value in rows}
+    links = fingerprints.near_fingerprints(prints.withColumnRenamed("doc_id", "id")).collect()
+    assert links and min(fingerprints.likeness(bits[r.a], bits[r.b]) for r in links) > 0.8
+
+
 def test_near_fingerprints_are_found(spark):
     random = np.random.default_rng(2)
     values = random.integers(0, 256, (60, 32), dtype=np.uint8)
     for i in range(30):
         values[30 + i] = values[i]
-        for bit in random.choice(256, i % 12, replace=False):
+        for bit in random.choice(64, i % 12, replace=False):
             values[30 + i, bit // 8] ^= 1 << bit % 8
     rows = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(values)], "id bigint, fingerprint binary")
-    found = {(r.a, r.b) for r in fingerprints.near_fingerprints(rows, 7).collect()}
-    assert found == {(i, 30 + i) for i in range(30) if i % 12 <= 7}
+    found = {(r.a, r.b) for r in fingerprints.near_fingerprints(rows).collect()}
+    assert found == {(i, 30 + i) for i in range(30) if i % 12 <= 5}
     again = rows.withColumnRenamed("id", "doc_id").union(rows.filter("id = 8"))
-    copies = {r.doc_id for r in fingerprints.with_near_copies(again, 7).collect() if r.near_copy}
+    copies = {r.doc_id for r in fingerprints.with_near_copies(again).collect() if r.near_copy}
     assert copies == {8, *(i for pair in found for i in pair)}
 
 

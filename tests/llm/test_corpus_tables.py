@@ -69,6 +69,12 @@ def test_mixed_texts_hold_the_taken_words(documents):
     assert words == {d: n for d, n in taken.items() if n}
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "word " * 500, "b") for i in range(40)] + [(100, "ten words are all that this small source has got", "a"), (101, "one", "c")]
+    found = mixing.plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), queries.mix_weights).collect()
+    assert {(r.source, r.target, r.taken) for r in found if r.source != "b"} == {("a", 20.0, 20), ("c", 2.0, 2)}
+
+
 def test_mix_of_odd_rows(odd_rows, no_rows):
     found = mixing.plan_mix(odd_rows, queries.mix_weights).collect()
     assert len(found) == odd_rows.count()
@@ -119,6 +125,13 @@ def test_packed_pieces_hold_every_token_once(documents, name):
     assert sum(n < 1024 for n in lengths) <= 1 and max(lengths) == 1024
 
 
+def test_the_end_of_a_text_may_be_named_in_it(spark):
+    text = "one<|endoftext|>two"
+    pieces, _ = packed(spark.createDataFrame([(1, text)], "doc_id bigint, text string"))
+    own = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.frombuffer(pieces[0].ids, "<u4").tolist() == [*own.encode(text, add_special_tokens=False).ids, 0] and 50256 in np.frombuffer(pieces[0].ids, "<u4")
+
+
 def test_packing_odd_rows(odd_rows, no_rows):
     pieces, _ = packed(odd_rows, 16, open_windows=2, keep_ids=False)
     assert {p.doc_id for p in pieces} == {r.doc_id for r in odd_rows.collect()} and all(p.ids is None for p in pieces)
