@@ -28,8 +28,12 @@ from storeflow.llm.tokenizer import encoding, read_ranks
 from storeflow.session import shared_dir
 
 FREQUENT = 1 << 20
+#: Ids are kept as 16-bit numbers, which both vocabularies fit.
+IDS = "<u2"
 #: Pairs of ids that a task gathers before it passes on their counts.
-GATHERED = 1 << 22
+GATHERED = 1 << 19
+#: Tokens that are aligned at a time, in bytes.
+RUN_BYTES = 1 << 17
 
 
 class Vocabularies(NamedTuple):
@@ -72,6 +76,8 @@ def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[by
 @functools.lru_cache(maxsize=2)
 def vocabularies(ranks: bytes, model: bytes) -> Vocabularies:
     encoder, (processor, of_b) = encoding(ranks), _pieces(model)
+    if max(encoder.n_vocab, len(of_b)) > 1 << 16:
+        raise ValueError("a vocabulary has more than 65536 tokens")
     of_a = [encoder.decode_single_token_bytes(i) for i in range(encoder.n_vocab)]
     # Single bytes may also be fallback tokens: the token that stands for itself comes first.
     ids = {token: i for i, token in reversed(list(enumerate(of_b))) if token and not processor.is_byte(i)}
@@ -112,7 +118,7 @@ def _numbers(size: int) -> np.ndarray:
 
 
 def _tokenize(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
-    """``row, doc_id, a, b``: both tokenizers' ids as 32-bit numbers, none where their bytes differ from
+    """``row, doc_id, a, b``: both tokenizers' ids as numbers of type ``IDS``, none where their bytes differ from
     the text's with a space before it."""
     shared = documents.sparkSession.sparkContext.broadcast((ranks, model))
 
@@ -126,8 +132,8 @@ def _tokenize(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
                 ids_a, ids_b = [], []
                 for own, b in zip(texts, found):
                     same = own and b"".join([of_b[i] for i in b]) == b" " + own
-                    ids_a.append(np.array(encoder.encode_ordinary(" " + own.decode()) if same else [], "<u4").tobytes())
-                    ids_b.append(np.array(b if same else [], "<u4").tobytes())
+                    ids_a.append(np.array(encoder.encode_ordinary(" " + own.decode()) if same else [], IDS).tobytes())
+                    ids_b.append(np.array(b if same else [], IDS).tobytes())
                 rows = pa.array(np.arange(row, row + len(texts)))
                 row += len(texts)
                 yield pa.RecordBatch.from_arrays([rows, part["doc_id"].slice(first, len(texts)), pa.array(ids_a, pa.binary()), pa.array(ids_b, pa.binary())],
@@ -141,8 +147,8 @@ def _runs(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
     sizes = np.cumsum([0, *(len(ids.as_buffer()) for ids in part["a"])])
     first = 0
     while first < len(part):
-        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + words.RUN_BYTES, "right")) - 1)
-        ids = [[np.frombuffer(v.as_buffer(), "<u4") for v in part[c].slice(first, last - first)] for c in ("a", "b")]
+        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + RUN_BYTES, "right")) - 1)
+        ids = [[np.frombuffer(v.as_buffer(), IDS) for v in part[c].slice(first, last - first)] for c in ("a", "b")]
         yield first, *(np.concatenate(v).astype(np.int64) for v in ids), *(np.array([len(x) for x in v]) for v in ids)
         first = last
 
@@ -215,6 +221,7 @@ def align(documents: DataFrame, ranks_path: str, model_path: str, keep: Callable
     spark = documents.sparkSession
     shared_dir(spark)
     ranks, model = read_ranks(ranks_path), read_ranks(model_path)
+    vocabularies(ranks, model)
     tokenized = _tokenize(documents, ranks, model).checkpoint()
     pairs = count_pairs(tokenized, ranks, model).checkpoint()
     width = len(_pieces(model)[1])
