@@ -18,6 +18,7 @@ A folder of files has two Parquet tables:
 from __future__ import annotations
 
 import functools
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -38,8 +39,9 @@ STEPS = 128
 SECTION = LANES * STEPS
 #: A block is closed once it holds so many tokens.
 BLOCK = 8 * SECTION
-#: Words whose ids a task remembers.
-REMEMBERED = 1 << 18
+#: Words whose ids a process remembers.
+REMEMBERED = 1 << 19
+MARKS = tuple(".,!?;:")
 #: The least state of a coder between two tokens.
 LOW = np.uint64(1 << 31)
 
@@ -115,21 +117,55 @@ def decode(word: np.ndarray, counts: np.ndarray, state: np.ndarray, table: Share
 
 # ---------------------------------------------------------------- tokens
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tokenizers.Tokenizer:
-    return tokenizers.Tokenizer.from_str(definition)
+class Encoder:
+    """Encodes texts word by word, for a tokenizer that drops white space and marks the ends of words.
+
+    No token then spans two words, so each different word is encoded once. The ids of words are kept from
+    text to text, as bytes of the array type ``kind``.
+    """
 
+    def __init__(self, definition: str, kind: str):
+        self.tokenizer, self.kind, self.known = tokenizers.Tokenizer.from_str(definition), kind, {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = {word for parts in split for word in parts} - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = {word for parts in split for word in parts}
+        # A mark after letters is a word of its own.
+        marked = [word for word in new if word[-1:] in MARKS and word[:-1].isalpha()]
+        new.difference_update(marked)
+        new.update(part for word in marked for part in (word[:-1], word[-1]) if part not in self.known)
+        letters = [word for word in new if word.isalpha()]
+        for i in range(0, len(letters), 512):
+            self._encode_letters(letters[i:i + 512])
+        self._encode([word for word in new if not word.isalpha()])
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+
+    def _encode(self, found: list[str]) -> None:
+        ids = self.tokenizer.encode_batch_fast(found, add_special_tokens=False)
+        self.known.update(zip(found, (array(self.kind, i.ids).tobytes() for i in ids)))
+
+    def _encode_letters(self, found: list[str]) -> None:
+        """Encode words as one text, if each of them has one marked end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(found)], add_special_tokens=False)[0].ids, self.kind)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(found) or ends[-1] != len(ids):
+            return self._encode(found)
+        data, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+        self.known.update(zip(found, (data[a:b] for a, b in zip([0, *ends], ends))))
 
-def encode_words(texts: list[str], tokenizer: tokenizers.Tokenizer, kind: str, known: dict[str, bytes]) -> list[bytes]:
-    """Ids of every text, for a tokenizer that drops white space: no token then spans two words, and
-    each different word is encoded once. ``known`` keeps the words' ids."""
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for parts in split for word in parts} - known.keys())
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list({word for parts in split for word in parts})
-    known.update(zip(new, (array(kind, found.ids).tobytes() for found in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    return [b"".join(map(known.__getitem__, parts)) for parts in split]
+
+@functools.lru_cache(maxsize=2)
+def _encoder(definition: str, kind: str) -> Encoder:
+    return Encoder(definition, kind)
 
 
 def _tokenize(documents: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
@@ -138,12 +174,11 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int, kind: str) ->
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
-        tokenizer, end = _tokenizer(shared.value), array(kind, [end_id]).tobytes()
+        encoder, end = _encoder(shared.value, kind), array(kind, [end_id]).tobytes()
         for part in parts:
             for first, text, offsets in words.text_runs(part["text"]):
                 texts = [text[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
-                ids = [found + end for found in encode_words(texts, tokenizer, kind, known)]
+                ids = [found + end for found in encoder(texts)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"].slice(first, len(ids)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -174,7 +209,7 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int) -
     shared_dir(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    kind = "H" if max(_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+    kind = "H" if max(tokenizers.Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
     tokenized = _tokenize(documents, definition, end_id, kind).checkpoint()
     # One row for each id of the vocabulary, and one for each task.
     counts = tokenized.select("ids").mapInArrow(lambda parts: _count(parts, kind), "id bigint, n bigint").groupBy("id").agg(
