@@ -133,10 +133,11 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {word for parts in split for word in parts} - self.known.keys()
+        used = {word for parts in split for word in parts}
+        new = used - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {word for parts in split for word in parts}
+            # Frequent words are among those in use.
+            self.known = {word: self.known[word] for word in used - new}
         # A mark after letters is a word of its own.
         marked = [word for word in new if word[-1:] in MARKS and word[:-1].isalpha()]
         new.difference_update(marked)
