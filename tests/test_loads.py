@@ -190,3 +190,12 @@ def test_hourly_sales_do_not_depend_on_the_files(spark, data_root, scratch):
     pages.repartition(7, "item_no").sortWithinPartitions(F.desc("fetched_at")).write.parquet(f"{scratch}/landed/order_pages.parquet")
     a, b = (sorted(map(tuple, streams.hourly_sales_stream(spark, d).collect())) for d in (f"{data_root}/sf0.001", f"{scratch}/landed"))
     assert a == b
+
+
+def test_refund_lines_that_landed_twice_load_once(spark, scratch):
+    lines = [{"id": "gid://shop/Order/1", "name": "#1"}, {"id": "gid://shop/Refund/2", "__parentId": "gid://shop/Order/1"},
+             *[{"id": f"gid://shop/RefundLineItem/{n}", "__parentId": "gid://shop/Refund/2", "quantity": 1} for n in (3, 4)]]
+    rows = [(1, T0, n, line) for n, line in enumerate(lines)]
+    land(spark, scratch, "refund_export_lines", rows[::-1] + rows + [(1, T0, 9, lines[-1])])
+    report = jobs.refunds_backfill(spark, scratch, f"{scratch}/warehouse").first()
+    assert (report.table_name, report.batch_rows, report.table_rows) == ("refunds", 2, 2)
