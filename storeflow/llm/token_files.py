@@ -132,23 +132,29 @@ class Encoder:
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        used = {word for parts in split for word in parts}
-        new = used - self.known.keys()
+        used, ends = [], [0]
+        for text in texts:
+            used += text.replace("\n", " ").split(" ")
+            ends.append(len(used))
+        found = list(map(self.known.get, used))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = {used[i] for i in missing}
         if len(self.known) + len(new) > REMEMBERED:
             # Frequent words are among those in use.
-            self.known = {word: self.known[word] for word in used - new}
+            self.known = {word: ids for word, ids in zip(used, found) if ids is not None}
         # A mark after letters is a word of its own.
         marked = [word for word in new if word[-1:] in MARKS and word[:-1].isalpha()]
         new.difference_update(marked)
         new.update(part for word in marked for part in (word[:-1], word[-1]) if part not in self.known)
         letters = [word for word in new if word.isalpha()]
-        for i in range(0, len(letters), 512):
-            self._encode_letters(letters[i:i + 512])
+        for i in range(0, len(letters), 64):
+            self._encode_letters(letters[i:i + 64])
         self._encode([word for word in new if not word.isalpha()])
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        for i in missing:
+            found[i] = self.known[used[i]]
+        return [b"".join(found[a:b]) for a, b in zip(ends, ends[1:])]
 
     def _encode(self, found: list[str]) -> None:
         ids = self.tokenizer.encode_batch_fast(found, add_special_tokens=False)
