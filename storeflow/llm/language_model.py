@@ -35,6 +35,7 @@ from storeflow.session import shared_dir
 
 CLASSES = 64
 ENDINGS = 4096
+#: At most 1 << 16, as buckets are sorted as 16-bit numbers.
 BUCKETS = 1 << 14
 FREQUENT = 1 << 20
 #: Endings are told apart by so many groups of endings on either side.
@@ -105,9 +106,9 @@ def features(tokens: Tokens) -> np.ndarray:
 
 def class_chances(model: Model, found: np.ndarray) -> np.ndarray:
     """Probability of every class after each row of features."""
-    score = model.weights[found[:, 0]]
+    score = model.weights.take(found[:, 0], 0)
     for column in found.T[1:]:
-        score += model.weights[column]
+        score += model.weights.take(column, 0)
     score -= score.max(1, keepdims=True)
     np.exp(score, out=score)
     score /= score.sum(1, keepdims=True)
@@ -187,11 +188,24 @@ def _step(own: Model, square: np.ndarray, found: np.ndarray, truth: np.ndarray,
     slope = class_chances(own, found)
     slope[np.arange(len(found)), truth] -= 1
     for column in found.T:
-        order = np.argsort(column, kind="stable")
-        rows, first = np.unique(column[order], return_index=True)
-        step = np.add.reduceat(slope[order], first)
-        square[rows] += (step**2).mean(1)
-        own.weights[rows] -= rate * step / np.sqrt(square[rows])[:, None]
+        # Numpy sorts 16-bit numbers much faster.
+        order = np.argsort(column.astype(np.uint16), kind="stable")
+        column = column[order]
+        first = np.flatnonzero(np.diff(column, prepend=-1))
+        rows, step = column[first], _sums(slope.take(order, 0), first)
+        square[rows] += np.einsum("ij,ij->i", step, step) / CLASSES
+        step *= (rate / np.sqrt(square[rows]))[:, None]
+        own.weights[rows] -= step
+
+
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of each run of rows, from where the runs begin. Most runs are a single row."""
+    ends = np.append(first[1:], len(values))
+    total = values.take(first, 0)
+    several = np.flatnonzero(ends - first > 1)
+    for i, a, b in zip(several.tolist(), first[several].tolist(), ends[several].tolist()):
+        values[a:b].sum(0, out=total[i])
+    return total
 
 
 def train(documents: DataFrame, rounds: int = ROUNDS, rate: float = 0.1) -> Model:
