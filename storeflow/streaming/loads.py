@@ -22,6 +22,8 @@ from storeflow.session import new_folder, prepare
 from storeflow.sources import batches, landing
 
 LATENESS = dt.timedelta(days=2)
+#: Text of documents that one task parses and keeps for the tables made from them.
+PART_BYTES = 64 << 20
 
 
 def stream_source(spark: SparkSession, landed: str, table: str, max_files: int = 1000) -> DataFrame:
@@ -42,6 +44,12 @@ def _run(source: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], N
     query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """The pages in partitions of about ``PART_BYTES`` of text, however large and well compressed their files are."""
+    size = pages.agg(F.sum(F.octet_length("doc"))).first()[0] or 0
+    return pages.repartition(size // PART_BYTES + 1, "fetched_at", "page_no", "item_no")
+
+
 def order_pages_stream_load(spark: SparkSession, landed: str, warehouse: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Keep orders, line items, discounts and refunds appended as order pages land.
 
@@ -52,7 +60,7 @@ def order_pages_stream_load(spark: SparkSession, landed: str, warehouse: str | N
 
     def write(batch: DataFrame, name: str) -> None:
         # The micro-batch is parsed once for its four tables.
-        docs = orders.parse_order_pages(batch).persist()
+        docs = orders.parse_order_pages(_spread(batch)).persist()
         try:
             for table, rows in orders.order_tables_from_docs(docs).items():
                 loads.load(batch.sparkSession, rows, wh, table, "append", name)

@@ -74,6 +74,16 @@ def test_order_stream_resumes_without_loss_or_repeat(spark, data_root, scratch):
     assert once == again == expected
 
 
+def test_order_stream_parses_a_large_file_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "PART_BYTES", 4000, raising=False)
+    # Orders made up for the test.
+    land(spark, scratch, "order_pages", [(T0, n // 50, n % 50, {"id": n, "name": f"#{n}", "note": "x" * 60}) for n in range(400)])
+    found = streams.order_pages_stream_load(spark, scratch)
+    assert sorted(r.order_name for r in found.collect()) == sorted(f"#{n}" for n in range(400))
+    files = found.groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 5 and max(r["count"] for r in files) < 100
+
+
 def test_catch_up_restart_equals_uninterrupted(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     small = f"{scratch}/landed"
