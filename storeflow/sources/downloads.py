@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeflow.functions.hints import broadcast_if_small
 from storeflow.session import prepare, shared_dir
 from storeflow.sources.json import parse_doc
 from storeflow.sources.landing import EXPORT_TABLES, landed_path
@@ -32,15 +33,15 @@ def export_lines(spark: SparkSession, downloads: str, table: str) -> DataFrame:
     0 in each file.
 
     A large file is read in blocks by many tasks. The lines are written once before they are
-    numbered, so that all numbers rest on the same blocks.
+    numbered, so that all numbers rest on the same blocks. Only the blocks' sizes go to other tasks.
     """
     shared_dir(spark)
     lines = _read(spark, downloads, table, lineSep="\n").select(
         *FILE, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value").checkpoint()
     blocks = lines.groupBy(*FILE, "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    return lines.join(blocks, [*FILE, "block"]).select(
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).checkpoint()
+    return lines.join(broadcast_if_small(blocks, blocks.count()), [*FILE, "block"]).select(
         *FILE, (F.col("before") + F.col("place") - F.col("first")).alias("position"), F.col("value").alias("record"))
 
 

@@ -35,6 +35,14 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
     assert found == [("2025-11-01 00:00:00", 1, n, line) for n, line in enumerate(lines)] + [("2025-11-02 14:00:00", 2, 0, "{}")]
 
 
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    put(scratch, "order_export_lines", "2025-11-01 00%3A00%3A00", 1, "{}\n\n{}\n")
+    lines = downloads.export_lines(spark, scratch, "order_export_lines")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r.position for r in lines.collect()) == [0, 1, 2]
+
+
 def test_pages_are_taken_apart(spark, scratch):
     docs = [{"id": 7, "name": "a, b", "lines": [{"price": "1.50"}]}, {"id": 8, "name": None}]
     for number, text in enumerate([json.dumps({"orders": docs}), json.dumps({"orders": docs}, indent=2), '{"orders": []}', '{"orders": null}', "{}"]):
