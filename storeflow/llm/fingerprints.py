@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storeflow.functions.hints import broadcast_if_small
 from storeflow.llm import words
 from storeflow.llm.hamming import distance, near_links
-from storeflow.session import shared_dir
+from storeflow.session import new_folder
 
 BITS = 256
 SEARCHED = 64
@@ -89,14 +89,15 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     ordered by their texts; null ids stand last.
 
     The texts are sorted once. Each task compares its own; only the first and last document of
-    every partition are matched up afterwards.
+    every partition are matched up afterwards. What the tasks find is kept in compressed files.
     """
     spark = documents.sparkSession
-    shared_dir(spark)
+    folder = new_folder(spark, "fingerprints")
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    compared = texts.repartitionByRange(order[0]).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()).mapInArrow(
-        _compare, SCHEMA + ", task int").checkpoint()
+    texts.repartitionByRange(order[0]).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()).mapInArrow(
+        _compare, SCHEMA + ", task int").write.parquet(folder)
+    compared = spark.read.schema(SCHEMA + ", task int").parquet(folder)
     edges = compared.filter("edge is not null").select("task", "edge", "doc_id", "text")
     tasks = [r.task for r in edges.filter("edge = 'last'").select("task").orderBy("task").collect()]  # one a partition
     follows = spark.createDataFrame(list(zip(tasks, tasks[1:] + tasks[:1])), "task int, next int")

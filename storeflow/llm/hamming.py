@@ -61,11 +61,12 @@ def near_links(fingerprints: DataFrame, radius: int, blocks: int, bits: int = 64
                 key = np.zeros(len(value), np.uint64)
                 for word in (value & mask).T:
                     key = mixed(key ^ word, i + 1)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part["id"], part["fingerprint"]],
+                # Half a hash is enough: fingerprints whose keys only happen to be equal are compared in vain.
+                yield pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), part["id"], part["fingerprint"]],
                                                  names=["key", "id", "fingerprint"])
 
     keyed = fingerprints.select(F.col("id").cast("bigint").alias("id"), "fingerprint").dropna().mapInArrow(
-        tables, "key bigint, id bigint, fingerprint binary")
+        tables, "key int, id bigint, fingerprint binary")
     large = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(f"n > {TILE}").select(
         "key", F.expr(f"int(ceil(n / {TILE}))").alias("tiles")).checkpoint()
     tiled = keyed.join(broadcast_if_small(large, large.count()), "key", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))

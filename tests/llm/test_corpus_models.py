@@ -171,6 +171,7 @@ def test_fingerprints_of_odd_rows(odd_rows, no_rows):
     assert fingerprints.compare_with_next(odd_rows).count() == odd_rows.count()
     alone = fingerprints.compare_with_next(odd_rows.filter("doc_id = 7")).first()
     assert alone.near_next == 1.0
+    assert fingerprints.compare_with_next(odd_rows).inputFiles()  # kept compressed
     assert fingerprints.compare_with_next(no_rows).count() == 0
 
 
