@@ -35,7 +35,7 @@ from storeflow.session import shared_dir
 
 CLASSES = 64
 ENDINGS = 4096
-#: At most 1 << 16, as buckets are sorted as 16-bit numbers.
+#: A power of 2, and at most 1 << 16, as buckets are sorted as 16-bit numbers.
 BUCKETS = 1 << 14
 FREQUENT = 1 << 20
 #: Endings are told apart by so many groups of endings on either side.
@@ -101,7 +101,7 @@ def features(tokens: Tokens) -> np.ndarray:
     ending = tokens.ending.astype(np.uint64)
     word1, word2, ending1, ending2, ending3 = back(tokens.word, 1), back(tokens.word, 2), back(ending, 1), back(ending, 2), back(ending, 3)
     found = [word1, word2, ending1, ending2, words.mixed(ending1) + ending2, words.mixed(ending1) + ending3]
-    return np.stack([words.mixed(f, n + 1) % np.uint64(BUCKETS) for n, f in enumerate(found)], 1).astype(np.int64)
+    return np.stack([words.mixed(f, n + 1) & np.uint64(BUCKETS - 1) for n, f in enumerate(found)], 1).astype(np.int64)
 
 
 def class_chances(model: Model, found: np.ndarray) -> np.ndarray:
@@ -308,14 +308,14 @@ def _score_run(model: Model, counts: Counts, tokens: Tokens, row: int, ids: pa.A
     found, own = features(tokens), model.classes[tokens.ending]
     with np.errstate(divide="ignore"):
         share = np.log10((1 - counts.unseen) / counts.in_class)
-    seen, unseen = np.empty(len(own)), np.empty(len(own))
+    at = np.minimum(np.searchsorted(counts.word, tokens.word), max(0, len(counts.word) - 1))
+    frequent = counts.word[at] == tokens.word if len(counts.word) else np.zeros(len(own), bool)
+    seen, unseen = np.empty(len(own)), np.zeros(len(own))
     for i in range(0, len(own), STEP):
         part = slice(i, i + STEP)
-        chance = class_chances(model, found[part])
+        chance, rare = class_chances(model, found[part]), np.flatnonzero(~frequent[part])
         seen[part] = np.log10(np.maximum(chance[np.arange(len(chance)), own[part]], 1e-30)) + share[own[part]]
-        unseen[part] = np.log10(chance @ counts.unseen)
-    at = np.minimum(np.searchsorted(counts.word, tokens.word), max(0, len(counts.word) - 1))
-    frequent = counts.word[at] == tokens.word if len(counts.word) else np.zeros(len(own), bool)
+        unseen[i + rare] = np.log10(chance[rare] @ counts.unseen)
     count = counts.count[at[frequent]]
     size = len(ids)
     owner = tokens.row[frequent]
