@@ -40,8 +40,8 @@ SECTION = LANES * STEPS
 #: A block is closed once it holds so many tokens.
 BLOCK = 8 * SECTION
 #: Words whose ids a process remembers.
-REMEMBERED = 1 << 19
-MARKS = tuple(".,!?;:")
+REMEMBERED = 1 << 20
+MARKS = ".,!?;:$&%#*"
 #: The least state of a coder between two tokens.
 LOW = np.uint64(1 << 31)
 
@@ -128,9 +128,19 @@ class Encoder:
         self.tokenizer, self.kind, self.known = tokenizers.Tokenizer.from_str(definition), kind, {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
+        self.lowers = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
+    def text(self, data: bytes) -> str:
+        """A text as far in lower case as its ids don't depend on it, so that fewer words are different."""
+        if self.lowers and b"\xcc" not in data:  # a combining mark may join a small letter only
+            small = data.lower()
+            if not any(token in small for token in self.added):
+                data = small
+        return data.decode()
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         used, ends = [], [0]
         for text in texts:
@@ -142,16 +152,16 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED:
             # Frequent words are among those in use.
             self.known = {word: ids for word, ids in zip(used, found) if ids is not None}
-        # A mark after letters is a word of its own.
-        marked = [word for word in new if word[-1:] in MARKS and word[:-1].isalpha()]
+        # Marks after letters are a word of their own.
+        marked = {word: letters for word in new if (letters := word.rstrip(MARKS)) != word and letters.isalpha()}
         new.difference_update(marked)
-        new.update(part for word in marked for part in (word[:-1], word[-1]) if part not in self.known)
+        new.update(part for word, letters in marked.items() for part in (letters, word[len(letters):]) if part not in self.known)
         letters = [word for word in new if word.isalpha()]
         for i in range(0, len(letters), 64):
             self._encode_letters(letters[i:i + 64])
         self._encode([word for word in new if not word.isalpha()])
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        for word, letters in marked.items():
+            self.known[word] = self.known[letters] + self.known[word[len(letters):]]
         for i in missing:
             found[i] = self.known[used[i]]
         return [b"".join(found[a:b]) for a, b in zip(ends, ends[1:])]
@@ -184,7 +194,7 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int, kind: str) ->
         encoder, end = _encoder(shared.value, kind), array(kind, [end_id]).tobytes()
         for part in parts:
             for first, text, offsets in words.text_runs(part["text"]):
-                texts = [text[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+                texts = [encoder.text(text[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
                 ids = [found + end for found in encoder(texts)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"].slice(first, len(ids)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

@@ -142,3 +142,14 @@ def test_alignment_of_odd_rows(odd_rows, no_rows):
     paths = queries.ranks_path(queries.RANKS), queries.ranks_path(queries.PIECES)
     assert alignment.align(odd_rows, *paths).count() == odd_rows.count()
     assert alignment.align(no_rows, *paths).count() == 0
+
+
+def test_words_in_capitals_or_with_marks_are_encoded_once():
+    with open(queries.ranks_path(queries.WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read(), "H")
+    # Made up for the test: capitals, marks, a combining mark and the text of a special token.
+    texts = ["Word WORD word!! Word!!", "J\u030c J E\u0301", "<|ENDOFTEXT|> A", "It'S 12 a&&&"]
+    found = encoder([encoder.text(text.encode()) for text in texts])
+    assert [np.frombuffer(ids, "H").tolist() for ids in found] == [
+        encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert "word" in encoder.known and not {"Word", "WORD", "Word!!"} & set(encoder.known)
