@@ -1,10 +1,13 @@
 """Alignment of two tokenizers over the same texts.
 
 Where a token of either tokenizer ends together with one of the other, a text is cut: the tokens in
-between form a group. In most groups one token faces another with the same bytes. A table from the
-ids of the first tokenizer to those of the second with the same bytes tells such groups at once; they
-are counted in one vector as long as the vocabulary. Only the pairs of tokens in all other groups are
-counted by a shuffle.
+between form a group. No token reaches over a space that follows another character, so texts are cut into
+words there, and each different word of a block of texts is encoded and aligned once. A text's numbers
+and groups are those of its words. (If the second tokenizer has tokens that do, a text is one word.)
+
+In most groups one token faces another with the same bytes. A table from the ids of the first tokenizer
+to those of the second with the same bytes tells such groups at once; they are counted in one vector as
+long as the vocabulary. Only the pairs of tokens in all other groups are counted by a shuffle.
 
 Corpus-wide counts then say how usual each link between two tokens is. The counts of frequent pairs,
 at most ``FREQUENT``, are sent to every task; rarer pairs meet theirs in a join.
@@ -13,11 +16,15 @@ at most ``FREQUENT``, are sent to every task; rarer pairs meet theirs in a join.
 from __future__ import annotations
 
 import functools
+import re
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -32,8 +39,14 @@ FREQUENT = 1 << 20
 IDS = "<u2"
 #: Pairs of ids that a task gathers before it passes on their counts.
 GATHERED = 1 << 19
-#: Tokens that are aligned at a time, in bytes.
-RUN_BYTES = 1 << 17
+#: Texts that share their words, in bytes.
+BLOCK_BYTES = 1 << 23
+#: Words that are encoded, tokens that are aligned, and tokens or links of texts that are returned at a time.
+ENCODED, ALIGNED, RETURNED = 1 << 14, 1 << 16, 1 << 19
+#: The space before a word: both tokenizers encode it with what follows.
+SPACE = re.compile(r"(?<=\S) (?!\Z)")
+#: What follows a token: another one of its side, the other side, the next group or nothing.
+MARKS = (",", "|", ";", "")
 
 
 class Vocabularies(NamedTuple):
@@ -44,14 +57,27 @@ class Vocabularies(NamedTuple):
     same: np.ndarray
 
 
+class Block(NamedTuple):
+    """Texts as numbers of their words, and the tokens of each different word."""
+
+    row: int
+    doc_id: pa.Array
+    size: np.ndarray
+    words: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    count_a: np.ndarray
+    count_b: np.ndarray
+
+
 class Aligned(NamedTuple):
-    """Groups and links of a run of texts; ``ends`` count the tokens of all texts up to each."""
+    """Groups and links of a run of words; ``link_word`` tells each link's word."""
 
     group_a: np.ndarray
     group_b: np.ndarray
     link_a: np.ndarray
     link_b: np.ndarray
-    link_text: np.ndarray
+    link_word: np.ndarray
     plain: np.ndarray
 
 
@@ -85,8 +111,8 @@ def vocabularies(ranks: bytes, model: bytes) -> Vocabularies:
 
 
 def align_tokens(a: np.ndarray, b: np.ndarray, count_a: np.ndarray, count_b: np.ndarray, known: Vocabularies) -> Aligned:
-    """Align the tokens of several texts at once; ``count_a`` and ``count_b`` are the texts' numbers of
-    tokens. Both token sequences of a text must have the same bytes."""
+    """Align the tokens of several words at once; ``count_a`` and ``count_b`` are the words' numbers of
+    tokens. Both token sequences of a word must have the same bytes."""
     end_a, end_b = np.cumsum(known.size_a[a]), np.cumsum(known.size_b[b])
     # Between two neighbouring ends of either kind lies the overlap of exactly one pair of tokens.
     ends = np.union1d(end_a, end_b)
@@ -97,60 +123,101 @@ def align_tokens(a: np.ndarray, b: np.ndarray, count_a: np.ndarray, count_b: np.
     group_a[of_a], group_b[of_b] = group, group
     links = np.bincount(group)
     plain = (links[group] == 1) & (known.same[a[of_a]] == b[of_b])
-    text = np.searchsorted(np.cumsum(count_a), of_a, "right")
-    return Aligned(group_a, group_b, a[of_a], b[of_b], text, plain)
+    word = np.searchsorted(np.cumsum(count_a), of_a, "right")
+    return Aligned(group_a, group_b, a[of_a], b[of_b], word, plain)
 
 
-def described(a: np.ndarray, b: np.ndarray, found: Aligned) -> np.ndarray:
-    """Every token as text, in the order of the groups: ``a1,a2|b1;a3|b2,b3;``."""
+def described(a: np.ndarray, b: np.ndarray, count_a: np.ndarray, count_b: np.ndarray, found: Aligned) -> pa.Array:
+    """The groups of every word as text: ``a1,a2|b1;a3|b2,b3``."""
     last_a, last_b = (np.r_[group[1:] != group[:-1], True][:len(group)] for group in (found.group_a, found.group_b))
-    numbers = _numbers(int(max(a.max(), b.max())) + 1)
-    pieces = np.empty(len(a) + len(b), object)
-    pieces[np.arange(len(a)) + np.searchsorted(found.group_b, found.group_a)] = numbers[a, np.where(last_a, 1, 0)]
-    pieces[np.arange(len(b)) + np.searchsorted(found.group_a, found.group_b, "right")] = numbers[b, np.where(last_b, 2, 0)]
-    return pieces
+    pieces = np.empty(len(a) + len(b), np.int64)
+    pieces[np.arange(len(a)) + np.searchsorted(found.group_b, found.group_a)] = len(MARKS) * a + np.where(last_a, 1, 0)
+    pieces[np.arange(len(b)) + np.searchsorted(found.group_a, found.group_b, "right")] = len(MARKS) * b + np.where(last_b, 2, 0)
+    ends = _ends(count_a + count_b)
+    pieces[ends[1:][count_a > 0] - 1] += 1  # nothing follows a word's last token
+    return _joined(_numbers().take(pa.array(pieces)), ends, "")
+
+
+@functools.lru_cache(maxsize=1)
+def _numbers() -> pa.Array:
+    return pa.array([f"{i}{mark}" for i in range(1 << 16) for mark in MARKS])
 
 
-@functools.lru_cache(maxsize=4)
-def _numbers(size: int) -> np.ndarray:
-    size = 1 << size.bit_length()
-    return np.array([[f"{i}{mark}" for mark in ",|;"] for i in range(size)], object)
+def _joined(pieces: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), separator)
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.r_[0, sizes], dtype=np.int64)
+
+
+def _runs(ends: np.ndarray, size: int) -> Iterator[slice]:
+    """Neighbouring things that end at ``ends[1:]``, in runs of at most ``size`` or of one."""
+    first = 0
+    while first < len(ends) - 1:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+        yield slice(first, last)
+        first = last
 
 
-def _tokenize(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
-    """``row, doc_id, a, b``: both tokenizers' ids as numbers of type ``IDS``, none where their bytes differ from
-    the text's with a space before it."""
+def tokenize(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+    """A row for each ``Block``. Texts have no words where a tokenizer's bytes differ from the text's with a space
+    before it. Numbers are kept as 32 bits, ids as ``IDS``."""
     shared = documents.sparkSession.sparkContext.broadcast((ranks, model))
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, (processor, of_b) = encoding(shared.value[0]), _pieces(shared.value[1])
+        cuts = -1 if any(b" " in token.lstrip(b" ") for token in of_b) else 0  # none, or all
         row = TaskContext.get().partitionId() << 40
         for part in parts:
-            for first, text, offsets in words.text_runs(part["text"]):
-                texts = [text[i:j].tobytes() for i, j in zip(offsets, offsets[1:])]
-                found = processor.encode([t.decode() for t in texts], num_threads=1)
-                ids_a, ids_b = [], []
-                for own, b in zip(texts, found):
-                    same = own and b"".join([of_b[i] for i in b]) == b" " + own
-                    ids_a.append(np.array(encoder.encode_ordinary(" " + own.decode()) if same else [], IDS).tobytes())
-                    ids_b.append(np.array(b if same else [], IDS).tobytes())
-                rows = pa.array(np.arange(row, row + len(texts)))
-                row += len(texts)
-                yield pa.RecordBatch.from_arrays([rows, part["doc_id"].slice(first, len(texts)), pa.array(ids_a, pa.binary()), pa.array(ids_b, pa.binary())],
-                                                 names=["row", "doc_id", "a", "b"])
-
-    return documents.select("doc_id", "text").mapInArrow(read, "row bigint, doc_id bigint, a binary, b binary")
-
-
-def _runs(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, ids and numbers of ids of runs of texts of bounded size."""
-    sizes = np.cumsum([0, *(len(ids.as_buffer()) for ids in part["a"])])
-    first = 0
-    while first < len(part):
-        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + RUN_BYTES, "right")) - 1)
-        ids = [[np.frombuffer(v.as_buffer(), IDS) for v in part[c].slice(first, last - first)] for c in ("a", "b")]
-        yield first, *(np.concatenate(v).astype(np.int64) for v in ids), *(np.array([len(x) for x in v]) for v in ids)
-        first = last
+            for first, text, offsets in words.text_runs(part["text"], BLOCK_BYTES):
+                known: defaultdict[str, int] = defaultdict()
+                known.default_factory = known.__len__
+                texts = (text[i:j].tobytes().decode() for i, j in zip(offsets, offsets[1:]))
+                found = [np.fromiter(map(known.__getitem__, SPACE.split(t, maxsplit=cuts) if t else ()), np.uint32) for t in texts]
+                different = list(known)
+                a, b, count_a, count_b = array("H"), array("H"), array("I"), array("I")
+                for i in range(0, len(different), ENCODED):
+                    some = different[i:i + ENCODED]
+                    for word, ids_b in zip(some, processor.encode(some, num_threads=1)):
+                        word = " " + word
+                        ids_a = encoder.encode_ordinary(word) if b"".join([of_b[token] for token in ids_b]) == word.encode() else []
+                        a.extend(ids_a)
+                        b.extend(ids_b if ids_a else [])
+                        count_a.append(len(ids_a))
+                        count_b.append(len(ids_b) if ids_a else 0)
+                changed = np.frombuffer(count_a, np.uint32) == 0
+                if changed.any():
+                    found = [t[:0] if changed[t].any() else t for t in found]
+                sizes = np.array([len(t) for t in found], np.uint32)
+                ids = part["doc_id"].slice(first, len(found))
+                numbers = [v.tobytes() for v in (sizes, np.concatenate(found), a, b, count_a, count_b)]
+                yield pa.RecordBatch.from_arrays([pa.array([row]), pa.ListArray.from_arrays([0, len(ids)], ids), *(pa.array([v], pa.binary()) for v in numbers)],
+                                                 names=list(Block._fields))
+                row += len(found)
+
+    return documents.select("doc_id", "text").mapInArrow(
+        read, "row bigint, doc_id array<bigint>, size binary, words binary, a binary, b binary, count_a binary, count_b binary")
+
+
+def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for part in parts:
+        for i in range(len(part)):
+            numbers = [np.frombuffer(part[c][i].as_buffer(), IDS if c in ("a", "b") else np.uint32) for c in Block._fields[2:]]
+            yield Block(part["row"][i].as_py(), part["doc_id"][i].values, *numbers)
+
+
+def _of_texts(of_words: np.ndarray, block: Block) -> np.ndarray:
+    """The numbers of the block's words added up for each of its texts."""
+    return np.diff(_ends(of_words[block.words])[_ends(block.size)])
+
+
+def _aligned(block: Block, known: Vocabularies) -> Iterator[tuple[slice, np.ndarray, np.ndarray, Aligned]]:
+    """Runs of the block's words with their ids and alignment."""
+    ends_a, ends_b = _ends(block.count_a), _ends(block.count_b)
+    for run in _runs(ends_a, ALIGNED):
+        a, b = (ids[ends[run.start]:ends[run.stop]].astype(np.int64) for ids, ends in ((block.a, ends_a), (block.b, ends_b)))
+        yield run, a, b, align_tokens(a, b, block.count_a[run], block.count_b[run], known)
 
 
 def count_pairs(tokenized: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
@@ -163,19 +230,22 @@ def count_pairs(tokenized: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabularies(*shared.value)
         plain = np.zeros(len(known.size_a), np.int64)
-        width, gathered, size = len(known.size_b), [], 0
+        width, gathered, size = len(known.size_b), [np.zeros((2, 0), np.int64)], 0
 
         def irregular() -> pa.RecordBatch:
-            key, n = np.unique(np.concatenate([np.zeros(0, np.int64), *gathered]), return_counts=True)
-            gathered.clear()
-            return batch(key // width, key % width, n)
-
-        for part in parts:
-            for _, a, b, count_a, count_b in _runs(part):
-                found = align_tokens(a, b, count_a, count_b, known)
-                plain += np.bincount(found.link_a[found.plain], minlength=len(plain))
-                gathered.append((found.link_a * width + found.link_b)[~found.plain])
-                size += len(gathered[-1])
+            key, times = np.concatenate(gathered, axis=1)
+            del gathered[1:]
+            key, at = np.unique(key, return_inverse=True)
+            return batch(key // width, key % width, np.bincount(at, times, len(key)))
+
+        for block in _blocks(parts):
+            copies = np.bincount(block.words, minlength=len(block.count_a))
+            for run, _, _, found in _aligned(block, known):
+                times = copies[run][found.link_word]
+                plain += np.bincount(found.link_a[found.plain], times[found.plain], len(plain)).astype(np.int64)
+                other = ~found.plain & (times > 0)
+                gathered.append(np.stack([(found.link_a * width + found.link_b)[other], times[other]]))
+                size += gathered[-1].shape[1]
                 if size >= GATHERED:
                     yield irregular()
                     size = 0
@@ -183,7 +253,7 @@ def count_pairs(tokenized: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         ids = np.flatnonzero(plain)
         yield batch(ids, known.same[ids], plain[ids])
 
-    return tokenized.select("a", "b").mapInArrow(count, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return tokenized.mapInArrow(count, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def frequent_pairs(pairs: DataFrame, vocabulary_b: int, limit: int) -> tuple[PairCounts, int]:
@@ -222,47 +292,62 @@ def align(documents: DataFrame, ranks_path: str, model_path: str, keep: Callable
     shared_dir(spark)
     ranks, model = read_ranks(ranks_path), read_ranks(model_path)
     vocabularies(ranks, model)
-    tokenized = _tokenize(documents, ranks, model).checkpoint()
+    tokenized = tokenize(documents, ranks, model).checkpoint()
     pairs = count_pairs(tokenized, ranks, model).checkpoint()
     width = len(_pieces(model)[1])
     counts, least = frequent_pairs(pairs, width, frequent)
     shared = spark.sparkContext.broadcast((ranks, model, counts))
 
-    def links(part: pa.RecordBatch):
+    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+    def links(block: Block) -> Iterator[tuple]:
+        """As ``_aligned``, with the count of every link's pair and whether it is known here."""
         ranks, model, counts = shared.value
-        for first, a, b, count_a, count_b in _runs(part):
-            found = align_tokens(a, b, count_a, count_b, vocabularies(ranks, model))
+        for run, a, b, found in _aligned(block, vocabularies(ranks, model)):
             key = found.link_a * width + found.link_b
             at = np.minimum(np.searchsorted(counts.key, key), max(0, len(counts.key) - 1))
             held = counts.key[at] == key if len(counts.key) else np.zeros(len(key), bool)
-            yield first, a, b, count_a, count_b, found, np.where(held, counts.count[at] if len(counts.key) else 0, 0), held
+            yield run, a, b, found, np.where(held, counts.count[at] if len(counts.key) else 0, 0), held
 
     def summarise(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for first, a, b, count_a, count_b, found, count, held in links(part):
-                size = len(count_a)
-                best = held & (count == shared.value[2].best[found.link_b])
-                total = np.zeros(size, np.int64)
-                np.add.at(total, found.link_text, count)
+        for block in _blocks(parts):
+            of_word, groups = np.zeros((len(columns), len(block.count_a)), np.int64), [pa.array([], pa.string())]
+            of_word[0], of_word[1] = block.count_a, block.count_b
+            for run, a, b, found, count, held in links(block):
+                _, _, n_groups, n_links, n_best, total = of_word[:, run]
+                count_a, count_b = block.count_a[run], block.count_b[run]
                 filled = np.flatnonzero(count_a)
-                groups = np.zeros(size, np.int64)
-                ends = found.group_a[np.cumsum(count_a)[filled] - 1] + 1 if len(filled) else filled
-                groups[filled] = np.diff(np.r_[0, ends])
-                pieces = described(a, b, found) if len(a) else np.zeros(0, object)
-                edges = np.cumsum(np.r_[0, count_a + count_b])
-                texts = ["".join(pieces[i:j])[:-1] for i, j in zip(edges, edges[1:])]
-                numbers = [count_a, count_b, groups, np.bincount(found.link_text, minlength=size), np.bincount(found.link_text[best], minlength=size), total]
-                yield pa.RecordBatch.from_arrays(
-                    [part["row"].slice(first, size), part["doc_id"].slice(first, size), *(pa.array(n.astype(np.int64)) for n in numbers), pa.array(texts, pa.string())],
-                    names=["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+                n_groups[filled] = np.diff(np.r_[0, found.group_a[np.cumsum(count_a)[filled] - 1] + 1])
+                best = held & (count == shared.value[2].best[found.link_b])
+                n_links += np.bincount(found.link_word, minlength=len(count_a))
+                n_best += np.bincount(found.link_word[best], minlength=len(count_a))
+                np.add.at(total, found.link_word, count)
+                groups.append(described(a, b, count_a, count_b, found))
+            groups, ends = pa.concat_arrays(groups), _ends(block.size)
+            of_text = np.stack([_of_texts(n, block) for n in of_word])
+            for run in _runs(_ends(of_text[0] + of_text[1]), RETURNED):
+                used = pa.array(block.words[ends[run.start]:ends[run.stop]])
+                texts = _joined(groups.take(used), ends[run.start:run.stop + 1] - ends[run.start], ";")
+                rows = np.arange(block.row + run.start, block.row + run.stop)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), block.doc_id[run], *(pa.array(n[run]) for n in of_text), texts],
+                                                 names=["row", "doc_id", *columns, "groups"])
 
     def rare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for first, _, _, _, _, found, _, held in links(part):
-                row = part["row"].to_numpy()[first + found.link_text[~held]]
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (row, found.link_a[~held], found.link_b[~held])], names=["row", "a", "b"])
+        for block in _blocks(parts):
+            missing = [np.zeros((3, 0), np.int64)]
+            for run, _, _, found, _, held in links(block):
+                missing.append(np.stack([run.start + found.link_word, found.link_a, found.link_b])[:, ~held])
+            word, a, b = np.concatenate(missing, axis=1)
+            number = np.bincount(word, minlength=len(block.count_a))
+            start, ends = _ends(number), _ends(block.size)
+            for run in _runs(_ends(_of_texts(number, block)), RETURNED):
+                used = block.words[ends[run.start]:ends[run.stop]]
+                row = np.repeat(np.arange(block.row + run.start, block.row + run.stop), block.size[run])
+                # The links of each word in turn, wherever it stands.
+                at = np.repeat(start[used] - _ends(number[used])[:-1], number[used])
+                at += np.arange(len(at))
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (np.repeat(row, number[used]), a[at], b[at])], names=["row", "a", "b"])
 
-    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     summed = tokenized.mapInArrow(summarise, "row bigint, doc_id bigint, " + ", ".join(f"{c} bigint" for c in columns) + ", groups string").withColumn(
         "groups", keep(F.col("groups")))
     if least:

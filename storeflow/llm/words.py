@@ -26,7 +26,7 @@ _CODES[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
 _tables: list[np.ndarray] = []
 
 
-def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_runs(column: pa.Array, size: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets into them) of consecutive rows; a null text counts as empty."""
     if column.null_count:
         column = pc.fill_null(column, "")
@@ -38,7 +38,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     text = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, text[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 

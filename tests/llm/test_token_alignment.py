@@ -13,6 +13,7 @@ import sentencepiece
 import tokenizers
 
 from storeflow.llm import alignment, queries, token_files
+from storeflow.llm.tokenizer import read_ranks
 
 
 @functools.cache
@@ -91,11 +92,11 @@ def test_a_damaged_block_is_refused(spark, odd_rows, scratch):
         token_files.read(spark, scratch + "/damaged").count()
 
 
-def align_one_by_one(texts):
+def align_one_by_one(texts, pieces=queries.PIECES):
     """Counts and groups of every text, by comparing the byte ranges of all its tokens."""
     first = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     first.encode_special_tokens = True
-    second = sentencepiece.SentencePieceProcessor(model_file=queries.ranks_path(queries.PIECES))
+    second = sentencepiece.SentencePieceProcessor(model_file=queries.ranks_path(pieces))
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
 
@@ -138,6 +139,41 @@ def test_alignment_matches_all_pairs(spark, documents, frequent):
     assert [tuple(r)[1:] for r in rows] == align_one_by_one(texts)
 
 
+@pytest.mark.parametrize("frequent", [alignment.FREQUENT, 40])
+def test_alignment_with_any_white_space(spark, monkeypatch, frequent):
+    # Made up for the test: random rows of words, marks and white space of all kinds.
+    parts = [" ", " ", " ", "\n", "\t", "\u3000", "\xa0", "\x1c", "\x85", "a", "the", "'s", "12", ".", "é", "\u0301", "語"]
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(parts, random.integers(0, 25))) for _ in range(600)] + ["a ▁b", "the the"]
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(alignment, "RETURNED", 100)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = alignment.align(docs, queries.ranks_path(queries.RANKS), queries.ranks_path(queries.PIECES), frequent=frequent).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == align_one_by_one(texts)
+
+
+def test_alignment_with_tokens_of_several_words(spark, scratch):
+    texts = ["the cat saw the dog", "the dog saw the cat", "the  cat", "a bird"] * 20
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts), model_prefix=scratch + "/pieces", model_type="bpe", vocab_size=300, byte_fallback=True, split_by_whitespace=False,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
+    pieces = scratch + "/pieces.model"
+    found = sentencepiece.SentencePieceProcessor(model_file=pieces).encode(texts[0], out_type=str)
+    assert any("▁" in piece.lstrip("▁") for piece in found)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = alignment.align(docs, queries.ranks_path(queries.RANKS), pieces).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == align_one_by_one(texts, pieces)
+
+
+def test_aligned_texts_share_their_words(spark):
+    docs = spark.createDataFrame(list(enumerate(["the cat saw the dog", "the dog saw"] * 500)), "doc_id bigint, text string").coalesce(1)
+    ranks, model = (read_ranks(queries.ranks_path(name)) for name in (queries.RANKS, queries.PIECES))
+    block, = alignment.tokenize(docs, ranks, model).collect()
+    words, tokens = (np.frombuffer(column, np.uint32) for column in (block.words, block.count_a))
+    assert len(block.doc_id) == 1000 and words.tolist() == [0, 1, 2, 0, 3, 0, 3, 2] * 500
+    assert len(tokens) == 4 and tokens.sum() == len(block.a) // 2
+
+
 def test_alignment_of_odd_rows(odd_rows, no_rows):
     paths = queries.ranks_path(queries.RANKS), queries.ranks_path(queries.PIECES)
     assert alignment.align(odd_rows, *paths).count() == odd_rows.count()
